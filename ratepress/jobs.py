@@ -18,6 +18,7 @@ from ratepress.session import apply_job_conf, run_dir
 from ratepress.sinks import tables as table_sinks
 from ratepress.sinks import workbooks as workbook_sinks
 from ratepress.sources import landing, records, workbooks
+from ratepress.streaming import incremental
 from ratepress.sources.tables import read_payloads, read_publishers, read_windows
 from ratepress.functions.text import body_text
 
@@ -334,3 +335,67 @@ def write_period_workbook(spark, data_dir):
     p, pub, w = _inputs(spark, data_dir)
     periods = workbooks.period_rates(p, _period_sources(pub, w), last_n=12)
     return workbook_sinks.write_period_workbooks(periods, run_dir(spark, "period_workbooks"))
+
+
+# ------------------------------------------------------------------ incremental
+
+def _stream_paths(spark, name):
+    base = run_dir(spark, name)
+    return base, f"{base}/target", f"{base}/store", f"{base}/checkpoint"
+
+
+def _payload_files(data_dir):
+    d = data_dir.rstrip("/")
+    return d if d.endswith(".parquet") else f"{d}/payloads*.parquet"
+
+
+def refresh_monthly_reports(spark, data_dir):
+    """The all-sources report kept current by a stream of landed payloads."""
+    _, pub, w = _inputs(spark, data_dir)
+    _, target, store, ck = _stream_paths(spark, "refresh_reports")
+    q = incremental.refresh_monthly_reports(spark, incremental.payload_stream(spark, _payload_files(data_dir)),
+                                            pub, w, target, store, ck)
+    q.awaitTermination()
+    return spark.read.parquet(target).select(*schemas.REPORT_COLUMNS)
+
+
+def stream_monthly_means(spark, data_dir):
+    """Monthly means kept current by a stream of landed payloads."""
+    _, pub, _ = _inputs(spark, data_dir)
+    _, target, store, ck = _stream_paths(spark, "stream_means")
+    q = incremental.stream_monthly_means(spark, incremental.payload_stream(spark, _payload_files(data_dir)),
+                                         pub, target, store, ck)
+    q.awaitTermination()
+    return spark.read.parquet(target).select("source", "currency", "month", "mean", "n_rows", "n_values")
+
+
+def stream_quarantine(spark, data_dir):
+    """Quarantine of unusable landings built from a stream."""
+    _, pub, _ = _inputs(spark, data_dir)
+    _, target, _, ck = _stream_paths(spark, "stream_quarantine")
+    q = incremental.stream_quarantine(spark, incremental.payload_stream(spark, _payload_files(data_dir)), pub,
+                                      target, ck)
+    q.awaitTermination()
+    return spark.read.parquet(target).select("payload_id", "source", "status", "reason")
+
+
+def stream_latest_rates(spark, data_dir):
+    """Newest official rate per JSON source and currency, from a stream."""
+    _, pub, _ = _inputs(spark, data_dir)
+    _, target, _, ck = _stream_paths(spark, "stream_latest")
+    q = incremental.stream_latest_rates(spark, incremental.payload_stream(spark, _payload_files(data_dir)), pub,
+                                        target, ck)
+    q.awaitTermination()
+    return spark.read.parquet(target).select("source", "currency", "rate_date", "rate", "fetched_at")
+
+
+def upsert_daily_rates(spark, data_dir):
+    """Daily USD/EUR table maintained by merging landings batch by batch (one batch per request month)."""
+    p, pub, _ = _inputs(spark, data_dir)
+    _, table, store, _ = _stream_paths(spark, "upsert_daily")
+    months = [r["m"] for r in p.select(F.trunc("request_date", "MM").alias("m")).distinct().orderBy("m").collect()]
+    batches = max(1, min(4, len(months)))
+    for i in range(batches):
+        part = months[i::batches]
+        incremental.merge_daily_rates(spark, p.filter(F.trunc("request_date", "MM").isin(part)), pub, store, table)
+    return spark.read.parquet(table).select("source", "rate_date", "usd_rate", "eur_rate")

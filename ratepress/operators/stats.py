@@ -121,3 +121,20 @@ def landing_latency(payloads: DataFrame, publishers: DataFrame) -> DataFrame:
                  F.count(F.when(~ok | F.col("status").isNull(), 1)).alias("failed"),
                  F.min(F.when(ok, delay)).cast("int").alias("min_delay_days"),
                  F.max(F.when(ok, delay)).cast("int").alias("max_delay_days")))
+
+
+# DuckDB statement of landing_latency over views `payloads` and `publishers`.
+LANDING_LATENCY_SQL = """
+SELECT source, month, count(*) AS landings,
+       count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failed,
+       CAST(min(delay) FILTER (WHERE status = 200) AS INTEGER) AS min_delay_days,
+       CAST(max(delay) FILTER (WHERE status = 200) AS INTEGER) AS max_delay_days
+FROM (
+  SELECT x.source, x.status, CAST(date_trunc('month', x.request_date) AS DATE) AS month,
+         date_diff('day',
+                   CASE WHEN p.layout IN ('fixed_cells', 'keyed_value', 'json_rate') THEN x.request_date
+                        ELSE CAST(last_day(x.request_date) AS DATE) END,
+                   CAST(timezone('UTC', x.fetched_at) AS DATE)) AS delay
+  FROM payloads x LEFT JOIN publishers p ON p.source = x.source) d
+GROUP BY source, month
+"""

@@ -81,3 +81,59 @@ def landing_coverage(planned: DataFrame, payloads: DataFrame) -> DataFrame:
             .select(planned["source"], planned["month"], planned["request_date"], planned["currency"],
                     F.coalesce(per_request["attempts"], F.lit(0)).alias("attempts"),
                     per_request["last_status"].alias("last_status")))
+
+
+# DuckDB statement of report_months over views `windows`: a reference to test the job against.
+REPORT_MONTHS_SQL = """
+SELECT source, month, CAST(last_day(month) AS DATE) AS end_date,
+       count(DISTINCT run_id) AS runs,
+       arg_max(run_id, {'t': requested_at, 'r': run_id}) AS last_run_id
+FROM (SELECT source, run_id, requested_at,
+             CAST(date_trunc('month', as_of) - INTERVAL 1 MONTH AS DATE) AS month
+      FROM windows) w
+GROUP BY source, month
+"""
+
+# DuckDB statement of plan_requests over views `windows` and `publishers`.
+PLAN_REQUESTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT w.source, CAST(date_trunc('month', w.as_of) - INTERVAL 1 MONTH AS DATE) AS month,
+         p.layout, p.pad_days
+  FROM windows w JOIN publishers p ON p.source = w.source),
+d AS (
+  SELECT m.*, CAST(unnest(generate_series(month, CAST(last_day(month) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM m WHERE layout IN ('fixed_cells', 'keyed_value', 'json_rate'))
+SELECT source, month, day AS request_date, CAST(NULL AS VARCHAR) AS currency, day AS range_start, day AS range_end
+FROM d WHERE layout IN ('fixed_cells', 'keyed_value')
+UNION ALL
+SELECT source, month, day, 'USD', day, day FROM d WHERE layout = 'json_rate'
+UNION ALL
+SELECT source, month, day, 'EUR', day, day FROM d WHERE layout = 'json_rate'
+UNION ALL
+SELECT source, month, month, 'USD', CAST(month - pad_days AS DATE), CAST(last_day(month) + pad_days AS DATE)
+FROM m WHERE layout IN ('class_cells', 'class_rows')
+UNION ALL
+SELECT source, month, month, 'EUR', CAST(month - pad_days AS DATE), CAST(last_day(month) + pad_days AS DATE)
+FROM m WHERE layout IN ('class_cells', 'class_rows')
+UNION ALL
+SELECT source, month, month, CAST(NULL AS VARCHAR),
+       CASE WHEN layout = 'period_workbook' THEN NULL ELSE CAST(month - pad_days AS DATE) END,
+       CASE WHEN layout = 'period_workbook' THEN NULL ELSE CAST(last_day(month) + pad_days AS DATE) END
+FROM m WHERE layout IN ('table_rows', 'scoped_rows', 'wide_csv', 'long_csv', 'period_workbook')
+"""
+
+# DuckDB statement of landing_coverage: planned requests without a usable landing.
+LANDING_COVERAGE_SQL = """
+WITH plan AS (""" + PLAN_REQUESTS_SQL + """),
+tries AS (
+  SELECT source, request_date, currency, count(*) AS attempts,
+         arg_max(status, {'f': fetched_at, 'p': payload_id}) AS last_status,
+         max(CASE WHEN status = 200 AND body IS NOT NULL AND octet_length(body) > 0 THEN 1 ELSE 0 END) AS landed
+  FROM payloads GROUP BY source, request_date, currency)
+SELECT plan.source, plan.month, plan.request_date, plan.currency,
+       coalesce(tries.attempts, 0) AS attempts, tries.last_status
+FROM plan LEFT JOIN tries
+  ON tries.source = plan.source AND tries.request_date = plan.request_date
+ AND tries.currency IS NOT DISTINCT FROM plan.currency
+WHERE coalesce(tries.landed, 0) = 0
+"""

@@ -105,3 +105,31 @@ def last_landings(payloads: DataFrame) -> DataFrame:
     return (meta.groupBy(*REQUEST_KEY)
             .agg(F.max(F.struct("fetched_at", "payload_id")).alias("last"))
             .select(*REQUEST_KEY, F.col("last.payload_id").alias("payload_id")))
+
+
+# DuckDB statement of status_gate over views `payloads` and `publishers`.
+STATUS_GATE_SQL = """
+SELECT x.payload_id, x.source, x.status, coalesce(x.status = 200, false) AS accepted,
+       NOT coalesce(x.status = 200, false)
+         AND coalesce(p.layout IN ('wide_csv', 'long_csv', 'period_workbook'), false) AS strict_failure
+FROM payloads x LEFT JOIN publishers p ON p.source = x.source
+"""
+
+# DuckDB statement of latest_landings: the usable landing fetched last per request.
+LATEST_LANDINGS_SQL = """
+SELECT source, request_date, currency, page,
+       arg_max(payload_id, {'f': fetched_at, 'p': payload_id}) FILTER (WHERE ok) AS payload_id,
+       arg_max(fetched_at, {'f': fetched_at, 'p': payload_id}) FILTER (WHERE ok) AS fetched_at,
+       count(*) - 1 AS superseded
+FROM (SELECT *, status = 200 AND body IS NOT NULL AND octet_length(body) > 0 AS ok FROM payloads) x
+GROUP BY source, request_date, currency, page
+HAVING count(*) FILTER (WHERE ok) > 0
+"""
+
+# DuckDB statement of the usable rows that land_payloads keeps.
+USABLE_PAYLOADS_SQL = """
+SELECT payload_id, source, request_date, currency, page, url, status, fetched_at, body
+FROM payloads
+WHERE status = 200 AND body IS NOT NULL AND octet_length(body) > 0
+  AND source IN (SELECT source FROM publishers)
+"""
