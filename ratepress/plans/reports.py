@@ -106,8 +106,8 @@ def chosen_quotes(parsed: DataFrame, payloads: DataFrame, publishers: DataFrame,
     """(quotes, months): long records of the latest usable landing of each request
     whose request month is asked for, and the asked (source, month) pairs.
 
-    Quotes are hash-partitioned by (source, month) once; every layout's
-    grouping, numbering and summary keys start with those columns and reuse it.
+    Every layout's grouping, numbering and summary keys start with
+    (source, month), so each layout shuffles its own quotes once.
     """
     months = asked_months(windows, publishers, layouts)
     wanted = (latest_landings(payloads).withColumn("month", month_start(F.col("request_date")))
@@ -115,7 +115,7 @@ def chosen_quotes(parsed: DataFrame, payloads: DataFrame, publishers: DataFrame,
     quotes = explode_quotes(parsed.join(wanted, "payload_id", "left_semi"))
     row_month = F.when(F.col("layout").isin(DATE_MONTH_LAYOUTS), month_start(F.col("rate_date"))).otherwise(
         month_start(F.col("request_date")))
-    return quotes.withColumn("month", row_month).repartition("source", "month"), months
+    return quotes.withColumn("month", row_month), months
 
 
 # --------------------------------------------------------------------------- layouts
@@ -299,6 +299,7 @@ def build_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFrame
     spark = payloads.sparkSession
     parsed = materialize(parse_payloads(payloads, publishers, layouts), spark, "parsed_payloads")
     q, months = chosen_quotes(parsed, payloads, publishers, windows, layouts)
+    q = materialize(q, spark, "chosen_quotes")
     details, rejects = [], [_payload_level_rejects(payloads, publishers, parsed, months, layouts)]
     for layout in layouts:
         d, r = layout_detail(layout, q, months, publishers, positional=positional)

@@ -6,16 +6,25 @@ from pyspark.sql import functions as F
 from ratepress.functions.dates import month_start
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write `df` partitioned by `partition_by`, replacing only the partitions it holds.
 
-    Dynamic partition overwrite is set on the writer, so months a run did not
-    compute stay as they were.  Rows are clustered by the partition columns
-    first so each task writes few files.
+    Into an existing table the writer uses dynamic partition overwrite, so
+    partitions a run did not compute stay as they were; a new table is written
+    directly, without the staging pass.  Rows are clustered by the partition
+    columns first so each partition gets one file.
     """
-    (df.repartition(*partition_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    clustered = df.repartition(*partition_by).write.partitionBy(*partition_by)
+    if _exists(df.sparkSession, path):
+        clustered.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    else:
+        clustered.mode("errorifexists").parquet(path)
 
 
 def write_report(report: DataFrame, path: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratepress.functions.dates import parse_date_any
 from ratepress.functions.text import body_text, rate_text_to_number
 from ratepress.sources import markup, structured
+from ratepress.session import spread
 from ratepress.sources.landing import has_body
 
 LONG_RECORDS = "array<struct<pos:int,currency:string,raw_date:string,raw_rate:string>>"
@@ -87,8 +88,10 @@ def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str
     decoded by the source's charset and read once; it is not carried further.
     """
     layouts = [x for x in (layouts or RECORD_LAYOUTS) if x in RECORD_LAYOUTS]
-    decoded = (usable_with_settings(payloads, publishers, layouts)
-               .select(*META, *SETTINGS, body_text(F.col("body"), F.col("charset")).alias("text")))
+    usable = usable_with_settings(payloads, publishers, layouts)
+    if not payloads.isStreaming:
+        usable = spread(usable, payloads.sparkSession)
+    decoded = usable.select(*META, *SETTINGS, body_text(F.col("body"), F.col("charset")).alias("text"))
     return decoded.select(*META, *SETTINGS, records_by_layout(layouts).alias("records"))
 
 

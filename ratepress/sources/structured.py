@@ -11,6 +11,18 @@ _OFFICIAL_RATE = r'"Cur_OfficialRate"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:
 _LINES = r"\r?\n"
 
 
+def csv_fields(line: Column, n: int) -> Column:
+    """The first `n` fields of a CSV line as an array of text.
+
+    Lines without quotes split on commas, so an empty field stays '' and a
+    missing one is absent; quoted lines go through Spark's CSV parser.
+    """
+    schema = ", ".join(f"f{i} string" for i in range(n))
+    parsed = F.from_csv(line, schema)
+    quoted = F.array(*[parsed[f"f{i}"] for i in range(n)])
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
+
+
 def json_rate(text: Column, currency: Column) -> Column:
     """One record per JSON body: Cur_OfficialRate as written, Date as text.
 
@@ -34,26 +46,26 @@ def wide_csv(text: Column) -> Column:
     Records are wide (one per line); an empty rate field is kept as null.
     """
     def fields(line):
-        return F.from_csv(line, "f0 string, f1 string, f2 string")
+        return csv_fields(line, 3)
 
     data = F.filter(csv_lines(text), lambda r: (r["pos"] > 0) & non_empty(r["line"]))
     return F.transform(data, lambda r: let(fields(r["line"]), lambda f: _wide(
-        r["pos"], trim_unicode(f["f0"]),
-        F.when(non_empty(f["f2"]), trim_unicode(f["f2"])),
-        F.when(non_empty(f["f1"]), trim_unicode(f["f1"])))))
+        r["pos"], trim_unicode(F.get(f, 0)),
+        F.when(non_empty(F.get(f, 2)), trim_unicode(F.get(f, 2))),
+        F.when(non_empty(F.get(f, 1)), trim_unicode(F.get(f, 1))))))
 
 
 def long_csv(text: Column, usd_code: Column, eur_code: Column) -> Column:
     """Headerless `date,name,code,nominal,rate`; codes map to USD or EUR, others give nothing."""
     def fields(line):
-        return F.from_csv(line, "f0 string, f1 string, f2 string, f3 string, f4 string")
+        return csv_fields(line, 5)
 
     def record(r):
         def build(f):
-            code = trim_unicode(f["f2"])
+            code = trim_unicode(F.get(f, 2))
             currency = (F.when((code == usd_code) | (code == "USD"), F.lit("USD"))
                         .when((code == eur_code) | (code == "EUR"), F.lit("EUR")))
-            return _long(r["pos"], currency, trim_unicode(f["f0"]), trim_unicode(f["f4"]))
+            return _long(r["pos"], currency, trim_unicode(F.get(f, 0)), trim_unicode(F.get(f, 4)))
         return let(fields(r["line"]), build)
 
     data = F.filter(csv_lines(text), lambda r: non_empty(r["line"]))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratepress import schemas
-from ratepress.session import spread
 
 
 def _path(location: str, name: str) -> str:
@@ -22,8 +21,8 @@ def read_windows(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, location: str) -> DataFrame:
-    """One row per landed HTTP response, body included, spread over every core."""
-    return spread(spark.read.schema(schemas.PAYLOADS).parquet(_path(location, "payloads")), spark)
+    """One row per landed HTTP response, body included."""
+    return spark.read.schema(schemas.PAYLOADS).parquet(_path(location, "payloads"))
 
 
 def read_all(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:
