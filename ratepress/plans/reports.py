@@ -164,7 +164,7 @@ def _class_pairs(q: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _json_days(q: DataFrame, months: DataFrame, publishers: DataFrame) -> DataFrame:
     """json_rate: every calendar day of each asked month, rates as written or null."""
-    settings = publishers.select("source", "decimal_mark", "grouping_mark")
+    settings = publishers.filter(F.col("layout") == "json_rate").select("source", "decimal_mark", "grouping_mark")
     calendar = (months.join(settings, "source")
                 .select("source", "month", "decimal_mark", "grouping_mark",
                         F.explode(day_range(F.col("month"), month_end(F.col("month")))).alias("rate_date"),

@@ -8,7 +8,7 @@ every micro-batch in `foreachBatch`:
    after a failure or restart adds nothing;
 2. the keys the batch touches (source-months or sources) are rebuilt from the
    whole store, which lets a later landing of a request replace the earlier
-   one's quotes;
+   one's quotes; a replayed batch rebuilds the same keys to the same rows;
 3. the rebuilt partitions overwrite the target table (dynamic partition
    overwrite), leaving untouched partitions as they were.
 
@@ -49,17 +49,14 @@ class LandingStore:
             return self.spark.createDataFrame([], schemas.PAYLOADS)
         return self.spark.read.parquet(self.path).select(*[f.name for f in schemas.PAYLOADS.fields])
 
-    def add(self, batch: DataFrame) -> DataFrame:
-        """Append the batch's unseen payloads; returns the rows that were new."""
+    def add(self, batch: DataFrame) -> None:
+        """Append the batch's payloads whose payload_id is not stored yet."""
         batch = batch.dropDuplicates(["payload_id"])
         if self._exists():
             known = self.spark.read.parquet(self.path).select("payload_id")
             batch = batch.join(known, "payload_id", "left_anti")
-        new = batch.withColumn("request_month", month_start(F.col("request_date"))).cache()
-        if new.take(1):
-            new.write.mode("append").partitionBy("source", "request_month").parquet(self.path)
-        out = new.drop("request_month")
-        return out
+        (batch.withColumn("request_month", month_start(F.col("request_date")))
+         .write.mode("append").partitionBy("source", "request_month").parquet(self.path))
 
     def for_sources(self, sources: DataFrame) -> DataFrame:
         """Stored payloads of the given sources (pruned to their partitions)."""
@@ -96,8 +93,8 @@ def refresh_monthly_reports(spark: SparkSession, stream: DataFrame, publishers:
     landed = LandingStore(spark, store)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        new = landed.add(batch)
-        touched = _affected_months(new, publishers).cache()
+        landed.add(batch)
+        touched = _affected_months(batch, publishers)
         if not touched.take(1):
             return
         sources = touched.select("source").distinct()
@@ -120,8 +117,8 @@ def stream_monthly_means(spark: SparkSession, stream: DataFrame, publishers: Dat
     landed = LandingStore(spark, store)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        new = landed.add(batch)
-        sources = new.select("source").distinct().cache()
+        landed.add(batch)
+        sources = batch.select("source").distinct()
         if not sources.take(1):
             return
         q, _ = quote_plans.normalised_quotes(landed.for_sources(sources), publishers)
