@@ -1,4 +1,4 @@
-"""Reference SQL statements (DuckDB dialect) for the jobs that plain SQL can state.
+"""SQL statements (DuckDB dialect) of the jobs that plain SQL can state.
 
 Each statement reads views named `payloads`, `publishers` and `windows` and
 returns the job's columns; the test suite compares every job with its

@@ -83,7 +83,7 @@ def landing_coverage(planned: DataFrame, payloads: DataFrame) -> DataFrame:
                     per_request["last_status"].alias("last_status")))
 
 
-# DuckDB statement of report_months over views `windows`: a reference to test the job against.
+# DuckDB statement of report_months over the view `windows`, used by the tests to check the job.
 REPORT_MONTHS_SQL = """
 SELECT source, month, CAST(last_day(month) AS DATE) AS end_date,
        count(DISTINCT run_id) AS runs,

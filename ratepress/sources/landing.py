@@ -63,7 +63,7 @@ def status_gate(payloads: DataFrame, publishers: DataFrame, strict: bool = False
 
     `strict_failure` flags a non-200 landing of a layout whose run stops on a
     failed download.  In strict mode evaluating the result raises on the first
-    such row, so the run fails without collecting anything to the driver.
+    such row, so the run fails without collecting anything to Spark's driver.
     """
     layouts = publishers.select("source", "layout")
     accepted = F.coalesce(F.col("status") == 200, F.lit(False))
