@@ -112,7 +112,7 @@ def chosen_quotes(parsed: DataFrame, payloads: DataFrame, publishers: DataFrame,
     months = asked_months(windows, publishers, layouts)
     wanted = (latest_landings(payloads).withColumn("month", month_start(F.col("request_date")))
               .join(months, ["source", "month"], "left_semi").select("payload_id"))
-    quotes = explode_quotes(parsed.join(wanted, "payload_id", "left_semi"))
+    quotes = explode_quotes(parsed.join(wanted, "payload_id", "left_semi"), empty_fields=True)
     row_month = F.when(F.col("layout").isin(DATE_MONTH_LAYOUTS), month_start(F.col("rate_date"))).otherwise(
         month_start(F.col("request_date")))
     return quotes.withColumn("month", row_month), months
@@ -187,9 +187,9 @@ def _file_days(q: DataFrame, as_text: bool, trim_positional: bool = False) -> tu
 
     Text mode (wide_csv) carries the last non-empty text of each currency and
     rejects a file repeating a date.  Value mode (long_csv) averages repeated
-    (date, currency) quotes to 8 decimals, drops dates with no value, carries
-    values and renders them without trailing zeros.  The series of a file runs
-    from its first to its last date and is cut to the file's month, or, in
+    (date, currency) quotes to 8 decimals, carries values and renders them
+    without trailing zeros.  The series of a file runs from its first to its
+    last dated line, whatever that line's values, and is cut to the file's month, or, in
     positional mode, loses its first and last day and keeps every other day
     under that day's own month.
     """
@@ -213,7 +213,6 @@ def _file_days(q: DataFrame, as_text: bool, trim_positional: bool = False) -> tu
         per_day = dated.groupBy(*file_key, "rate_date").agg(*aggs).select(
             *file_key, "rate_date", rounded_mean(F.col("usd_sum"), F.col("usd_n"), 8).alias("usd"),
             rounded_mean(F.col("eur_sum"), F.col("eur_n"), 8).alias("eur"))
-        per_day = per_day.filter(F.col("usd").isNotNull() | F.col("eur").isNotNull())
         rejects = bad_dates
 
     w = Window.partitionBy("source", "month", "payload_id").orderBy("rate_date")

@@ -27,12 +27,11 @@ SETTINGS = ["layout", "decimal_mark", "grouping_mark", "usd_code", "eur_code", "
 META = ["payload_id", "source", "request_date", "currency", "page", "url", "status", "fetched_at"]
 
 
-def _wide_to_long(wide: Column, drop_empty: bool = False) -> Column:
+def _wide_to_long(wide: Column) -> Column:
     """Split records holding both currencies into one USD and one EUR record."""
-    pairs = F.flatten(F.transform(wide, lambda w: F.array(
+    return F.flatten(F.transform(wide, lambda w: F.array(
         markup._long(w["pos"], F.lit("USD"), w["raw_date"], w["usd_raw"]),
         markup._long(w["pos"], F.lit("EUR"), w["raw_date"], w["eur_raw"]))))
-    return F.filter(pairs, lambda r: r["raw_rate"].isNotNull()) if drop_empty else pairs
 
 
 def layout_records(layout: str, text: Column, currency: Column, usd_code: Column, eur_code: Column) -> Column:
@@ -52,7 +51,7 @@ def layout_records(layout: str, text: Column, currency: Column, usd_code: Column
     if layout == "json_rate":
         return structured.json_rate(text, currency)
     if layout == "wide_csv":
-        return _wide_to_long(structured.wide_csv(text), drop_empty=True)
+        return _wide_to_long(structured.wide_csv(text))
     if layout == "long_csv":
         return structured.long_csv(text, usd_code, eur_code)
     raise ValueError(f"no quote records for layout {layout!r}")
@@ -95,15 +94,19 @@ def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str
     return decoded.select(*META, *SETTINGS, records_by_layout(layouts).alias("records"))
 
 
-def explode_quotes(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def explode_quotes(parsed: DataFrame, keep: list[str] | None = None, empty_fields: bool = False) -> DataFrame:
     """One row per record with rate_date and the parsed decimal rate added.
 
     The record's currency replaces the payload's; the payload's own currency
-    column (null for pages holding both) stays as `request_currency`.
+    column (null for pages holding both) stays as `request_currency`.  An
+    empty wide_csv field is a quote of nothing and is left out unless
+    `empty_fields` asks for it (a filled report still needs that line's date).
     """
     keep = keep or []
     base = [c for c in META if c != "currency"]
     rows = parsed.select(*base, F.col("currency").alias("request_currency"), *SETTINGS, *keep, F.inline("records"))
+    if not empty_fields:
+        rows = rows.filter((F.col("layout") != "wide_csv") | F.col("raw_rate").isNotNull())
     rate_date = F.when(F.col("layout").isin(REQUEST_DATED), F.col("request_date")).otherwise(
         parse_date_any(F.col("raw_date")))
     rate = rate_text_to_number(F.col("raw_rate"), F.col("decimal_mark"), F.col("grouping_mark"))

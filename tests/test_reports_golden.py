@@ -165,3 +165,20 @@ def test_json_rate_has_every_calendar_day(spark, tables):
     assert len(rows) == 31
     assert rows[1] == (2, False, "02.06.2025", "2.9876", None)
     assert rows[-1] == (31, True, SUMMARY_LABEL, "2.9876", "nan")
+
+
+def test_wide_csv_edge_line_with_empty_fields_still_bounds_the_series(spark, tables):
+    body = "Дата,EUR,USD\r\n28.05.2025,435.00,384.00\r\n27.06.2025,440.00,385.00\r\n30.06.2025,,\r\n".encode("cp1251")
+    p, pub, w = tables([payload("s12", date(2025, 6, 1), body)],
+                       [publisher("s12", "wide_csv", pad_days=4, charset="cp1251")], [("s12", JULY_RUN)])
+    rows = _rows(reports.report_layout(p, pub, w, "wide_csv").report)
+    assert len(rows) == 31
+    assert rows[-2] == (30, False, "30.06.2025", "385.00", "440.00")
+
+
+def test_long_csv_first_date_with_only_junk_starts_the_series(spark, tables):
+    text = ("01.06.2025,Доллар,USD,1,н/д\r\n01.06.2025,Евро,EUR,1,—\r\n03.06.2025,Доллар,USD,1,16.1\r\n"
+            "03.06.2025,Евро,EUR,1,18.2\r\n")
+    rows = _rows(reports.report_layout(*_long_tables(tables, text), "long_csv").report)
+    assert rows[:3] == [(1, False, "01.06.2025", None, None), (2, False, "02.06.2025", None, None),
+                        (3, False, "03.06.2025", "16.1", "18.2")]
