@@ -279,6 +279,12 @@ def report_long_csv_positional(spark, data_dir):
     return reports.report_long_csv_positional(p, pub, w).report
 
 
+def faithful_reports(spark, data_dir):
+    """The all-sources report as the original workbooks showed it (positional pairing, float means)."""
+    p, pub, w = _inputs(spark, data_dir)
+    return reports.faithful_reports(p, pub, w).report
+
+
 def _period_sources(pub, w):
     return pub.join(w.select("source").distinct(), "source", "left_semi")
 

@@ -44,6 +44,7 @@ EXCHANGE_RATE_LAYOUTS = ["fixed_cells", "table_rows", "class_cells"]
 DATE_MONTH_LAYOUTS = ["table_rows", "scoped_rows", "class_cells", "class_rows"]
 
 MISSING_ROW = "missing_row"
+COUNT_MISMATCH = "count_mismatch"
 MISSING_PAGE = "missing_page"
 REPEATED_DATE = "repeated_date"
 
@@ -71,12 +72,36 @@ def _value(text: Column) -> Column:
     return rate_text_to_number(text, F.col("decimal_mark"), F.col("grouping_mark"))
 
 
-def finish(detail: DataFrame) -> DataFrame:
-    """Number detail rows per (source, month) and append the monthly mean row."""
+def _float_mean_rows(pdf):
+    """Summary row of one source-month with binary floating-point means, printed with four decimals."""
+    import pandas as pd
+
+    def text(values):
+        mean = pd.to_numeric(values, errors="coerce").astype("float64").mean()
+        return f"{mean:.4f}"
+    return pd.DataFrame({"source": [pdf["source"].iloc[0]], "month": [pdf["month"].iloc[0]],
+                         "row_no": [len(pdf) + 1], "is_summary": [True], "date": [SUMMARY_LABEL],
+                         "usd_rate": [text(pdf["usd_value"])], "eur_rate": [text(pdf["eur_value"])]})
+
+
+def finish(detail: DataFrame, float_means: bool = False) -> DataFrame:
+    """Number detail rows per (source, month) and append the monthly mean row.
+
+    With `float_means` the mean row is computed the way the original workbooks
+    were: a binary floating-point mean printed with four decimals, one
+    bounded source-month group at a time.
+    """
     detail = detail.select(*DETAIL_COLUMNS).repartition("source", "month")
     w = Window.partitionBy("source", "month").orderBy("rate_date", "o1", "o2", "o3", "o4")
     rows = detail.select("source", "month", F.row_number().over(w).cast("int").alias("row_no"),
                          F.lit(False).alias("is_summary"), "date", "usd_rate", "eur_rate")
+    if float_means:
+        summary = (detail.select("source", "month", F.col("usd_value").cast("double").alias("usd_value"),
+                                 F.col("eur_value").cast("double").alias("eur_value"))
+                   .groupBy("source", "month")
+                   .applyInPandas(_float_mean_rows, "source string, month date, row_no int, is_summary boolean, "
+                                                    "date string, usd_rate string, eur_rate string"))
+        return rows.unionByName(summary).withColumn("sheet", month_label(F.col("month"))).select(*REPORT_COLUMNS)
     sums = detail.groupBy("source", "month").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("usd_value").alias("usd_sum"), F.count("usd_value").alias("usd_n"),
@@ -162,6 +187,32 @@ def _class_pairs(q: DataFrame) -> tuple[DataFrame, DataFrame]:
     return detail, reject_rows(bad, F.lit(UNPARSED_DATE), F.col("raw_date"), F.col("pos"))
 
 
+def _class_positional(q: DataFrame, date_from: str) -> tuple[DataFrame, DataFrame]:
+    """Per-currency pages paired by order, not by date; a count mismatch drops the source-month."""
+    key = ["source", "request_date"]
+    numbered = q.withColumn("n", F.row_number().over(
+        Window.partitionBy(*key, "currency").orderBy("page", "pos")))
+    counts = numbered.groupBy(*key).agg(F.count(F.when(F.col("currency") == "USD", 1)).alias("usd_rows"),
+                                        F.count(F.when(F.col("currency") == "EUR", 1)).alias("eur_rows"))
+    side = ["source", "request_date", "n", "page", "pos", "raw_rate", "rate", "rate_date"]
+    usd = numbered.filter(F.col("currency") == "USD").select(*[F.col(c).alias("u_" + c) for c in side])
+    eur = numbered.filter(F.col("currency") == "EUR").select(*[F.col(c).alias("e_" + c) for c in side])
+    pairs = usd.join(eur, (F.col("u_source") == F.col("e_source")) & (F.col("u_request_date") == F.col("e_request_date"))
+                     & (F.col("u_n") == F.col("e_n")))
+    pairs = pairs.join(counts.filter(F.col("usd_rows") == F.col("eur_rows")).select(
+        F.col("source").alias("u_source"), F.col("request_date").alias("u_request_date")),
+        ["u_source", "u_request_date"], "left_semi")
+    rate_date = F.col("e_rate_date") if date_from == "EUR" else F.col("u_rate_date")
+    pairs = pairs.withColumn("source", F.col("u_source")).withColumn("rate_date", rate_date).withColumn(
+        "month", month_start(rate_date)).filter(F.col("rate_date").isNotNull())
+    detail = _detail(pairs, F.col("rate_date"), F.col("u_n"), F.lit(0), F.lit(0), F.lit(0),
+                     format_dmy(F.col("rate_date")), F.col("u_raw_rate"), F.col("e_raw_rate"), F.col("u_rate"),
+                     F.col("e_rate"))
+    mismatched = counts.filter(F.col("usd_rows") != F.col("eur_rows")).withColumn("url", F.lit(None).cast("string"))
+    return detail, reject_rows(mismatched, F.lit(COUNT_MISMATCH),
+                               F.concat_ws("/", F.col("usd_rows").cast("string"), F.col("eur_rows").cast("string")))
+
+
 def _json_days(q: DataFrame, months: DataFrame, publishers: DataFrame) -> DataFrame:
     """json_rate: every calendar day of each asked month, rates as written or null."""
     settings = publishers.filter(F.col("layout") == "json_rate").select("source", "decimal_mark", "grouping_mark")
@@ -252,10 +303,30 @@ def _missing_days(q: DataFrame, months: DataFrame) -> DataFrame:
                        F.col("request_date").cast("string"))
 
 
+def _json_pairs_complete(detail: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Faithful JSON months: a day missing either currency aborts its source-month."""
+    gaps = (detail.groupBy("source", "month")
+            .agg(F.count(F.when(F.col("usd_rate").isNull() | F.col("eur_rate").isNull(), 1)).alias("gaps"))
+            .filter(F.col("gaps") > 0))
+    kept = detail.join(gaps.select("source", "month"), ["source", "month"], "left_anti")
+    return kept, reject_rows(gaps.withColumn("url", F.lit(None).cast("string")), F.lit(COUNT_MISMATCH),
+                             F.col("gaps").cast("string"))
+
+
 def layout_detail(layout: str, q: DataFrame, months: DataFrame, publishers: DataFrame,
-                  positional: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(detail rows, row-level rejects) of one layout from its chosen quotes."""
+                  positional: bool = False, faithful: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(detail rows, row-level rejects) of one layout from its chosen quotes.
+
+    In faithful mode per-currency pages pair by position, a JSON month with a
+    missing figure is dropped, and long_csv trims by position.
+    """
     q = q.filter(F.col("layout") == layout)
+    if faithful and layout in ("class_cells", "class_rows"):
+        return _class_positional(q, "EUR" if layout == "class_cells" else "USD")
+    if faithful and layout == "json_rate":
+        return _json_pairs_complete(_json_days(q, months, publishers))
+    if faithful and layout == "long_csv":
+        positional = True
     if layout == "fixed_cells":
         return _same_page_pairs(q, months)
     if layout == "keyed_value":
@@ -289,7 +360,7 @@ def _payload_level_rejects(payloads: DataFrame, publishers: DataFrame, parsed: D
 
 
 def build_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFrame, layouts: list[str],
-                  positional: bool = False) -> Report:
+                  positional: bool = False, faithful: bool = False) -> Report:
     """Reports of the given daily layouts for the months their windows ask for.
 
     Bodies are parsed once into a written table of records; the report, the
@@ -301,7 +372,7 @@ def build_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFrame
     q = materialize(q, spark, "chosen_quotes")
     details, rejects = [], [_payload_level_rejects(payloads, publishers, parsed, months, layouts)]
     for layout in layouts:
-        d, r = layout_detail(layout, q, months, publishers, positional=positional)
+        d, r = layout_detail(layout, q, months, publishers, positional=positional, faithful=faithful)
         if layout in DATE_MONTH_LAYOUTS:
             d = d.join(months, ["source", "month"], "left_semi")
         details.append(d)
@@ -312,7 +383,7 @@ def build_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFrame
     rej = rejects[0]
     for r in rejects[1:]:
         rej = rej.unionByName(r)
-    return Report(finish(detail), rej)
+    return Report(finish(detail, float_means=faithful), rej)
 
 
 def report_layout(payloads: DataFrame, publishers: DataFrame, windows: DataFrame, layout: str) -> Report:
@@ -328,3 +399,14 @@ def report_long_csv_positional(payloads: DataFrame, publishers: DataFrame, windo
 def report_daily_sources(payloads: DataFrame, publishers: DataFrame, windows: DataFrame) -> Report:
     """Every daily-rate layout in one run; each source-month stands on its own payloads."""
     return build_reports(payloads, publishers, windows, DAILY_LAYOUTS)
+
+
+def faithful_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFrame) -> Report:
+    """Every daily layout as the original workbooks showed it.
+
+    Currencies of per-currency pages pair by position and a count mismatch
+    aborts that source-month; a JSON month missing a figure is aborted; the
+    padded long CSV is trimmed by position; means are binary floating-point.
+    Aborted source-months appear in the rejects.
+    """
+    return build_reports(payloads, publishers, windows, DAILY_LAYOUTS, faithful=True)

@@ -182,3 +182,22 @@ def test_long_csv_first_date_with_only_junk_starts_the_series(spark, tables):
     rows = _rows(reports.report_layout(*_long_tables(tables, text), "long_csv").report)
     assert rows[:3] == [(1, False, "01.06.2025", None, None), (2, False, "02.06.2025", None, None),
                         (3, False, "03.06.2025", "16.1", "18.2")]
+
+
+def test_faithful_mode_pairs_by_position_and_keeps_float_means(spark, tables):
+    def page(cells):
+        return "<table>" + "".join(f'<tr><td class="stat-center">{d}</td><td class="stat-right">{r}</td></tr>'
+                                   for d, r in cells) + "</table>"
+    # Source f1: EUR misses 2 June, so pairing by position shifts EUR rates onto the wrong dates.
+    usd = payload("f1", date(2025, 6, 1), page([("02.06.2025", "1.0312"), ("03.06.2025", "1.0313")]), currency="USD")
+    eur = payload("f1", date(2025, 6, 1), page([("03.06.2025", "2.0"), ("04.06.2025", "2.1")]), currency="EUR")
+    # Source f2: one USD row against two EUR rows, so its month is aborted.
+    usd2 = payload("f2", date(2025, 6, 1), page([("02.06.2025", "1")]), currency="USD")
+    eur2 = payload("f2", date(2025, 6, 1), page([("02.06.2025", "2"), ("03.06.2025", "3")]), currency="EUR")
+    p, pub, w = tables([usd, eur, usd2, eur2], [publisher("f1", "class_cells"), publisher("f2", "class_cells")],
+                       [("f1", JULY_RUN), ("f2", JULY_RUN)])
+    result = reports.build_reports(p, pub, w, ["class_cells"], faithful=True)
+    rows = _rows(result.report)
+    assert rows == [(1, False, "03.06.2025", "1.0312", "2.0"), (2, False, "04.06.2025", "1.0313", "2.1"),
+                    (3, True, SUMMARY_LABEL, "1.0312", "2.0500")]
+    assert [r["reason"] for r in result.rejects.collect()] == [reports.COUNT_MISMATCH]
