@@ -279,6 +279,17 @@ def report_long_csv_positional(spark, data_dir):
     return reports.report_long_csv_positional(p, pub, w).report
 
 
+def cross_rate_spread(spark, data_dir):
+    """Spread across sources of the EUR/USD cross rate their daily series imply, per day."""
+    return stats.cross_rate_spread(_daily(spark, data_dir))
+
+
+def rejects_by_reason(spark, data_dir):
+    """Rejects of the all-sources run counted per source and reason."""
+    p, pub, w = _inputs(spark, data_dir)
+    return reports.rejects_by_reason(reports.report_daily_sources(p, pub, w).rejects)
+
+
 def faithful_reports(spark, data_dir):
     """The all-sources report as the original workbooks showed it (positional pairing, float means)."""
     p, pub, w = _inputs(spark, data_dir)

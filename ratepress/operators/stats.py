@@ -138,3 +138,25 @@ FROM (
   FROM payloads x LEFT JOIN publishers p ON p.source = x.source) d
 GROUP BY source, month
 """
+
+
+def cross_rates(daily: DataFrame) -> DataFrame:
+    """EUR/USD cross rate implied by each source's dense series: eur_rate / usd_rate, 8 decimals."""
+    usable = daily.filter(F.col("usd_rate").isNotNull() & F.col("eur_rate").isNotNull() & (F.col("usd_rate") > 0))
+    return usable.select("source", "rate_date",
+                         F.round(F.col("eur_rate") / F.col("usd_rate"), 8).cast("decimal(20,8)").alias("cross"))
+
+
+def cross_rate_spread(daily: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per day, how far the sources' implied EUR/USD cross rates lie apart.
+
+    Every source publishes EUR and USD in its own currency, so their ratio
+    should agree across sources; a wide spread points at a source publishing
+    outliers.  The aggregates combine partially per task, so a day with
+    thousands of sources costs one sketch per task.
+    """
+    return (cross_rates(daily).groupBy("rate_date")
+            .agg(F.count(F.lit(1)).alias("n_sources"), F.min("cross").alias("min_cross"),
+                 F.max("cross").alias("max_cross"),
+                 F.percentile_approx("cross", 0.5, accuracy).cast("decimal(20,8)").alias("median_cross"))
+            .withColumn("spread", (F.col("max_cross") - F.col("min_cross")).cast("decimal(20,8)")))

@@ -410,3 +410,8 @@ def faithful_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFr
     Aborted source-months appear in the rejects.
     """
     return build_reports(payloads, publishers, windows, DAILY_LAYOUTS, faithful=True)
+
+
+def rejects_by_reason(rejects: DataFrame) -> DataFrame:
+    """Reject counts per source and reason, so outages and layout drift show without reading rows."""
+    return rejects.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejects"))

@@ -71,14 +71,15 @@ def local_path(path: str) -> str:
 
 
 def spread(df, spark: SparkSession):
-    """Spread a scan of few large row groups over every core.
+    """Spread a scan of very few large row groups over every core.
 
     A landed folder of many files already yields enough input splits and is
-    left alone; only a scan with fewer partitions than the cluster's default
-    parallelism is redistributed round-robin.
+    left alone.  Only a scan with fewer than half as many partitions as the
+    cluster's default parallelism is redistributed round-robin; above that,
+    shuffling the bodies costs more than the extra cores win back.
     """
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() * 2 < target:
         return df.repartition(target)
     return df
 
