@@ -54,9 +54,15 @@ def day_range(start: Column, end: Column) -> Column:
     return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
 
 
+def format_date(d: Column, pattern: str) -> Column:
+    """Render a date with a pattern such as dd.MM.yyyy, yyyy-MM-dd, dd/MM/yyyy or d/M/yyyy."""
+    return F.date_format(d, pattern)
+
+
 def format_dmy(d: Column) -> Column:
-    """Render a date as dd.MM.yyyy."""
-    return F.date_format(d, "dd.MM.yyyy")
+    """Render a date as dd.MM.yyyy, the display form of every report."""
+    return format_date(d, "dd.MM.yyyy")
+
 
 
 def month_label(month: Column) -> Column:

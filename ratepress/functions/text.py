@@ -95,9 +95,24 @@ def rate_text_to_number(raw: Column, decimal_mark: Column, grouping_mark: Column
     is ','.
     """
     t = trim_unicode(F.replace(raw, F.lit("&nbsp;"), F.lit(" ")))
-    t = F.when(grouping_mark == ",", F.replace(t, F.lit(","), F.lit(""))).otherwise(t)
-    t = F.when(decimal_mark == ",", F.replace(t, F.lit(","), F.lit("."))).otherwise(t)
-    return t.try_cast("decimal(20,8)")
+    t = F.when(grouping_mark == ",", strip_grouping(t)).otherwise(t)
+    t = F.when(decimal_mark == ",", decimal_comma(t)).otherwise(t)
+    return coerce_rate(t)
+
+
+def decimal_comma(c: Column) -> Column:
+    """Read every comma as a decimal point."""
+    return F.translate(c, ",", ".")
+
+
+def strip_grouping(c: Column) -> Column:
+    """Drop every comma used to group thousands."""
+    return F.replace(c, F.lit(","), F.lit(""))
+
+
+def coerce_rate(c: Column) -> Column:
+    """Text to decimal(20,8); anything that is not a number becomes null (never NaN)."""
+    return c.try_cast("decimal(20,8)")
 
 
 def non_empty(c: Column) -> Column:
