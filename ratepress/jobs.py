@@ -234,7 +234,7 @@ PER_CURRENCY_LAYOUTS = ["class_cells", "class_rows", "json_rate"]
 def align_currencies(spark, data_dir):
     """USD and EUR quotes of per-currency pages joined on date."""
     p, pub, _ = _inputs(spark, data_dir)
-    parsed = quote_plans.chosen_payloads(records.parse_payloads(p, pub, PER_CURRENCY_LAYOUTS), p)
+    parsed = quote_plans.chosen_payloads(records.parse_payloads(p, pub, PER_CURRENCY_LAYOUTS))
     q = records.explode_quotes(parsed)
     pairs = align.align_currencies(q)
     return pairs.select("source", "rate_date", "usd_payload_id", "usd_pos", "eur_payload_id", "eur_pos",
@@ -244,7 +244,7 @@ def align_currencies(spark, data_dir):
 def align_by_position(spark, data_dir):
     """USD and EUR quotes of per-currency pages paired by order."""
     p, pub, _ = _inputs(spark, data_dir)
-    parsed = quote_plans.chosen_payloads(records.parse_payloads(p, pub, ["class_cells", "class_rows"]), p)
+    parsed = quote_plans.chosen_payloads(records.parse_payloads(p, pub, ["class_cells", "class_rows"]))
     q = records.explode_quotes(parsed).withColumn(
         "date_from", F.when(F.col("layout") == "class_cells", F.lit("EUR")).otherwise(F.lit("USD")))
     pairs, _ = align.align_by_position(q)

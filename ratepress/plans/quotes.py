@@ -1,10 +1,10 @@
 """Clean long quotes from the latest usable landing of every request, and rejects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratepress.schemas import QUOTE_COLUMNS
-from ratepress.sources.landing import has_body, last_landings, latest_landings
+from ratepress.sources.landing import REQUEST_KEY, has_body, last_landings
 from ratepress.sources.records import RECORD_LAYOUTS, explode_quotes, parse_payloads
 
 NORMALISED_COLUMNS = ["payload_id", "pos", "currency", "source", "page", "rate_date", "raw_rate", "rate"]
@@ -22,13 +22,20 @@ def extract_layout(payloads: DataFrame, publishers: DataFrame, layout: str) -> D
     return explode_quotes(parse_payloads(payloads, publishers, [layout])).select(*QUOTE_COLUMNS)
 
 
-def chosen_payloads(parsed: DataFrame, payloads: DataFrame) -> DataFrame:
+def _newest_per_request(parsed: DataFrame) -> DataFrame:
+    order = F.struct("fetched_at", "payload_id")
+    newest = F.max(order).over(Window.partitionBy(*REQUEST_KEY))
+    return parsed.withColumn("_newest", newest).filter(order == F.col("_newest")).drop("_newest")
+
+
+def chosen_payloads(parsed: DataFrame) -> DataFrame:
     """Keep parsed landings that are the latest usable landing of their request.
 
-    The choice is made on metadata; the semi-join moves only parsed records.
+    The window runs over parsed rows, which carry only small records, so the
+    choice needs no second scan of the bodies; a request holds a bounded
+    number of landings.
     """
-    latest = latest_landings(payloads).select("payload_id")
-    return parsed.join(latest, "payload_id", "left_semi")
+    return _newest_per_request(parsed.filter(F.col("usable")))
 
 
 def reject_rows(df: DataFrame, reason, raw, pos=None) -> DataFrame:
@@ -47,7 +54,7 @@ def normalised_quotes(payloads: DataFrame, publishers: DataFrame,
     USD or EUR (both of its records are dropped).  Repeated dates and
     unparseable rates stay.
     """
-    parsed = chosen_payloads(parse_payloads(payloads, publishers, layouts or RECORD_LAYOUTS), payloads)
+    parsed = chosen_payloads(parse_payloads(payloads, publishers, layouts or RECORD_LAYOUTS))
     complete = F.when(F.col("layout") == "keyed_value", F.size("records") == 2).otherwise(F.lit(True))
     parsed = parsed.withColumn("complete", complete)
     rows = explode_quotes(parsed, keep=["complete"])
@@ -64,15 +71,20 @@ def payload_rejects(payloads: DataFrame, publishers: DataFrame, parsed: DataFram
 
     Reasons: bad_status, empty_body, missing_currency (a keyed_value page
     lacking USD or EUR) and no_quotes (no record with a rate text).  `parsed`
-    may pass in already parsed landings to avoid reading bodies again.
+    may pass in every landing already parsed (`all_landings`), so the bodies
+    are not read again.
     """
-    meta = payloads.select("payload_id", "source", "url", "status", has_body(F.col("body")).alias("has_body"))
-    last = meta.join(last_landings(payloads).select("payload_id"), "payload_id", "left_semi")
-    parsed = parsed if parsed is not None else parse_payloads(payloads, publishers)
-    info = parsed.select(
-        "payload_id", "layout", F.size("records").alias("n_records"),
-        F.size(F.filter("records", lambda r: r["raw_rate"].isNotNull())).alias("n_quotes"))
-    joined = last.join(info, "payload_id", "left")
+    info_cols = ["payload_id", "layout", F.size("records").alias("n_records"),
+                 F.size(F.filter("records", lambda r: r["raw_rate"].isNotNull())).alias("n_quotes")]
+    if parsed is not None:
+        last = _newest_per_request(parsed)
+        joined = last.select(*info_cols, "source", "url", "status",
+                             (F.col("usable") | (F.col("status") != 200)).alias("has_body"))
+    else:
+        meta = payloads.select("payload_id", "source", "url", "status", has_body(F.col("body")).alias("has_body"))
+        last = meta.join(last_landings(payloads).select("payload_id"), "payload_id", "left_semi")
+        info = parse_payloads(payloads, publishers).select(*info_cols)
+        joined = last.join(info, "payload_id", "left")
     reason = (F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit(BAD_STATUS))
               .when(~F.col("has_body"), F.lit(EMPTY_BODY))
               .when((F.col("layout") == "keyed_value") & (F.col("n_records") < 2), F.lit(MISSING_CURRENCY))

@@ -30,7 +30,6 @@ from ratepress.plans.quotes import UNPARSED_DATE, chosen_payloads, payload_rejec
 from ratepress.plans.windows import asked_months
 from ratepress.schemas import DAILY_LAYOUTS, REPORT_COLUMNS
 from ratepress.session import materialize
-from ratepress.sources.landing import latest_landings
 from ratepress.sources.records import explode_quotes, parse_payloads
 
 # Header of each report's workbook sheet; the first three layouts use the
@@ -135,9 +134,9 @@ def chosen_quotes(parsed: DataFrame, payloads: DataFrame, publishers: DataFrame,
     (source, month), so each layout shuffles its own quotes once.
     """
     months = asked_months(windows, publishers, layouts)
-    wanted = (latest_landings(payloads).withColumn("month", month_start(F.col("request_date")))
-              .join(months, ["source", "month"], "left_semi").select("payload_id"))
-    quotes = explode_quotes(parsed.join(wanted, "payload_id", "left_semi"), empty_fields=True)
+    wanted = (chosen_payloads(parsed).withColumn("month", month_start(F.col("request_date")))
+              .join(months, ["source", "month"], "left_semi").drop("month"))
+    quotes = explode_quotes(wanted, empty_fields=True)
     row_month = F.when(F.col("layout").isin(DATE_MONTH_LAYOUTS), month_start(F.col("rate_date"))).otherwise(
         month_start(F.col("request_date")))
     return quotes.withColumn("month", row_month), months
@@ -363,11 +362,12 @@ def build_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFrame
                   positional: bool = False, faithful: bool = False) -> Report:
     """Reports of the given daily layouts for the months their windows ask for.
 
-    Bodies are parsed once into a written table of records; the report, the
-    rejects and every layout's branch read that table.
+    Every landing is parsed once into a written table of records; the choice
+    of landings, the report, the rejects and every layout's branch read that
+    table, so the bodies are scanned a single time.
     """
     spark = payloads.sparkSession
-    parsed = materialize(parse_payloads(payloads, publishers, layouts), spark, "parsed_payloads")
+    parsed = materialize(parse_payloads(payloads, publishers, layouts, all_landings=True), spark, "parsed_payloads")
     q, months = chosen_quotes(parsed, payloads, publishers, windows, layouts)
     q = materialize(q, spark, "chosen_quotes")
     details, rejects = [], [_payload_level_rejects(payloads, publishers, parsed, months, layouts)]

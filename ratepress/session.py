@@ -94,3 +94,19 @@ def materialize(df, spark: SparkSession, name: str):
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Largest number of rows a per-source settings table may have to be broadcast
+# (a few short text columns per row, so about 100 MB at the bound).
+BROADCAST_MAX_ROWS = 500_000
+
+
+def small_side(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """Broadcast `df` when it has at most `max_rows` rows, else leave the join to the planner.
+
+    The count is a cheap action on a small table.  Above the bound the join
+    shuffles both sides, and adaptive execution splits a skewed key (such as a
+    source holding a large share of all payloads) across tasks.
+    """
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -10,6 +10,8 @@ only, so response bodies never cross a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratepress.session import small_side
+
 REQUEST_KEY = ["source", "request_date", "currency", "page"]
 
 # Layouts whose runs stop when their single download fails.
@@ -40,7 +42,7 @@ def quarantine_reason(known_source: Column, status: Column, body: Column) -> Col
 
 def with_source_check(payloads: DataFrame, publishers: DataFrame) -> DataFrame:
     """Add `known_source`: whether the payload's source is listed in publishers."""
-    known = publishers.select("source").distinct().withColumn("known_source", F.lit(True))
+    known = small_side(publishers.select("source").distinct().withColumn("known_source", F.lit(True)))
     return (payloads.join(known, "source", "left")
             .withColumn("known_source", F.coalesce(F.col("known_source"), F.lit(False))))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratepress.functions.dates import parse_date_any
 from ratepress.functions.text import body_text, rate_text_to_number
 from ratepress.sources import markup, structured
-from ratepress.session import spread
+from ratepress.session import small_side, spread
 from ratepress.sources.landing import has_body
 
 LONG_RECORDS = "array<struct<pos:int,currency:string,raw_date:string,raw_rate:string>>"
@@ -73,25 +73,36 @@ def records_by_layout(layouts: list[str]) -> Column:
     return expr
 
 
-def usable_with_settings(payloads: DataFrame, publishers: DataFrame, layouts: list[str]) -> DataFrame:
-    """Status-200 non-empty landings of sources of the given layouts, with each source's settings."""
-    settings = publishers.filter(F.col("layout").isin(layouts)).select("source", *SETTINGS)
-    return (payloads.filter((F.col("status") == 200) & has_body(F.col("body")))
-            .join(settings, "source"))
+def with_settings(payloads: DataFrame, publishers: DataFrame, layouts: list[str], all_landings: bool) -> DataFrame:
+    """Landings of sources of the given layouts joined to each source's settings.
+
+    Only status-200 non-empty landings unless `all_landings`; the settings
+    side is broadcast when its row count is within the checked bound.
+    """
+    settings = small_side(publishers.filter(F.col("layout").isin(layouts)).select("source", *SETTINGS))
+    ok = (F.col("status") == 200) & has_body(F.col("body"))
+    rows = payloads if all_landings else payloads.filter(ok)
+    return rows.join(settings, "source").withColumn("usable", F.coalesce(ok, F.lit(False)))
 
 
-def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str] | None = None) -> DataFrame:
-    """One row per usable landing: request metadata, source settings and `records`.
+def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str] | None = None,
+                   all_landings: bool = False) -> DataFrame:
+    """One row per landing: request metadata, `usable`, source settings and `records`.
 
-    `records` is an array of (pos, currency, raw_date, raw_rate).  The body is
-    decoded by the source's charset and read once; it is not carried further.
+    `records` is an array of (pos, currency, raw_date, raw_rate), built for
+    usable landings only.  The body is decoded by the source's charset and
+    read once; it is not carried further.  By default only usable landings
+    are returned; `all_landings` keeps failed ones too (records null), so a
+    single scan also serves the rejects.
     """
     layouts = [x for x in (layouts or RECORD_LAYOUTS) if x in RECORD_LAYOUTS]
-    usable = usable_with_settings(payloads, publishers, layouts)
+    rows = with_settings(payloads, publishers, layouts, all_landings)
     if not payloads.isStreaming:
-        usable = spread(usable, payloads.sparkSession)
-    decoded = usable.select(*META, *SETTINGS, body_text(F.col("body"), F.col("charset")).alias("text"))
-    return decoded.select(*META, *SETTINGS, records_by_layout(layouts).alias("records"))
+        rows = spread(rows, payloads.sparkSession)
+    text = F.when(F.col("usable"), body_text(F.col("body"), F.col("charset")))
+    decoded = rows.select(*META, "usable", *SETTINGS, text.alias("text"))
+    records = F.when(F.col("usable"), records_by_layout(layouts))
+    return decoded.select(*META, "usable", *SETTINGS, records.alias("records"))
 
 
 def explode_quotes(parsed: DataFrame, keep: list[str] | None = None, empty_fields: bool = False) -> DataFrame:
@@ -104,7 +115,11 @@ def explode_quotes(parsed: DataFrame, keep: list[str] | None = None, empty_field
     """
     keep = keep or []
     base = [c for c in META if c != "currency"]
-    rows = parsed.select(*base, F.col("currency").alias("request_currency"), *SETTINGS, *keep, F.inline("records"))
+    # inline_outer, then a filter on pos: a plain inline would make the optimizer infer a
+    # size(records) > 0 filter and push it below the parse, evaluating the records twice.
+    rows = (parsed.select(*base, F.col("currency").alias("request_currency"), *SETTINGS, *keep,
+                          F.inline_outer("records"))
+            .filter(F.col("pos").isNotNull()))
     if not empty_fields:
         rows = rows.filter((F.col("layout") != "wide_csv") | F.col("raw_rate").isNotNull())
     rate_date = F.when(F.col("layout").isin(REQUEST_DATED), F.col("request_date")).otherwise(
