@@ -14,7 +14,7 @@ from ratepress import schemas
 from ratepress.operators import align, series, stats
 from ratepress.plans import quotes as quote_plans
 from ratepress.plans import reports, windows as window_plans
-from ratepress.session import apply_job_conf, materialize, run_dir
+from ratepress.session import apply_job_conf, run_dir
 from ratepress.sinks import tables as table_sinks
 from ratepress.sinks import workbooks as workbook_sinks
 from ratepress.sources import landing, records, workbooks
@@ -318,7 +318,7 @@ def report_all_sources(spark, data_dir):
     p, pub, w = _inputs(spark, data_dir)
     out = run_dir(spark, "all_sources")
     daily = reports.report_daily_sources(p, pub, w)
-    report = materialize(daily.report, spark, "report_rows")
+    report = daily.report.cache()
     table_sinks.write_report(report, f"{out}/report")
     table_sinks.write_rejects(daily.rejects, f"{out}/rejects")
     periods = workbooks.period_rates(p, _period_sources(pub, w), last_n=12)
