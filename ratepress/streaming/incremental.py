@@ -4,11 +4,12 @@ Each stream reads newly landed payload files with `readStream` and handles
 every micro-batch in `foreachBatch`:
 
 1. the batch's payloads whose payload_id is not yet stored are appended to a
-   landed store partitioned by source and request month, so replaying a batch
-   after a failure or restart adds nothing;
-2. the keys the batch touches (source-months or sources) are rebuilt from the
-   whole store, which lets a later landing of a request replace the earlier
-   one's quotes; a replayed batch rebuilds the same keys to the same rows;
+   landed store partitioned by a hash bucket of the source, so replaying a
+   batch after a failure or restart adds nothing;
+2. the keys the batch touches (source-months, or source buckets) are rebuilt
+   from every stored payload of their buckets, which lets a later landing of
+   a request replace the earlier one's quotes; a replayed batch rebuilds the
+   same keys to the same rows;
 3. the rebuilt partitions overwrite the target table (dynamic partition
    overwrite), leaving untouched partitions as they were.
 
@@ -29,38 +30,59 @@ from ratepress.sinks.tables import write_partitioned
 from ratepress.sources import landing, records
 
 
+# Number of hash buckets that stored payloads and rebuilt tables are split into.
+# A batch rebuilds only the buckets its sources fall in.
+DEFAULT_BUCKETS = 64
+
+
+def source_bucket(source, buckets: int = DEFAULT_BUCKETS):
+    """Stable hash bucket of a source: pmod(xxhash64(source), buckets)."""
+    return F.pmod(F.xxhash64(source), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
+    """Bucket numbers a batch's sources fall in; at most `buckets` small integers reach the driver."""
+    return sorted(r[0] for r in batch.select(source_bucket(F.col("source"), buckets).alias("b")).distinct().collect())
+
+
 class LandingStore:
-    """Append-only store of landed payloads keyed by payload_id."""
+    """Append-only store of landed payloads keyed by payload_id, partitioned by source bucket."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.path, self.buckets = spark, path, buckets
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = p.getFileSystem(conf)
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path + "/_SUCCESS")) or (
-            fs.exists(p) and len(fs.listStatus(p)) > 0)
+        return fs.exists(p) and len(fs.listStatus(p)) > 0
 
-    def read(self) -> DataFrame:
-        """Every stored payload, in the declared payloads schema."""
+    def read(self, bucket_ids: list[int] | None = None) -> DataFrame:
+        """Stored payloads in the declared schema, only of the given buckets when named."""
         if not self._exists():
             return self.spark.createDataFrame([], schemas.PAYLOADS)
-        return self.spark.read.parquet(self.path).select(*[f.name for f in schemas.PAYLOADS.fields])
+        stored = self.spark.read.parquet(self.path)
+        if bucket_ids is not None:
+            stored = stored.filter(F.col("bucket").isin(bucket_ids))
+        return stored.select(*[f.name for f in schemas.PAYLOADS.fields])
+
+    def add(self, batch: DataFrame, bucket_ids: list[int]) -> None:
+        """Append the batch's payloads whose payload_id is not stored yet.
 
-    def add(self, batch: DataFrame) -> None:
-        """Append the batch's payloads whose payload_id is not stored yet."""
+        Only the batch's own buckets are read to find known ids, so the check
+        does not grow with the rest of the store.
+        """
         batch = batch.dropDuplicates(["payload_id"])
         if self._exists():
-            known = self.spark.read.parquet(self.path).select("payload_id")
+            known = self.read(bucket_ids).select("payload_id")
             batch = batch.join(known, "payload_id", "left_anti")
-        (batch.withColumn("request_month", month_start(F.col("request_date")))
-         .write.mode("append").partitionBy("source", "request_month").parquet(self.path))
+        (batch.withColumn("bucket", source_bucket(F.col("source"), self.buckets))
+         .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.path))
 
-    def for_sources(self, sources: DataFrame) -> DataFrame:
-        """Stored payloads of the given sources (pruned to their partitions)."""
-        return self.read().join(sources, "source", "left_semi")
+    def for_sources(self, sources: DataFrame, bucket_ids: list[int]) -> DataFrame:
+        """Stored payloads of the given sources, reading only their buckets."""
+        return self.read(bucket_ids).join(sources, "source", "left_semi")
 
 
 def payload_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -93,14 +115,15 @@ def refresh_monthly_reports(spark: SparkSession, stream: DataFrame, publishers:
     landed = LandingStore(spark, store)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        landed.add(batch)
-        touched = _affected_months(batch, publishers)
-        if not touched.take(1):
+        buckets = touched_buckets(batch, landed.buckets)
+        if not buckets:
             return
+        landed.add(batch, buckets)
+        touched = _affected_months(batch, publishers)
         sources = touched.select("source").distinct()
         asked = windows.withColumn("month", F.add_months(F.trunc("as_of", "MM"), -1)).join(
             touched, ["source", "month"], "left_semi").drop("month")
-        rebuilt = reports.report_daily_sources(landed.for_sources(sources), publishers, asked)
+        rebuilt = reports.report_daily_sources(landed.for_sources(sources, buckets), publishers, asked)
         write_partitioned(rebuilt.report, target, ["source", "month"])
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -111,18 +134,20 @@ def stream_monthly_means(spark: SparkSession, stream: DataFrame, publishers: Dat
                          checkpoint: str) -> StreamingQuery:
     """Keep per-series monthly means current; replacements retract earlier quotes.
 
-    A batch rebuilds the means of every source it touches from all landed
-    payloads of that source and overwrites that source's partition.
+    A batch rebuilds the means of every source in the source buckets it
+    touches, from all landed payloads of those buckets, and overwrites those
+    bucket partitions of the target.
     """
     landed = LandingStore(spark, store)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        landed.add(batch)
-        sources = batch.select("source").distinct()
-        if not sources.take(1):
+        buckets = touched_buckets(batch, landed.buckets)
+        if not buckets:
             return
-        q, _ = quote_plans.normalised_quotes(landed.for_sources(sources), publishers)
-        write_partitioned(stats.monthly_mean(q), target, ["source"])
+        landed.add(batch, buckets)
+        q, _ = quote_plans.normalised_quotes(landed.read(buckets), publishers)
+        means = stats.monthly_mean(q).withColumn("bucket", source_bucket(F.col("source"), landed.buckets))
+        write_partitioned(means, target, ["bucket"])
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -177,15 +202,16 @@ def merge_daily_rates(spark: SparkSession, batch: DataFrame, publishers: DataFra
                       table: str) -> None:
     """Merge one batch of landings into the daily USD/EUR table keyed by (source, rate_date).
 
-    The batch's sources are recomputed from every landing stored so far and
-    their rows replace the table's rows of those sources: new keys appear,
-    changed values update, keys no longer produced disappear.  Merging the
-    same batch twice changes nothing.
+    The sources in the batch's buckets are recomputed from every landing
+    stored so far and their rows replace the table's rows of those buckets:
+    new keys appear, changed values update, keys no longer produced
+    disappear.  Merging the same batch twice changes nothing.
     """
     landed = LandingStore(spark, store)
-    landed.add(batch)
-    touched = batch.select("source").distinct()
-    if not touched.take(1):
+    buckets = touched_buckets(batch, landed.buckets)
+    if not buckets:
         return
-    q, _ = quote_plans.normalised_quotes(landed.for_sources(touched), publishers)
-    write_partitioned(series.pivot_rates(q), table, ["source"])
+    landed.add(batch, buckets)
+    q, _ = quote_plans.normalised_quotes(landed.read(buckets), publishers)
+    rates = series.pivot_rates(q).withColumn("bucket", source_bucket(F.col("source"), landed.buckets))
+    write_partitioned(rates, table, ["bucket"])
