@@ -160,3 +160,21 @@ def cross_rate_spread(daily: DataFrame, accuracy: int = 1000) -> DataFrame:
                  F.max("cross").alias("max_cross"),
                  F.percentile_approx("cross", 0.5, accuracy).cast("decimal(20,8)").alias("median_cross"))
             .withColumn("spread", (F.col("max_cross") - F.col("min_cross")).cast("decimal(20,8)")))
+
+
+# DuckDB statement of rate_revisions: JSON landings of json_rate sources with a numeric rate, per request day.
+RATE_REVISIONS_SQL = """
+WITH j AS (
+  SELECT x.payload_id, x.source, x.request_date, x.currency, x.fetched_at,
+         CAST(json_extract_string(decode(x.body, 'replace'), '$.Cur_OfficialRate') AS DECIMAL(20,8)) AS rate
+  FROM payloads x JOIN publishers p ON p.source = x.source
+  WHERE p.layout = 'json_rate' AND x.status = 200 AND x.body IS NOT NULL AND octet_length(x.body) > 0
+    AND json_valid(decode(x.body, 'replace')) AND json_type(decode(x.body, 'replace')) = 'OBJECT'
+    AND json_type(decode(x.body, 'replace'), '$.Cur_OfficialRate') IN ('DOUBLE', 'UBIGINT', 'BIGINT'))
+SELECT source, request_date, currency, count(*) AS landings, count(DISTINCT rate) AS distinct_rates,
+       arg_min(rate, {'f': fetched_at, 'p': payload_id}) AS first_rate,
+       arg_max(rate, {'f': fetched_at, 'p': payload_id}) AS final_rate,
+       count(DISTINCT rate) > 1 AS revised
+FROM j GROUP BY source, request_date, currency
+HAVING count(*) >= 2
+"""

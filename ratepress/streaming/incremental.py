@@ -215,3 +215,21 @@ def merge_daily_rates(spark: SparkSession, batch: DataFrame, publishers: DataFra
     q, _ = quote_plans.normalised_quotes(landed.read(buckets), publishers)
     rates = series.pivot_rates(q).withColumn("bucket", source_bucket(F.col("source"), landed.buckets))
     write_partitioned(rates, table, ["bucket"])
+
+
+# DuckDB statement of the final latest-rate table over every landed payload.
+LATEST_RATES_SQL = """
+WITH j AS (
+  SELECT x.payload_id, x.source, x.request_date, x.currency, x.fetched_at,
+         CAST(json_extract_string(decode(x.body, 'replace'), '$.Cur_OfficialRate') AS DECIMAL(20,8)) AS rate
+  FROM payloads x JOIN publishers p ON p.source = x.source
+  WHERE p.layout = 'json_rate' AND x.status = 200 AND x.body IS NOT NULL AND octet_length(x.body) > 0
+    AND x.currency IN ('USD', 'EUR')
+    AND json_valid(decode(x.body, 'replace')) AND json_type(decode(x.body, 'replace')) = 'OBJECT'
+    AND json_type(decode(x.body, 'replace'), '$.Cur_OfficialRate') IN ('DOUBLE', 'UBIGINT', 'BIGINT'))
+SELECT source, currency,
+       arg_max(request_date, {'d': request_date, 'f': fetched_at, 'p': payload_id}) AS rate_date,
+       arg_max(rate, {'d': request_date, 'f': fetched_at, 'p': payload_id}) AS rate,
+       arg_max(fetched_at, {'d': request_date, 'f': fetched_at, 'p': payload_id}) AS fetched_at
+FROM j GROUP BY source, currency
+"""
