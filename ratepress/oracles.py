@@ -6,6 +6,7 @@ statement.  The statements live beside the code of their jobs.
 """
 
 from ratepress.operators.stats import LANDING_LATENCY_SQL, RATE_REVISIONS_SQL
+from ratepress.plans.reports import REPORT_JSON_RATE_SQL
 from ratepress.plans.windows import LANDING_COVERAGE_SQL, PLAN_REQUESTS_SQL, REPORT_MONTHS_SQL
 from ratepress.sources.landing import LATEST_LANDINGS_SQL, STATUS_GATE_SQL, USABLE_PAYLOADS_SQL
 from ratepress.streaming.incremental import LATEST_RATES_SQL
@@ -20,4 +21,5 @@ ORACLE_SQL = {
     "landing_latency": LANDING_LATENCY_SQL,
     "rate_revisions": RATE_REVISIONS_SQL,
     "stream_latest_rates": LATEST_RATES_SQL,
+    "report_json_rate": REPORT_JSON_RATE_SQL,
 }

@@ -415,3 +415,53 @@ def faithful_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFr
 def rejects_by_reason(rejects: DataFrame) -> DataFrame:
     """Reject counts per source and reason, so outages and layout drift show without reading rows."""
     return rejects.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+# DuckDB statement of the json_rate report: every day of each asked month, the rate text of the
+# latest usable landing of that day and currency, then the exact half-up mean row.
+REPORT_JSON_RATE_SQL = r"""
+WITH pub AS (SELECT source FROM publishers WHERE layout = 'json_rate'),
+months AS (
+  SELECT DISTINCT w.source, CAST(date_trunc('month', w.as_of) - INTERVAL 1 MONTH AS DATE) AS month
+  FROM windows w JOIN pub ON pub.source = w.source),
+days AS (
+  SELECT source, month,
+         CAST(unnest(generate_series(month, CAST(last_day(month) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM months),
+landed AS (
+  SELECT x.source, x.request_date, x.currency, decode(x.body, 'replace') AS text,
+         row_number() OVER (PARTITION BY x.source, x.request_date, x.currency, x.page
+                            ORDER BY x.fetched_at DESC, x.payload_id DESC) AS rn
+  FROM payloads x JOIN pub ON pub.source = x.source
+  WHERE x.status = 200 AND x.body IS NOT NULL AND octet_length(x.body) > 0),
+rates AS (
+  SELECT source, request_date, currency,
+         CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN nullif(regexp_extract(text,
+           '"Cur_OfficialRate"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}\]]', 1), '')
+         END AS raw
+  FROM landed WHERE rn = 1),
+detail AS (
+  SELECT d.source, d.month, d.day,
+         max(r.raw) FILTER (WHERE r.currency = 'USD') AS usd,
+         max(r.raw) FILTER (WHERE r.currency = 'EUR') AS eur
+  FROM days d LEFT JOIN rates r ON r.source = d.source AND r.request_date = d.day
+  GROUP BY d.source, d.month, d.day),
+units AS (
+  SELECT *, CAST(TRY_CAST(usd AS DECIMAL(20,8)) * 100000000 AS HUGEINT) AS u,
+            CAST(TRY_CAST(eur AS DECIMAL(20,8)) * 100000000 AS HUGEINT) AS e
+  FROM detail),
+sums AS (
+  SELECT source, month, count(*) AS n, count(u) AS nu, sum(u) AS su, count(e) AS ne, sum(e) AS se
+  FROM units GROUP BY source, month)
+SELECT source, month, strftime(month, '%B, %Y') AS sheet,
+       CAST(row_number() OVER (PARTITION BY source, month ORDER BY day) AS INTEGER) AS row_no,
+       false AS is_summary, strftime(day, '%d.%m.%Y') AS date, usd AS usd_rate, eur AS eur_rate
+FROM detail
+UNION ALL
+SELECT source, month, strftime(month, '%B, %Y'), CAST(n + 1 AS INTEGER), true, 'Среднее за месяц',
+       CASE WHEN nu = 0 THEN 'nan' ELSE printf('%d.%04d', ((2 * su + nu * 10000) // (2 * nu * 10000)) // 10000,
+                                              ((2 * su + nu * 10000) // (2 * nu * 10000)) % 10000) END,
+       CASE WHEN ne = 0 THEN 'nan' ELSE printf('%d.%04d', ((2 * se + ne * 10000) // (2 * ne * 10000)) // 10000,
+                                              ((2 * se + ne * 10000) // (2 * ne * 10000)) % 10000) END
+FROM sums
+"""
