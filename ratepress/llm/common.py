@@ -2,7 +2,9 @@
 
 import math
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +39,17 @@ def hash_cell(key: str, cells: int):
     return F.shiftrightunsigned(F.col(key), 64 - bits) if bits else F.lit(0).cast("long")
 
 
-def utf8_batches(batches, column: str = "text"):
-    """Yield (batch, bytes buffer, offsets) of a string column; a null text is empty."""
-    import numpy as np
+def utf8_batches(batches, column: str = "text", most: int = 4 << 20):
+    """Yield (rows, bytes buffer, offsets) of a string column; a null text is empty.
+
+    Batches are cut so that a buffer holds about `most` bytes, or one longer text.
+    """
     for batch in batches:
-        col = batch.column(batch.schema.get_field_index(column))
-        col = pa.compute.fill_null(col, "").cast(pa.large_binary())
-        offsets = np.frombuffer(col.buffers()[1], np.int64, len(col) + 1, col.offset * 8)
+        col = pc.fill_null(batch.column(batch.schema.get_field_index(column)), "").cast(pa.large_binary())
+        ends = np.frombuffer(col.buffers()[1], np.int64, len(col) + 1, col.offset * 8)
         data = np.frombuffer(col.buffers()[2] or b"", np.uint8)
-        yield batch, data[offsets[0]:offsets[-1]], offsets - offsets[0]
+        start = 0
+        while start < len(col):
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+            yield batch.slice(start, stop - start), data[ends[start]:ends[stop]], ends[start:stop + 1] - ends[start]
+            start = stop
