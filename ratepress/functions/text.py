@@ -4,22 +4,16 @@ All of these are built-in Spark column expressions, so they run inside
 whole-stage code generation on the executors.
 """
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named character references that occur in landed pages, with the text each
-# stands for.  `&amp;` comes last so that `&amp;nbsp;` decodes to `&nbsp;`.
-ENTITIES = [
-    ("&nbsp;", " "),
-    ("&#160;", " "),
-    ("&copy;", "©"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&amp;", "&"),
-]
+# A character reference: decimal, hexadecimal or named.
+_REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+# Every named reference of HTML 5, as `name;=text` entries; those that pages use most come first.
+_USUAL = ["nbsp;", "amp;", "quot;", "lt;", "gt;", "apos;", "copy;", "mdash;", "ndash;"]
+_NAMED = "\x01".join(f"{n}\x02{html5[n]}" for n in [*_USUAL, *sorted(n for n in html5 if n.endswith(";") and n not in _USUAL)])
 
 _TAG = r"(?s)<[^>]*>"
 # (?U) makes \s match every Unicode white-space character, such as U+00A0.
@@ -31,11 +25,21 @@ def strip_tags(c: Column) -> Column:
     return F.regexp_replace(c, F.lit(_TAG), F.lit(""))
 
 
+def _referenced(ref: Column) -> Column:
+    """The text one character reference stands for; an unknown one stays as written."""
+    digits = F.regexp_extract(ref, "^&#[xX]?([0-9a-fA-F]+);", 1)
+    code = F.when(F.lower(F.substring(ref, 3, 1)) == "x", F.conv(digits, 16, 10)).otherwise(digits).cast("int")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    numeric = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
+    named = F.str_to_map(F.lit(_NAMED), F.lit("\x01"), F.lit("\x02"))[F.substring(ref, 2, 64)]
+    return F.when(F.startswith(ref, F.lit("&#")), numeric).otherwise(F.coalesce(named, ref))
+
+
 def decode_entities(c: Column) -> Column:
-    """Replace the named and numeric character references listed in ENTITIES."""
-    for entity, text in ENTITIES:
-        c = F.replace(c, F.lit(entity), F.lit(text))
-    return c
+    """Replace every named and numeric character reference, each once: `&amp;lt;` reads `&lt;`."""
+    plain, refs = F.split(c, _REFERENCE, -1), F.regexp_extract_all(c, F.lit(_REFERENCE), 0)
+    texts = F.zip_with(plain, refs, lambda text, ref: F.concat(text, F.when(ref.isNull(), "").otherwise(_referenced(ref))))
+    return F.when(F.regexp_like(c, F.lit(_REFERENCE)), F.array_join(texts, "")).otherwise(c)
 
 
 def trim_unicode(c: Column) -> Column:

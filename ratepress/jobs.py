@@ -62,7 +62,7 @@ def land_payloads(spark, data_dir):
     table_sinks.write_landed(good, f"{out}/payloads")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     cols = [f.name for f in schemas.PAYLOADS.fields if f.name != "content_type"]
-    return spark.read.parquet(f"{out}/payloads").select(*cols)
+    return spark.read.schema(schemas.PAYLOADS).parquet(f"{out}/payloads").select(*cols)
 
 
 def latest_landings(spark, data_dir):
@@ -374,7 +374,7 @@ def refresh_monthly_reports(spark, data_dir):
     q = incremental.refresh_monthly_reports(spark, incremental.payload_stream(spark, _payload_files(data_dir)),
                                             pub, w, target, store, ck)
     q.awaitTermination()
-    return spark.read.parquet(target).select(*schemas.REPORT_COLUMNS)
+    return table_sinks.read_partitioned(spark, target, schemas.REPORT, "row_no")
 
 
 def stream_monthly_means(spark, data_dir):
@@ -384,7 +384,8 @@ def stream_monthly_means(spark, data_dir):
     q = incremental.stream_monthly_means(spark, incremental.payload_stream(spark, _payload_files(data_dir)),
                                          pub, target, store, ck)
     q.awaitTermination()
-    return spark.read.parquet(target).select("source", "currency", "month", "mean", "n_rows", "n_values")
+    return spark.read.parquet(target).filter("source is not null").select(
+        "source", "currency", "month", "mean", "n_rows", "n_values")
 
 
 def stream_quarantine(spark, data_dir):
@@ -416,4 +417,4 @@ def upsert_daily_rates(spark, data_dir):
     for i in range(batches):
         part = months[i::batches]
         incremental.merge_daily_rates(spark, p.filter(F.trunc("request_date", "MM").isin(part)), pub, store, table)
-    return spark.read.parquet(table).select("source", "rate_date", "usd_rate", "eur_rate")
+    return spark.read.parquet(table).filter("source is not null").select("source", "rate_date", "usd_rate", "eur_rate")

@@ -1,6 +1,6 @@
 """Clean long quotes from the latest usable landing of every request, and rejects."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratepress.schemas import QUOTE_COLUMNS
@@ -23,17 +23,16 @@ def extract_layout(payloads: DataFrame, publishers: DataFrame, layout: str) -> D
 
 
 def _newest_per_request(parsed: DataFrame) -> DataFrame:
-    order = F.struct("fetched_at", "payload_id")
-    newest = F.max(order).over(Window.partitionBy(*REQUEST_KEY))
-    return parsed.withColumn("_newest", newest).filter(order == F.col("_newest")).drop("_newest")
+    columns = parsed.columns
+    newest = F.max_by(F.struct(*columns), F.struct("fetched_at", "payload_id"))
+    return parsed.groupBy(*[F.col(c).alias(f"_{c}") for c in REQUEST_KEY]).agg(newest.alias("_row")).select("_row.*")
 
 
 def chosen_payloads(parsed: DataFrame) -> DataFrame:
     """Keep parsed landings that are the latest usable landing of their request.
 
-    The window runs over parsed rows, which carry only small records, so the
-    choice needs no second scan of the bodies; a request holds a bounded
-    number of landings.
+    The choice runs over parsed rows, which carry only small records, and each
+    task sends one row per request: a request landed very often costs no more.
     """
     return _newest_per_request(parsed.filter(F.col("usable")))
 

@@ -44,7 +44,6 @@ DATE_MONTH_LAYOUTS = ["table_rows", "scoped_rows", "class_cells", "class_rows"]
 
 MISSING_ROW = "missing_row"
 COUNT_MISMATCH = "count_mismatch"
-MISSING_PAGE = "missing_page"
 REPEATED_DATE = "repeated_date"
 
 DETAIL_COLUMNS = ["source", "month", "rate_date", "o1", "o2", "o3", "o4", "date", "usd_rate", "eur_rate",
@@ -293,15 +292,6 @@ def _file_days(q: DataFrame, as_text: bool, trim_positional: bool = False) -> tu
     return detail, rejects
 
 
-def _missing_days(q: DataFrame, months: DataFrame) -> DataFrame:
-    """Days of asked months without any chosen page (daily layouts)."""
-    days = months.select("source", "month", F.explode(day_range(F.col("month"), month_end(F.col("month"))))
-                         .alias("request_date"))
-    missing = days.join(q.select("source", "request_date").distinct(), ["source", "request_date"], "left_anti")
-    return reject_rows(missing.withColumn("url", F.lit(None).cast("string")), F.lit(MISSING_PAGE),
-                       F.col("request_date").cast("string"))
-
-
 def _json_pairs_complete(detail: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Faithful JSON months: a day missing either currency aborts its source-month."""
     gaps = (detail.groupBy("source", "month")
@@ -329,8 +319,8 @@ def layout_detail(layout: str, q: DataFrame, months: DataFrame, publishers: Data
     if layout == "fixed_cells":
         return _same_page_pairs(q, months)
     if layout == "keyed_value":
-        detail, rejects = _same_page_pairs(q, months)
-        return detail, rejects.unionByName(_missing_days(q, months))
+        # A page without one of the codes is rejected as a whole, as missing_currency.
+        return _same_page_pairs(q, months)[0], _empty_rejects(q)
     if layout == "table_rows":
         return _table_pairs(q, strip_commas=False, reformat_date=False)
     if layout == "scoped_rows":
@@ -358,15 +348,28 @@ def _payload_level_rejects(payloads: DataFrame, publishers: DataFrame, parsed: D
     return reject_rows(rej, F.col("reason"), F.col("status").cast("string"))
 
 
+def asked_landings(payloads: DataFrame, months: DataFrame) -> DataFrame:
+    """Landings of requests in the asked (source, month) pairs; the span of all months prunes the scan."""
+    first, last = months.agg(F.min("month"), F.max(F.last_day("month"))).first()
+    if first is None:
+        return payloads.limit(0)
+    asked = months.select(F.col("source").alias("_source"), F.col("month").alias("_month"))
+    return payloads.filter(F.col("request_date").between(first, last)).join(
+        asked, (F.col("source") == F.col("_source")) & (month_start(F.col("request_date")) == F.col("_month")),
+        "left_semi")
+
+
 def build_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFrame, layouts: list[str],
                   positional: bool = False, faithful: bool = False) -> Report:
     """Reports of the given daily layouts for the months their windows ask for.
 
-    Every landing is parsed once into a written table of records; the choice
+    Only landings of the asked months' requests are parsed, each once, into a
+    written table of records; the choice
     of landings, the report, the rejects and every layout's branch read that
     table, so the bodies are scanned a single time.
     """
     spark = payloads.sparkSession
+    payloads = asked_landings(payloads, asked_months(windows, publishers, layouts))
     parsed = materialize(parse_payloads(payloads, publishers, layouts, all_landings=True), spark, "parsed_payloads")
     q, months = chosen_quotes(parsed, payloads, publishers, windows, layouts)
     q = materialize(q, spark, "chosen_quotes")

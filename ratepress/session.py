@@ -70,18 +70,15 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
-def spread(df, spark: SparkSession):
-    """Spread a scan of very few large row groups over every core.
+# Session setting: partitions to deal scanned landings out to before they are parsed.  Unset, the
+# scan's own splits serve; set it for tables of few, large row groups.
+SCAN_PARTITIONS = "spark.ratepress.scanPartitions"
 
-    A landed folder of many files already yields enough input splits and is
-    left alone.  Only a scan with fewer than half as many partitions as the
-    cluster's default parallelism is redistributed round-robin; above that,
-    shuffling the bodies costs more than the extra cores win back.
-    """
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < target:
-        return df.repartition(target)
-    return df
+
+def spread_scan(df):
+    """Deal a plain scan out to as many partitions as the session's SCAN_PARTITIONS says, if it is set."""
+    count = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(count)) if count and not df.isStreaming else df
 
 
 def materialize(df, spark: SparkSession, name: str):
@@ -94,19 +91,3 @@ def materialize(df, spark: SparkSession, name: str):
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-# Largest number of rows a per-source settings table may have to be broadcast
-# (a few short text columns per row, so about 100 MB at the bound).
-BROADCAST_MAX_ROWS = 500_000
-
-
-def small_side(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Broadcast `df` when it has at most `max_rows` rows, else leave the join to the planner.
-
-    The count is a cheap action on a small table.  Above the bound the join
-    shuffles both sides, and adaptive execution splits a skewed key (such as a
-    source holding a large share of all payloads) across tasks.
-    """
-    from pyspark.sql import functions as F
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -12,6 +12,20 @@ def _exists(spark, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def with_emptied(df: DataFrame, touched: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Add a row without values for each touched partition of the table that `df` has no rows for.
+
+    Partition overwrite replaces only partitions that hold rows; this row
+    replaces what an emptied one held.  read_partitioned leaves it out.
+    """
+    if not _exists(df.sparkSession, path):
+        return df
+    held = df.sparkSession.read.schema(df.schema).parquet(path).select(*partition_by).distinct()
+    touched = touched.join(held, partition_by, "left_semi")
+    gone = touched.select(*partition_by).distinct().join(df.select(*partition_by).distinct(), partition_by, "left_anti")
+    return df.unionByName(gone, allowMissingColumns=True)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write `df` partitioned by `partition_by`, replacing only the partitions it holds.
 
@@ -43,6 +57,6 @@ def write_landed(payloads: DataFrame, path: str) -> None:
                       ["source", "request_month"])
 
 
-def read_partitioned(spark, path: str, columns: list[str]) -> DataFrame:
-    """Read a partitioned table back with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+def read_partitioned(spark, path: str, schema: str, filled: str) -> DataFrame:
+    """Read a partitioned table back in its declared schema, without rows whose column `filled` is null."""
+    return spark.read.schema(schema).parquet(path).filter(F.col(filled).isNotNull())

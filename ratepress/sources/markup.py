@@ -33,11 +33,16 @@ def any_element_with_class(token: str) -> str:
     return r"(?is)<([a-z][a-z0-9]*)\b[^>]*?" + _class_attr(token) + r"[^>]*>(.*?)</\1>"
 
 
-def div_with_class_children(token: str) -> str:
-    """Inner markup of a div with class `token` whose children may be divs one level deep."""
-    no_div = r"[^<]++|<(?!/?div\b)"
-    child = r"<div\b[^>]*>(?:" + no_div + r")*+</div>"
-    return r"(?is)<div\b[^>]*?" + _class_attr(token) + r"[^>]*>((?:" + no_div + "|" + child + r")*+)</div>"
+def nested_element_with_class(token: str, depth: int = 12) -> str:
+    """Inner markup (group 2) of an element of any tag with class `token`.
+
+    Elements of its own tag may be nested in it, `depth` levels deep.
+    """
+    other = r"[^<]++|<(?!/?\1\b)"
+    inner = f"(?:{other})*+"
+    for _ in range(depth):
+        inner = rf"(?:{other}|<\1\b[^>]*>{inner}</\1>)*+"
+    return r"(?is)<([a-z][a-z0-9]*)\b[^>]*?" + _class_attr(token) + rf"[^>]*>({inner})</\1>"
 
 
 def _all(text: Column, pattern: str, group: int = 1) -> Column:
@@ -118,8 +123,8 @@ def class_cells(text: Column, currency: Column) -> Column:
 
 
 def class_rows(text: Column, currency: Column) -> Column:
-    """Each div.table_row: its first .valuta is the date and its first .kod the rate."""
-    rows = _all(text, div_with_class_children("table_row"))
+    """Each element of class table_row: its first .valuta is the date and its first .kod the rate."""
+    rows = _all(text, nested_element_with_class("table_row"), 2)
     return F.transform(rows, lambda row, i: _long(
         i, currency,
         cell_text(_first(row, any_element_with_class("valuta"), 2)),

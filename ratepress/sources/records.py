@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratepress.functions.dates import parse_date_any
 from ratepress.functions.text import body_text, rate_text_to_number
 from ratepress.sources import markup, structured
-from ratepress.session import small_side, spread
+from ratepress.session import spread_scan
 from ratepress.sources.landing import has_body
 
 LONG_RECORDS = "array<struct<pos:int,currency:string,raw_date:string,raw_rate:string>>"
@@ -76,12 +76,12 @@ def records_by_layout(layouts: list[str]) -> Column:
 def with_settings(payloads: DataFrame, publishers: DataFrame, layouts: list[str], all_landings: bool) -> DataFrame:
     """Landings of sources of the given layouts joined to each source's settings.
 
-    Only status-200 non-empty landings unless `all_landings`; the settings
-    side is broadcast when its row count is within the checked bound.
+    Only status-200 non-empty landings unless `all_landings`; the planner
+    broadcasts the settings if their size allows.
     """
-    settings = small_side(publishers.filter(F.col("layout").isin(layouts)).select("source", *SETTINGS))
+    settings = publishers.filter(F.col("layout").isin(layouts)).select("source", *SETTINGS)
     ok = (F.col("status") == 200) & has_body(F.col("body"))
-    rows = payloads if all_landings else payloads.filter(ok)
+    rows = spread_scan(payloads if all_landings else payloads.filter(ok))
     return rows.join(settings, "source").withColumn("usable", F.coalesce(ok, F.lit(False)))
 
 
@@ -97,8 +97,6 @@ def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str
     """
     layouts = [x for x in (layouts or RECORD_LAYOUTS) if x in RECORD_LAYOUTS]
     rows = with_settings(payloads, publishers, layouts, all_landings)
-    if not payloads.isStreaming:
-        rows = spread(rows, payloads.sparkSession)
     text = F.when(F.col("usable"), body_text(F.col("body"), F.col("charset")))
     decoded = rows.select(*META, "usable", *SETTINGS, text.alias("text"))
     records = F.when(F.col("usable"), records_by_layout(layouts))

@@ -30,7 +30,10 @@ def json_rate(text: Column, currency: Column) -> Column:
     gives a record with a null rate.
     """
     is_object = F.json_object_keys(text).isNotNull()
-    raw_rate = F.when(is_object, F.get(F.regexp_extract_all(text, F.lit(_OFFICIAL_RATE), 1), 0))
+    # Nested objects may hold a rate of their own: of the rates as written, take the one the object itself has.
+    own = F.get_json_object(text, "$.Cur_OfficialRate").try_cast("double")
+    written = F.filter(F.regexp_extract_all(text, F.lit(_OFFICIAL_RATE), 1), lambda r: r.try_cast("double") == own)
+    raw_rate = F.when(is_object, F.get(written, 0))
     raw_date = F.when(is_object, F.get_json_object(text, "$.Date"))
     return F.array(_long(F.lit(0), currency, raw_date, raw_rate))
 

@@ -26,7 +26,7 @@ from ratepress.functions.dates import month_start
 from ratepress.operators import series, stats
 from ratepress.plans import quotes as quote_plans
 from ratepress.plans import reports
-from ratepress.sinks.tables import write_partitioned
+from ratepress.sinks.tables import with_emptied, write_partitioned
 from ratepress.sources import landing, records
 
 
@@ -45,6 +45,10 @@ def touched_buckets(batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[in
     return sorted(r[0] for r in batch.select(source_bucket(F.col("source"), buckets).alias("b")).distinct().collect())
 
 
+def _bucket_rows(spark: SparkSession, buckets: list[int]) -> DataFrame:
+    return spark.createDataFrame([(b,) for b in buckets], "bucket int")
+
+
 class LandingStore:
     """Append-only store of landed payloads keyed by payload_id, partitioned by source bucket."""
 
@@ -124,7 +128,8 @@ def refresh_monthly_reports(spark: SparkSession, stream: DataFrame, publishers:
         asked = windows.withColumn("month", F.add_months(F.trunc("as_of", "MM"), -1)).join(
             touched, ["source", "month"], "left_semi").drop("month")
         rebuilt = reports.report_daily_sources(landed.for_sources(sources, buckets), publishers, asked)
-        write_partitioned(rebuilt.report, target, ["source", "month"])
+        keys = ["source", "month"]
+        write_partitioned(with_emptied(rebuilt.report, touched, target, keys), target, keys)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -147,7 +152,7 @@ def stream_monthly_means(spark: SparkSession, stream: DataFrame, publishers: Dat
         landed.add(batch, buckets)
         q, _ = quote_plans.normalised_quotes(landed.read(buckets), publishers)
         means = stats.monthly_mean(q).withColumn("bucket", source_bucket(F.col("source"), landed.buckets))
-        write_partitioned(means, target, ["bucket"])
+        write_partitioned(with_emptied(means, _bucket_rows(spark, buckets), target, ["bucket"]), target, ["bucket"])
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -214,7 +219,7 @@ def merge_daily_rates(spark: SparkSession, batch: DataFrame, publishers: DataFra
     landed.add(batch, buckets)
     q, _ = quote_plans.normalised_quotes(landed.read(buckets), publishers)
     rates = series.pivot_rates(q).withColumn("bucket", source_bucket(F.col("source"), landed.buckets))
-    write_partitioned(rates, table, ["bucket"])
+    write_partitioned(with_emptied(rates, _bucket_rows(spark, buckets), table, ["bucket"]), table, ["bucket"])
 
 
 # DuckDB statement of the final latest-rate table over every landed payload.

@@ -140,8 +140,7 @@ def test_keyed_value_day_without_eur_is_dropped_and_rejected(spark, tables):
     result = reports.report_layout(p, pub, w, "keyed_value")
     assert _rows(result.report)[0] == (1, False, "02.06.2025", "4.04", "4.07")
     assert result.report.count() == 2
-    reasons = [r["reason"] for r in result.rejects.collect()]
-    assert "missing_currency" in reasons and "missing_row" in reasons
+    assert [r["reason"] for r in result.rejects.collect()] == ["missing_currency"]
 
 
 def test_class_cells_pair_on_date_with_gap(spark, tables):
