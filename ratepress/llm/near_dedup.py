@@ -25,6 +25,7 @@ from ratepress.llm.components import components
 
 SKETCH = 32
 LEAST_SHARED = 12  # P(Binomial(32, 0.8) < 12) < 10^-7
+LOW_BITS = 0x7FFFFFFF
 CELL = 20_000  # postings handled at once
 BLOCK = 8_000  # members of a list that one task sees from each side
 
@@ -132,24 +133,24 @@ def _ragged(column) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
 
 
-def _take(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _take(values: np.ndarray, offsets: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of some rows, as dense numbers, and where each row starts."""
-    parts = [values[offsets[r]:offsets[r + 1]] for r in rows]
+    parts = [values[offsets[r]:ends[r]] for r in rows]
     return np.unique(np.concatenate(parts), return_inverse=True)[1], np.cumsum([0, *map(len, parts)])
 
 
 def _estimate(percent: int):
     """Postings that have a partner whose sketch overlaps enough, under the pair's smallest common value."""
     def run(table: pa.Table) -> pa.Table:
-        sketches, prefixes = _ragged(table.column("sketch")), _ragged(table.column("prefix"))
-        size, value = table.column("n_shingles").to_numpy(), table.column("value").to_numpy()
+        values, offsets = _ragged(table.column("held"))
+        listed = offsets[:-1] + table.column("places").to_numpy()
+        size, value = table.column("n_shingles").to_numpy(), table.column("value").to_numpy() & LOW_BITS
         wanted = np.zeros(len(table), bool)
         for rows in _lists(table):
-            held, at = _take(*sketches, rows)
-            prefix, prefix_at = _take(*prefixes, rows)
+            held, at = _take(values, offsets, offsets[1:], rows)
+            prefix, prefix_at = _take(values, offsets, listed, rows)
             # The list's own value, in the numbering of the prefixes: all rows hold it.
-            here = np.searchsorted(np.unique(np.concatenate([prefixes[0][prefixes[1][r]:prefixes[1][r + 1]]
-                                                             for r in rows])), value[rows[0]])
+            here = np.searchsorted(np.unique(np.concatenate([values[offsets[r]:listed[r]] for r in rows])), value[rows[0]])
             n, mark, early = size[rows], np.zeros(held.max() + 1, bool), np.zeros(prefix.max() + 1, bool)
             for i in range(len(rows)):
                 if wanted[rows[i]]:
@@ -182,7 +183,7 @@ def _verify(percent: int):
     def run(table: pa.Table) -> pa.Table:
         sets, nodes, links = _ragged(table.column("shingles")), table.column("node").to_numpy(), []
         for rows in _lists(table):
-            held, at = _take(*sets, rows)
+            held, at = _take(*sets, sets[1][1:], rows)
             n, group, mark = np.diff(at), np.arange(len(rows)), np.zeros(held.max() + 1, bool)
             for i in range(len(rows)):
                 if (group == group[0]).all():
@@ -209,9 +210,11 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int, percent: in
     n = F.col("n_shingles")
     shared = F.when(100 * n <= percent * SKETCH, F.ceil(n * percent / 100)).otherwise(LEAST_SHARED)
     places = F.greatest(F.size("held") + 1 - shared, F.lit(0)).cast("int")
-    listed = (held.join(classes, "node").filter(places > 0).select(
-        "node", "n_shingles", F.transform(F.slice("held", 1, places), lambda x: x["value"]).alias("prefix"), "sketch"))
-    listed = stage(listed.withColumn("value", F.explode("prefix")), "postings")
+    listed = stage(held.join(classes.select("node", "n_shingles"), "node").filter(places > 0).select(
+        "node", "n_shingles", places.alias("places"), F.transform("held", lambda x: x["value"]).alias("held")), "listed")
+    # A posting carries the values in short: their low bits tell them apart well enough for an estimate.
+    listed = listed.select("node", "n_shingles", "places", F.explode(F.slice("held", 1, F.col("places"))).alias("value"),
+                           F.transform("held", lambda x: x.bitwiseAND(LOW_BITS).cast("int")).alias("held"))
     lists = listed.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     cells = max(1, listed.count() // CELL)
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
@@ -219,7 +222,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int, percent: in
     listed = (listed.join(lists, "value").withColumn("_own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
               .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .withColumn("low", F.least("_own", "_other")).withColumn("high", F.greatest("_own", "_other"))
-              .select("value", "low", "high", cell.alias("cell"), "node", "n_shingles", "prefix", "sketch"))
+              .select("value", "low", "high", cell.alias("cell"), "node", "n_shingles", "places", "held"))
     wanted = stage(listed.groupBy("cell").applyInArrow(
         _estimate(percent), "value long, low int, high int, cell long, node long"), "estimated")
     sources = stage(wanted.select("node").distinct().join(classes.select("node", "doc_id"), "node").select("doc_id"),
