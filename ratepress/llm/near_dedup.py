@@ -212,15 +212,20 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int, percent: in
     places = F.greatest(F.size("held") + 1 - shared, F.lit(0)).cast("int")
     listed = stage(held.join(classes.select("node", "n_shingles"), "node").filter(places > 0).select(
         "node", "n_shingles", places.alias("places"), F.transform("held", lambda x: x["value"]).alias("held")), "listed")
+    postings = listed.select("node", F.explode(F.slice("held", 1, F.col("places"))).alias("value"))
+    lists = postings.groupBy("value").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
+                                          F.count(F.lit(1)).alias("members")).filter("members > 1").drop("members")
+    cells = max(1, postings.count() // CELL)
+    # Lists of one class fall away before postings take up their sketches, which then move only once.
+    postings = postings.join(lists, "value").groupBy("node").agg(
+        F.collect_list(F.struct("value", "blocks")).alias("postings"))
     # A posting carries the values in short: their low bits tell them apart well enough for an estimate.
-    listed = listed.select("node", "n_shingles", "places", F.explode(F.slice("held", 1, F.col("places"))).alias("value"),
-                           F.transform("held", lambda x: x.bitwiseAND(LOW_BITS).cast("int")).alias("held"))
-    lists = listed.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    cells = max(1, listed.count() // CELL)
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    listed = postings.join(listed, "node").select(
+        "node", "n_shingles", "places", F.transform("held", lambda x: x.bitwiseAND(LOW_BITS).cast("int")).alias("held"),
+        F.inline("postings"))
     cell = F.pmod(F.xxhash64("value", "low", "high"), F.lit(cells))
-    listed = (listed.join(lists, "value").withColumn("_own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-              .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    listed = (listed.withColumn("_own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("low", F.least("_own", "_other")).withColumn("high", F.greatest("_own", "_other"))
               .select("value", "low", "high", cell.alias("cell"), "node", "n_shingles", "places", "held"))
     wanted = stage(listed.groupBy("cell").applyInArrow(
