@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from ratepress import schemas
 from ratepress.operators import align, series, stats
 from ratepress.plans import quotes as quote_plans
+from ratepress.plans import rejects as reject_plans
 from ratepress.plans import reports, windows as window_plans
-from ratepress.session import apply_job_conf, run_dir
+from ratepress.session import apply_job_conf, materialize, run_dir
 from ratepress.sinks import tables as table_sinks
 from ratepress.sinks import workbooks as workbook_sinks
 from ratepress.sources import landing, records, workbooks
@@ -253,10 +254,19 @@ def align_by_position(spark, data_dir):
 
 # ------------------------------------------------------------------ reports
 
+def _written(spark, built, months, out):
+    """Write a report, replacing only `months`, and its rejects under `out`; return the months written."""
+    table_sinks.write_report(built.report, months, f"{out}/report")
+    table_sinks.write_rejects(built.rejects, f"{out}/rejects")
+    return (table_sinks.read_partitioned(spark, f"{out}/report", schemas.REPORT, "row_no")
+            .join(months, ["source", "month"], "left_semi").select(*schemas.REPORT_COLUMNS))
+
+
 def _report(layout):
-    def job(spark, data_dir):
+    def job(spark, data_dir, out=None):
         p, pub, w = _inputs(spark, data_dir)
-        return reports.report_layout(p, pub, w, layout).report
+        return _written(spark, reports.report_layout(p, pub, w, layout), window_plans.asked_months(w, pub, [layout]),
+                        out or run_dir(spark, f"report_{layout}"))
     job.__name__ = f"report_{layout}"
     job.__doc__ = f"Monthly USD/EUR report of every {layout} source."
     return job
@@ -273,10 +283,14 @@ report_wide_csv = _report("wide_csv")
 report_long_csv = _report("long_csv")
 
 
-def report_long_csv_positional(spark, data_dir):
+def report_long_csv_positional(spark, data_dir, out=None):
     """long_csv report trimmed by position instead of by month."""
     p, pub, w = _inputs(spark, data_dir)
-    return reports.report_long_csv_positional(p, pub, w).report
+    built = reports.report_long_csv_positional(p, pub, w)
+    built.report = materialize(built.report, spark, "positional")
+    # Padding days stay under their own months, which nobody need have asked for.
+    months = window_plans.asked_months(w, pub, ["long_csv"]).union(built.report.select("source", "month")).distinct()
+    return _written(spark, built, months, out or run_dir(spark, "report_long_csv_positional"))
 
 
 def cross_rate_spread(spark, data_dir):
@@ -284,6 +298,26 @@ def cross_rate_spread(spark, data_dir):
     return stats.cross_rate_spread(_daily(spark, data_dir))
 
 
+def rejects_by_month(spark, data_dir):
+    """Rejects over all layouts, written with their request month, counted per source, month and reason."""
+    p, pub, w = _inputs(spark, data_dir)
+    return reject_plans.rejects_by_month(materialize(reject_plans.run_rejects(p, pub, w), spark, "rejects"))
+
+
+def currency_movements(spark, data_dir):
+    """Monthly average of each source's rates and its change over one month and one year."""
+    p, pub, w = _inputs(spark, data_dir)
+    means = reports.report_daily_sources(p, pub, w).report.filter("is_summary")
+    daily = means.unpivot(["source", "month"], ["usd_rate", "eur_rate"], "name", "text").select(
+        "source", F.upper(F.substring("name", 1, 3)).alias("currency"), "month",
+        F.col("text").try_cast("decimal(20,8)").alias("average")).filter("average is not null")
+    periods = workbooks.period_rates(p, pub).unpivot(
+        ["source", "period"], ["usd_monthly_average", "eur_monthly_average"], "name", "average")
+    monthly = periods.groupBy("source", F.upper(F.substring("name", 1, 3)).alias("currency"),
+                              F.trunc("period", "MM").alias("month")).agg(F.max_by("average", "period").alias("average"))
+    return stats.currency_movements(daily.unionByName(monthly))
+
+
 def rejects_by_reason(spark, data_dir):
     """Rejects of the all-sources run counted per source and reason."""
     p, pub, w = _inputs(spark, data_dir)
@@ -300,10 +334,12 @@ def _period_sources(pub, w):
     return pub.join(w.select("source").distinct(), "source", "left_semi")
 
 
-def report_period_workbook(spark, data_dir):
-    """Last twelve complete periods of each asked workbook source."""
+def report_period_workbook(spark, data_dir, out=None):
+    """Last twelve complete periods of each asked workbook source, also written as one workbook each."""
     p, pub, w = _inputs(spark, data_dir)
-    periods = workbooks.period_rates(p, _period_sources(pub, w), last_n=12)
+    periods = materialize(workbooks.period_rates(p, _period_sources(pub, w), last_n=12), spark, "period_rates")
+    files = workbook_sinks.write_period_workbooks(periods, out or run_dir(spark, "period_workbooks"))
+    materialize(files, spark, "period_files")
     return periods.drop("row_no")
 
 
@@ -313,17 +349,17 @@ def period_rates_history(spark, data_dir):
     return workbooks.period_rates(p, pub).drop("row_no")
 
 
-def report_all_sources(spark, data_dir):
+def report_all_sources(spark, data_dir, out=None):
     """All daily reports in one run, written with the period table and one rejects table."""
     p, pub, w = _inputs(spark, data_dir)
-    out = run_dir(spark, "all_sources")
+    out = out or run_dir(spark, "all_sources")
     daily = reports.report_daily_sources(p, pub, w)
-    report = daily.report.cache()
-    table_sinks.write_report(report, f"{out}/report")
-    table_sinks.write_rejects(daily.rejects, f"{out}/rejects")
+    asked = reports.asked_landings(p, window_plans.asked_months(w, pub, ["period_workbook"]))
+    daily.rejects = daily.rejects.unionByName(reject_plans.workbook_rejects(asked, pub).drop("month"))
+    report = _written(spark, daily, window_plans.asked_months(w, pub, schemas.DAILY_LAYOUTS), out)
     periods = workbooks.period_rates(p, _period_sources(pub, w), last_n=12)
     periods.drop("row_no").write.mode("overwrite").parquet(f"{out}/period_rates")
-    return report.select(*schemas.REPORT_COLUMNS)
+    return report
 
 
 def run_summary(spark, data_dir):
@@ -341,18 +377,20 @@ def run_summary(spark, data_dir):
                     F.coalesce(F.col("rejects"), F.lit(0)).cast("long").alias("rejects")))
 
 
-def write_monthly_report_workbooks(spark, data_dir):
+def write_monthly_report_workbooks(spark, data_dir, out=None):
     """One workbook per source of the all-sources report."""
     p, pub, w = _inputs(spark, data_dir)
     rep = reports.report_daily_sources(p, pub, w).report
-    return workbook_sinks.write_monthly_report_workbooks(rep, pub, run_dir(spark, "report_workbooks"))
+    sheets = workbook_sinks.write_monthly_report_workbooks(rep, pub, out or run_dir(spark, "report_workbooks"))
+    return materialize(sheets, spark, "report_sheets")
 
 
-def write_period_workbook(spark, data_dir):
+def write_period_workbook(spark, data_dir, out=None):
     """One twelve-period workbook per asked workbook source."""
     p, pub, w = _inputs(spark, data_dir)
     periods = workbooks.period_rates(p, _period_sources(pub, w), last_n=12)
-    return workbook_sinks.write_period_workbooks(periods, run_dir(spark, "period_workbooks"))
+    files = workbook_sinks.write_period_workbooks(periods, out or run_dir(spark, "period_workbooks"))
+    return materialize(files, spark, "period_files")
 
 
 # ------------------------------------------------------------------ incremental

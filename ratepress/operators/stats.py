@@ -178,3 +178,20 @@ SELECT source, request_date, currency, count(*) AS landings, count(DISTINCT rate
 FROM j GROUP BY source, request_date, currency
 HAVING count(*) >= 2
 """
+
+
+def currency_movements(averages: DataFrame) -> DataFrame:
+    """Change of each monthly average against the month before and the same month a year before.
+
+    `averages` holds one row per source, currency and month.  Changes are
+    fractions; without an average exactly that far back, or with a zero one,
+    they are null.  Positive means that the local currency lost value.
+    """
+    by_month = Window.partitionBy("source", "currency").orderBy(F.year("month") * 12 + F.month("month"))
+
+    def change(months):
+        earlier = F.first("average").over(by_month.rangeBetween(-months, -months)).cast("double")
+        return F.try_divide(F.col("average").cast("double"), earlier) - 1
+
+    return averages.select("source", "currency", "month", "average", change(1).alias("change_1m"),
+                           change(12).alias("change_12m"))

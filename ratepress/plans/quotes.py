@@ -22,9 +22,10 @@ def extract_layout(payloads: DataFrame, publishers: DataFrame, layout: str) -> D
     return explode_quotes(parse_payloads(payloads, publishers, [layout])).select(*QUOTE_COLUMNS)
 
 
-def _newest_per_request(parsed: DataFrame) -> DataFrame:
+def newest_per_request(parsed: DataFrame, order: tuple[str, ...] = ("fetched_at", "payload_id")) -> DataFrame:
+    """The landing of each request that comes last by the columns `order`."""
     columns = parsed.columns
-    newest = F.max_by(F.struct(*columns), F.struct("fetched_at", "payload_id"))
+    newest = F.max_by(F.struct(*columns), F.struct(*order))
     return parsed.groupBy(*[F.col(c).alias(f"_{c}") for c in REQUEST_KEY]).agg(newest.alias("_row")).select("_row.*")
 
 
@@ -34,7 +35,7 @@ def chosen_payloads(parsed: DataFrame) -> DataFrame:
     The choice runs over parsed rows, which carry only small records, and each
     task sends one row per request: a request landed very often costs no more.
     """
-    return _newest_per_request(parsed.filter(F.col("usable")))
+    return newest_per_request(parsed.filter(F.col("usable")))
 
 
 def reject_rows(df: DataFrame, reason, raw, pos=None) -> DataFrame:
@@ -76,7 +77,7 @@ def payload_rejects(payloads: DataFrame, publishers: DataFrame, parsed: DataFram
     info_cols = ["payload_id", "layout", F.size("records").alias("n_records"),
                  F.size(F.filter("records", lambda r: r["raw_rate"].isNotNull())).alias("n_quotes")]
     if parsed is not None:
-        last = _newest_per_request(parsed)
+        last = newest_per_request(parsed)
         joined = last.select(*info_cols, "source", "url", "status",
                              (F.col("usable") | (F.col("status") != 200)).alias("has_body"))
     else:

@@ -41,9 +41,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None
         clustered.mode("errorifexists").parquet(path)
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Monthly report rows partitioned by source and month."""
-    write_partitioned(report, path, ["source", "month"])
+def write_report(report: DataFrame, months: DataFrame, path: str) -> None:
+    """Monthly report rows partitioned by source and month, replacing only the given (source, month) pairs."""
+    key = ["source", "month"]
+    write_partitioned(with_emptied(report, months, path, key), path, key)
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
