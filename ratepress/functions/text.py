@@ -9,11 +9,11 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A character reference: decimal, hexadecimal or named.
-_REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
-# Every named reference of HTML 5, as `name;=text` entries; those that pages use most come first.
-_USUAL = ["nbsp;", "amp;", "quot;", "lt;", "gt;", "apos;", "copy;", "mdash;", "ndash;"]
-_NAMED = "\x01".join(f"{n}\x02{html5[n]}" for n in [*_USUAL, *sorted(n for n in html5 if n.endswith(";") and n not in _USUAL)])
+# Character references: decimal or hexadecimal ones, and named ones.
+_NUMBERED = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6});"
+_NAME = r"&[A-Za-z][A-Za-z0-9]*;"
+# Every named reference of HTML 5 with its numbers, as `name;=numbers` entries.
+_NUMBERS = "\x01".join(f"{n}\x02" + "".join(f"&#{ord(x)};" for x in html5[n]) for n in html5 if n.endswith(";"))
 
 _TAG = r"(?s)<[^>]*>"
 # (?U) makes \s match every Unicode white-space character, such as U+00A0.
@@ -26,20 +26,40 @@ def strip_tags(c: Column) -> Column:
 
 
 def _referenced(ref: Column) -> Column:
-    """The text one character reference stands for; an unknown one stays as written."""
+    """The character that a numeric reference stands for."""
     digits = F.regexp_extract(ref, "^&#[xX]?([0-9a-fA-F]+);", 1)
     code = F.when(F.lower(F.substring(ref, 3, 1)) == "x", F.conv(digits, 16, 10)).otherwise(digits).cast("int")
     valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-    numeric = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
-    named = F.str_to_map(F.lit(_NAMED), F.lit("\x01"), F.lit("\x02"))[F.substring(ref, 2, 64)]
-    return F.when(F.startswith(ref, F.lit("&#")), numeric).otherwise(F.coalesce(named, ref))
+    return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
+
+
+def _replace_each(c: Column, pattern: str, text_of) -> Column:
+    """Replace every match of `pattern`, each once, by what `text_of` makes of it."""
+    def replaced(c):
+        plain, found = F.split(c, pattern, -1), F.regexp_extract_all(c, F.lit(pattern), 0)
+        texts = F.zip_with(plain, found, lambda text, x: F.concat(text, F.when(x.isNull(), "").otherwise(text_of(x))))
+        return F.when(F.regexp_like(c, F.lit(pattern)), F.array_join(texts, "")).otherwise(c)
+    # Bound as a lambda's variable, the long expression of a cell stands in the plan once and runs once.
+    return F.get(F.transform(F.array(c), replaced), F.lit(0))
+
+
+def number_references(c: Column) -> Column:
+    """Write named character references as numbers: `&lt;` becomes `&#60;`, which is no markup either.
+
+    Done once for a whole page, this keeps the long table of names out of the
+    expression of every cell.
+    """
+    numbers = F.str_to_map(F.lit(_NUMBERS), F.lit("\x01"), F.lit("\x02"))
+    return _replace_each(c, _NAME, lambda ref: F.coalesce(numbers[F.substring(ref, 2, 64)], ref))
+
+
+def _decode_numbers(c: Column) -> Column:
+    return _replace_each(c, _NUMBERED, _referenced)
 
 
 def decode_entities(c: Column) -> Column:
     """Replace every named and numeric character reference, each once: `&amp;lt;` reads `&lt;`."""
-    plain, refs = F.split(c, _REFERENCE, -1), F.regexp_extract_all(c, F.lit(_REFERENCE), 0)
-    texts = F.zip_with(plain, refs, lambda text, ref: F.concat(text, F.when(ref.isNull(), "").otherwise(_referenced(ref))))
-    return F.when(F.regexp_like(c, F.lit(_REFERENCE)), F.array_join(texts, "")).otherwise(c)
+    return _decode_numbers(number_references(c))
 
 
 def trim_unicode(c: Column) -> Column:
@@ -52,6 +72,11 @@ def cell_text(c: Column) -> Column:
     return trim_unicode(decode_entities(strip_tags(c)))
 
 
+def numbered_cell_text(c: Column) -> Column:
+    """The same for an element of a page whose references number_references has numbered."""
+    return trim_unicode(_decode_numbers(strip_tags(c)))
+
+
 def utf8_text(body: Column) -> Column:
     """Decode a binary body as UTF-8; malformed bytes become U+FFFD."""
     return F.call_function("make_valid_utf8", body.cast("string"))

@@ -11,7 +11,7 @@ are enough.  Positions are zero-based and follow document order.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratepress.functions.text import cell_text
+from ratepress.functions.text import numbered_cell_text
 
 TR = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 TD = r"(?is)<td\b[^>]*>(.*?)</td>"
@@ -78,7 +78,7 @@ def fixed_cells(text: Column) -> Column:
     def pick(trs):
         def one(i, currency):
             cell = F.get(_all(F.get(trs, i), TD), 4)
-            return F.struct(_long(F.lit(i), F.lit(currency), _null_text(), cell_text(cell)).alias("r"),
+            return F.struct(_long(F.lit(i), F.lit(currency), _null_text(), numbered_cell_text(cell)).alias("r"),
                             cell.isNotNull().alias("ok"))
         both = F.array(one(1, "USD"), one(2, "EUR"))
         return F.transform(F.filter(both, lambda s: s["ok"]), lambda s: s["r"])
@@ -89,8 +89,8 @@ def table_rows(text: Column) -> Column:
     """Every tr holding td cells: td 0 date, td 2 USD, td 4 EUR; pos counts all tr."""
     rows = F.transform(_all(text, TR), lambda tr, i: F.struct(i.alias("pos"), _all(tr, TD).alias("tds")))
     with_cells = F.filter(rows, lambda r: F.size(r["tds"]) > 0)
-    return F.transform(with_cells, lambda r: _wide(r["pos"], cell_text(F.get(r["tds"], 0)),
-                                                   cell_text(F.get(r["tds"], 2)), cell_text(F.get(r["tds"], 4))))
+    return F.transform(with_cells, lambda r: _wide(r["pos"], numbered_cell_text(F.get(r["tds"], 0)),
+                                                   numbered_cell_text(F.get(r["tds"], 2)), numbered_cell_text(F.get(r["tds"], 4))))
 
 
 def keyed_value(text: Column, usd_code: Column, eur_code: Column) -> Column:
@@ -100,12 +100,12 @@ def keyed_value(text: Column, usd_code: Column, eur_code: Column) -> Column:
     rate_span = element_with_class("span", "currency_exchange")
 
     def rows_of(trs):
-        rows = F.transform(trs, lambda tr, i: F.struct(i.alias("pos"), cell_text(_first(tr, TD)).alias("code"),
+        rows = F.transform(trs, lambda tr, i: F.struct(i.alias("pos"), numbered_cell_text(_first(tr, TD)).alias("code"),
                                                        tr.alias("tr")))
 
         def one(code, currency):
             hit = F.get(F.filter(rows, lambda r: r["code"] == code), 0)
-            rate = cell_text(_first(_first(hit["tr"], rate_td), rate_span))
+            rate = numbered_cell_text(_first(_first(hit["tr"], rate_td), rate_span))
             return _long(hit["pos"], F.lit(currency), _null_text(), rate)
         return F.filter(F.array(one(usd_code, "USD"), one(eur_code, "EUR")), lambda r: r["pos"].isNotNull())
     return let(_all(text, TR), rows_of)
@@ -116,7 +116,7 @@ def class_cells(text: Column, currency: Column) -> Column:
     def pair(lists):
         n = F.least(F.size(lists["d"]), F.size(lists["r"]))
         zipped = F.slice(F.arrays_zip(lists["d"], lists["r"]), 1, n)
-        return F.transform(zipped, lambda z, i: _long(i, currency, cell_text(z["d"]), cell_text(z["r"])))
+        return F.transform(zipped, lambda z, i: _long(i, currency, numbered_cell_text(z["d"]), numbered_cell_text(z["r"])))
     lists = F.struct(_all(text, element_with_class("td", "stat-center")).alias("d"),
                      _all(text, element_with_class("td", "stat-right")).alias("r"))
     return let(lists, pair)
@@ -127,8 +127,8 @@ def class_rows(text: Column, currency: Column) -> Column:
     rows = _all(text, nested_element_with_class("table_row"), 2)
     return F.transform(rows, lambda row, i: _long(
         i, currency,
-        cell_text(_first(row, any_element_with_class("valuta"), 2)),
-        cell_text(_first(row, any_element_with_class("kod"), 2))))
+        numbered_cell_text(_first(row, any_element_with_class("valuta"), 2)),
+        numbered_cell_text(_first(row, any_element_with_class("kod"), 2))))
 
 
 def scoped_rows(text: Column) -> Column:
@@ -137,4 +137,4 @@ def scoped_rows(text: Column) -> Column:
     tables = _all(text, element_with_class("table", "table"))
     trs = F.flatten(F.transform(tables, lambda t: F.flatten(F.transform(_all(t, TBODY), lambda b: _all(b, TR)))))
     return F.transform(trs, lambda tr, i: let(_all(tr, TD), lambda tds: _wide(
-        i, cell_text(F.get(tds, 1)), cell_text(F.get(tds, 2)), cell_text(F.get(tds, 3)))))
+        i, numbered_cell_text(F.get(tds, 1)), numbered_cell_text(F.get(tds, 2)), numbered_cell_text(F.get(tds, 3)))))

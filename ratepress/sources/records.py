@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratepress.functions.dates import parse_date_any
-from ratepress.functions.text import body_text, rate_text_to_number
+from ratepress.functions.text import body_text, number_references, rate_text_to_number
 from ratepress.sources import markup, structured
 from ratepress.session import spread_scan
 from ratepress.sources.landing import has_body
@@ -21,6 +21,9 @@ LONG_RECORDS = "array<struct<pos:int,currency:string,raw_date:string,raw_rate:st
 # Layouts whose date comes from the request rather than from the body.
 REQUEST_DATED = ["fixed_cells", "keyed_value", "json_rate"]
 
+# Layouts whose bodies are HTML pages.
+PAGES = ["fixed_cells", "table_rows", "keyed_value", "class_cells", "class_rows", "scoped_rows"]
+
 SETTINGS = ["layout", "decimal_mark", "grouping_mark", "usd_code", "eur_code", "charset", "duplicate_policy",
             "pad_days"]
 
@@ -99,6 +102,9 @@ def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str
     rows = with_settings(payloads, publishers, layouts, all_landings)
     text = F.when(F.col("usable"), body_text(F.col("body"), F.col("charset")))
     decoded = rows.select(*META, "usable", *SETTINGS, text.alias("text"))
+    if set(layouts) & set(PAGES):
+        decoded = decoded.withColumn("text", F.when(F.col("layout").isin(PAGES), number_references(F.col("text")))
+                                     .otherwise(F.col("text")))
     records = F.when(F.col("usable"), records_by_layout(layouts))
     return decoded.select(*META, "usable", *SETTINGS, records.alias("records"))
 
