@@ -10,6 +10,7 @@ The vote counts cover all documents; there are at most 3^6 patterns of votes.
 The scorer is fitted on a seeded sample of about SAMPLE documents.
 """
 
+import re
 import zlib
 from operator import eq
 
@@ -31,7 +32,7 @@ HEURISTICS = {
     "repeats": (0.05, 0.2),  # words equal to the word before
     "sameness": (0.4, 0.7),  # 1 - distinct words / words^0.9
     "bare_signs": (0.05, 0.2),  # words without letters or digits, among words
-    "word_length": (12.0, 20.0),  # bytes a word
+    "word_length": (12.0, 20.0),  # code points a word
 }
 LEAST_WORDS = 12  # shorter texts say too little about capitals, repeats and sameness
 
@@ -39,20 +40,43 @@ _LETTER = np.array([chr(c).isascii() and chr(c).isalpha() for c in range(256)])
 _CAPITAL = np.array([65 <= c <= 90 for c in range(256)])
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, np.uint8))
 
+# Letters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Tai, Balinese, Javanese,
+# Chinese and Japanese.  Each takes three or four bytes, and the first is one of _WIDE.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u1aaf\u1b00-\u1b7f\u2e80-\u2fdf\u3005-\u3007"
+                      "\u3040-\u312f\u31a0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff"
+                      "\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U000323af]+")
+UNSPACED_SHARE = 0.2  # of the code points: from here on, white space does not tell the words
+_WIDE = np.isin(np.arange(256), [*range(0xE0, 0xEB), 0xEF, 0xF0])
+
+
+def _unspaced(text: bytes, seen: np.ndarray, points: int) -> int:
+    """Letters of scripts without spaces between words; 0 if they are a small part of the text."""
+    if seen[_WIDE].sum() < UNSPACED_SHARE * points:
+        return 0
+    found = sum(m.end() - m.start() for m in UNSPACED.finditer(text.decode("utf-8", "replace")))
+    return found if found >= UNSPACED_SHARE * points else 0
+
 
 def statistics(text: bytes) -> list[float]:
-    """The statistic behind each heuristic; nan where the text says too little."""
+    """The statistic behind each heuristic; nan where the text says too little.
+
+    Where white space does not tell the words, only the symbols count, against two letters a word.
+    """
     data, words = np.frombuffer(text, np.uint8), text.split()
     n = len(words)
     if not n:
         return [np.nan] * len(HEURISTICS)
     seen = np.bincount(data, minlength=256)
+    points = len(data) - seen[0x80:0xC0].sum()
+    if unspaced := _unspaced(text, seen, points):
+        return [seen[_SYMBOL].sum() / max(n, unspaced / 2)] + [np.nan] * (len(HEURISTICS) - 1)
     letters, enough = seen[_LETTER].sum(), n >= LEAST_WORDS
+    latin = letters and letters >= seen[0xC0:].sum()  # a few foreign names say nothing about capitals
     bare = sum(1 for w in words if len(w) < 3 and not w.isalnum() and w.isascii())
-    return [seen[_SYMBOL].sum() / n, seen[_CAPITAL].sum() / letters if enough and letters else np.nan,
+    return [seen[_SYMBOL].sum() / n, seen[_CAPITAL].sum() / letters if enough and latin else np.nan,
             sum(map(eq, words, words[1:])) / n if enough else np.nan,
             1 - len(set(words)) / n ** 0.9 if enough else np.nan, bare / n if enough else np.nan,
-            (len(data) - n + 1) / n]
+            (points - n + 1) / n]
 
 
 def vote(stats: list[float]) -> str:

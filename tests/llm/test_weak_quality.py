@@ -25,6 +25,25 @@ def test_good_and_poor_texts_are_told_apart(documents):
     assert right > 0.98
 
 
+def test_clean_texts_without_spaces_between_words_are_kept(documents):
+    # Made-up texts: a third are random Chinese letters in sentences, some with a Latin acronym.
+    rng = random.Random(8)
+    sentence = lambda: "".join(chr(rng.randint(0x4E00, 0x5200)) for _ in range(rng.randint(12, 40))) + "。"
+    chinese = lambda: "\n".join(sentence() + rng.choice(["", "GDP"]) for _ in range(rng.randint(1, 20)))
+    kinds = [rng.choice([0, 1, 2, *["zh"] * 12, *[None] * 21]) for _ in range(1500)]
+    docs = documents([chinese() if k == "zh" else made_up(rng, k) for k in kinds])
+    got = {r["doc_id"]: r["kept"] for r in quality.score_documents(docs, quality.train(docs)).collect()}
+    assert np.mean([got[i] for i, k in enumerate(kinds) if k == "zh"]) > 0.99
+    assert np.mean([got[i] == (k in ("zh", None)) for i, k in enumerate(kinds)]) > 0.98
+
+
+def test_no_poor_votes_for_clean_texts_in_other_scripts():
+    for text in ("ภาษาไทยไม่มีช่องว่างระหว่างคำในประโยคเดียวกัน", "日本語の文章には単語の間に空白がありません。", "საქართველოს დედაქალაქი თბილისია",
+                 "தமிழ்நாட்டின் தலைநகரம் சென்னையாகும்", "Сегодня в городе NATO " + "обсуждает новые важные вопросы мира и труда " * 2):
+        assert "-" not in quality.vote(quality.statistics(text.encode()))
+    assert quality.vote(quality.statistics("买$$$买%%%".encode() * 20))[0] == "-"
+
+
 def test_accuracies_follow_agreement():
     # The third heuristic calls texts poor at random; the first two agree on a tenth of them.
     rng = random.Random(1)
