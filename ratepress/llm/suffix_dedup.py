@@ -7,7 +7,9 @@ removed.  Equal strings must meet in one suffix array, wherever they stand:
     hash is its anchor.  Equal windows have equal anchors, so an anchor that
     occurs once in the corpus rules out all of its windows.
 2.  Shards.  The stretches of text whose windows share a repeated anchor go to
-    that anchor's shard, equal stretches of a task once with all their places.
+    that anchor's shard, equal stretches of a task once with their first place.
+    An anchor with very many stretches, such as a common line, would fill its
+    shard.  Its windows are dealt out one by one instead, by their own digests.
 3.  Suffix arrays.  Each shard sorts its suffixes by induced sorting.  Suffixes
     are classified, the leftmost-smaller substrings sorted and named, and the
     order of the rest follows in linear passes.  Common prefixes of neighbours,
@@ -20,6 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ from ratepress.llm.near_dedup import _powers_to, mix
 LENGTH, ANCHOR = 100, 24
 SHARD_BYTES = 1 << 20  # stretches of text that one suffix array takes, on average
 SPAN = np.dtype([("anchor", "<i8"), ("start", "<i4"), ("width", "<i4")])
-PLACE = np.dtype([("doc", "<i8"), ("key", "<i8"), ("start", "<i8")])
+CROWD = 1 << 13  # about so many stretches of one anchor go to one suffix array
 _CODES = np.random.default_rng(67).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -159,8 +162,22 @@ def anchors(data: np.ndarray, offsets: np.ndarray):
     return text[first], first, final, grams[at[first]].view(np.int64)
 
 
-def _packed_anchors(cells: int):
-    """Anchors of a batch of texts (key, text), packed into one row per cell."""
+def crowded_anchors(docs: DataFrame) -> np.ndarray:
+    """Anchors that occur more than about CROWD times, estimated from a sample; no result depends on which."""
+    def run(batches):
+        for _, data, offsets in utf8_batches(batches):
+            with np.errstate(over="ignore"):
+                found, counts = np.unique(anchors(data, offsets)[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(counts, pa.int64())], ["anchor", "n"])
+
+    share = min(1.0, 64 / CROWD)
+    drawn = docs.select("text").sample(share, seed=71) if share < 1 else docs.select("text")
+    often = drawn.mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return np.sort(np.array([r["anchor"] for r in often.filter(F.col("n") > share * CROWD).collect()], np.int64))
+
+
+def _packed_anchors(cells: int, crowded: np.ndarray):
+    """Anchors of a batch of texts (key, text), packed into one row per cell; crowded ones are spread by key."""
     def run(batches):
         with np.errstate(over="ignore"):
             for batch, data, offsets in utf8_batches(batches):
@@ -168,7 +185,8 @@ def _packed_anchors(cells: int):
                 spans = np.empty(len(text), SPAN)
                 spans["anchor"], spans["start"], spans["width"] = anchor, first - offsets[text], final - first + LENGTH
                 keys = batch.column(0).to_numpy()[text]
-                cell = (anchor.view(np.uint64) % np.uint64(cells)).astype(np.int32)
+                by = np.where(np.isin(anchor, crowded), keys, anchor)
+                cell = (by.view(np.uint64) % np.uint64(cells)).astype(np.int32)
                 order = np.argsort(cell, kind="stable")
                 parts = np.split(order, np.flatnonzero(np.diff(cell[order])) + 1) if len(order) else []
                 yield pa.RecordBatch.from_arrays(
@@ -178,69 +196,100 @@ def _packed_anchors(cells: int):
     return run
 
 
-def _repeated(table: pa.Table) -> pa.Table:
+def _repeated(crowded: np.ndarray):
     """Spans whose anchor occurs more than once, packed into one row per document."""
-    keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
-    spans = np.frombuffer(b"".join(table.column("spans").to_pylist()), SPAN)
-    order = np.argsort(spans["anchor"], kind="stable")
-    same = spans["anchor"][order[1:]] == spans["anchor"][order[:-1]]
-    order = order[np.append(same, False) | np.append(False, same)]
-    order = order[np.argsort(keys[order], kind="stable")]
-    parts = np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(order) else []
-    return pa.table([pa.array([keys[p[0]] for p in parts], pa.int64()),
-                     pa.array([spans[p].tobytes() for p in parts], pa.binary())], ["key", "spans"])
+    def run(table: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
+        spans = np.frombuffer(b"".join(table.column("spans").to_pylist()), SPAN)
+        order = np.argsort(spans["anchor"], kind="stable")
+        same = spans["anchor"][order[1:]] == spans["anchor"][order[:-1]]
+        order = order[np.append(same, False) | np.append(False, same) | np.isin(spans["anchor"][order], crowded)]
+        order = order[np.argsort(keys[order], kind="stable")]
+        parts = np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(order) else []
+        return pa.table([pa.array([keys[p[0]] for p in parts], pa.int64()),
+                         pa.array([spans[p].tobytes() for p in parts], pa.binary())], ["key", "spans"])
+    return run
 
 
 # ---------------------------------------------------------------- shards
 
-def _stretches(cells: int):
-    """Stretches of text for the shards; within a few MB of them, equal ones go once with all places."""
-    def packed(held: dict) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([np.uint64(a) % np.uint64(cells) for a, _ in held], pa.int32()),
-             pa.array([s for _, s in held], pa.binary()),
-             pa.array([b"".join(p) for p in held.values()], pa.binary())], ["cell", "stretch", "places"])
+PLACED = pa.schema([("cell", pa.int32()), ("stretch", pa.binary()), ("doc", pa.int64()), ("key", pa.int64()),
+                    ("start", pa.int64()), ("end", pa.int64())])
+
+
+def _keep_first(held: dict, name, place: tuple, width: int, gone: dict) -> None:
+    """Hold the first place (doc, key, start) of each string; later ones go."""
+    first = held.setdefault(name, place)
+    if place != first:  # the same place comes again if a document is written twice
+        if place < first:
+            held[name], place = place, first
+        gone.setdefault(place[1], []).append((place[2], place[2] + width))
+
+
+def _stretches(cells: int, crowded: np.ndarray):
+    """Stretches of text for the shards, each with its first place within a few MB of them.
+
+    Windows of crowded anchors come as digests.  Rows without a stretch are
+    places known to repeat an earlier one.
+    """
+    crowd = frozenset(crowded.tolist())
+
+    def packed(held: dict, gone: dict) -> pa.RecordBatch:
+        rows, windows = [], {}
+        for (anchor, stretch), (doc, key, start) in held.items():
+            if anchor in crowd:
+                for i in range(len(stretch) - LENGTH + 1):
+                    name = hashlib.blake2b(stretch[i:i + LENGTH], digest_size=16).digest()
+                    _keep_first(windows, name, (doc, key, start + i), LENGTH, gone)
+            else:
+                rows.append(((anchor & 0xFFFFFFFFFFFFFFFF) % cells, stretch, doc, key, start, start + len(stretch)))
+        rows += [(int.from_bytes(name[:8], "little") % cells, name, doc, key, start, start + LENGTH)
+                 for name, (doc, key, start) in windows.items()]
+        rows += [(key % cells, None, None, key, a, b) for key, spans in gone.items() for a, b in merge_spans(spans)]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 6, PLACED.types)],
+                                          PLACED.names)
 
     def run(batches):
-        held: dict = {}
-        size = 0
+        held, gone, size = {}, {}, 0
         for batch in batches:
             for doc, key, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
                 raw = text.encode()
-                place = np.empty(1, PLACE)
-                place["doc"], place["key"] = np.iinfo(np.int64).max if doc is None else doc, key
+                doc = np.iinfo(np.int64).max if doc is None else doc
                 for part in spans:
                     for anchor, start, width in np.frombuffer(part, SPAN).tolist():
-                        place["start"] = start
-                        stretch = raw[start:start + width]
-                        held.setdefault((anchor & 0xFFFFFFFFFFFFFFFF, stretch), []).append(place.tobytes())
-                        size += width + 100
+                        _keep_first(held, (anchor, raw[start:start + width]), (doc, key, start), width, gone)
+                        size += width + (3000 if anchor in crowd else 100)
                 if size > 1 << 25:
-                    yield packed(held)
-                    held, size = {}, 0
-        yield packed(held)
+                    yield packed(held, gone)
+                    held, gone, size = {}, {}, 0
+        yield packed(held, gone)
     return run
 
 
 def _later_copies(table: pa.Table) -> pa.Table:
     """Stretches of a shard that repeat earlier ones: (key, start, end) of what goes."""
+    known = table.filter(pc.is_null(table.column("stretch"))).select(["key", "start", "end"])
+    table = table.filter(pc.is_valid(table.column("stretch")))
+    found = [tuple(c.to_numpy() for c in known.columns)]
+    spans = lambda: pa.table([np.concatenate(x) for x in zip(*found)], ["key", "start", "end"])
+    if not len(table):
+        return spans()
     groups: dict = {}
-    for stretch, places in zip(table.column("stretch").to_pylist(), table.column("places").to_pylist()):
-        groups.setdefault(stretch, []).append(places)
-    lengths = np.array([len(s) for s in groups])
-    text = np.frombuffer(b"".join(groups), np.uint8)
-    counts = np.array([sum(map(len, p)) // PLACE.itemsize for p in groups.values()])
-    places = np.frombuffer(b"".join(b"".join(p) for p in groups.values()), PLACE)
-    owner = np.repeat(np.arange(len(groups)), counts)
+    owner = np.array([groups.setdefault(s, len(groups)) for s in table.column("stretch").to_pylist()])
+    places = {n: table.column(n).to_numpy() for n in ("doc", "key", "start", "end")}
     # Each stretch's first place; the others repeat it whole.
     order = np.lexsort((places["start"], places["key"], places["doc"], owner))
+    counts = np.bincount(owner)
     first = order[np.cumsum(counts) - counts]
-    later = np.ones(len(places), bool)
-    later[first] = False
-    same = lambda f: (places[f] == places[first][f][owner])
-    later &= ~(same("doc") & same("key") & same("start"))  # one document, written twice
-    found = [(places["key"][later], places["start"][later], places["start"][later] + lengths[owner[later]])]
-
+    same = lambda f: places[f] == places[f][first][owner]
+    later = ~(same("doc") & same("key") & same("start"))  # one document may be written twice
+    found.append(tuple(places[f][later] for f in ("key", "start", "end")))
+
+    # Digests are shorter than any window and need no comparison within.
+    texts = [s if len(s) >= LENGTH else b"" for s in groups]
+    lengths, text = np.array([len(s) for s in texts]), np.frombuffer(b"".join(texts), np.uint8)
+    if not len(text):
+        return spans()
     begin = np.cumsum(lengths) - lengths
     stretch_of = np.repeat(np.arange(len(groups)), lengths)
     within = np.arange(len(text)) - begin[stretch_of]
@@ -265,9 +314,10 @@ def _later_copies(table: pa.Table) -> pa.Table:
     at = np.flatnonzero(gone)
     cut = np.append(True, (np.diff(at) != 1) | (np.diff(stretch_of[at]) != 0))[:len(at)]
     low, high = at[cut], at[np.append(np.flatnonzero(cut)[1:], len(at)) - 1] if len(at) else at
-    base = places[first[stretch_of[low]]]
-    found.append((base["key"], base["start"] + within[low], base["start"] + within[high] + LENGTH))
-    return pa.table([np.concatenate(x) for x in zip(*found)], ["key", "start", "end"])
+    base = first[stretch_of[low]]
+    start = places["start"][base]
+    found.append((places["key"][base], start + within[low], start + within[high] + LENGTH))
+    return spans()
 
 
 # ---------------------------------------------------------------- documents
@@ -314,13 +364,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = max(1, size >> 23)
-    spans = stage(docs.select("key", "text").mapInArrow(_packed_anchors(cells), "cell int, keys binary, spans binary")
-                  .groupBy("cell").applyInArrow(_repeated, "key long, spans binary")
+    crowded = crowded_anchors(docs)
+    spans = stage(docs.select("key", "text")
+                  .mapInArrow(_packed_anchors(cells, crowded), "cell int, keys binary, spans binary")
+                  .groupBy("cell").applyInArrow(_repeated(crowded), "key long, spans binary")
                   .groupBy("key").agg(F.collect_list("spans").alias("spans")), "repeated-anchors")
     held = spans.agg(F.sum(F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + F.octet_length(s)))).first()[0]
     shards = max(1, (held or 0) // SPAN.itemsize * 140 // SHARD_BYTES)
     gone = (docs.join(spans.hint("merge"), "key").select("doc_id", "key", "text", "spans")
-            .mapInArrow(_stretches(shards), "cell int, stretch binary, places binary")
+            .mapInArrow(_stretches(shards, crowded), "cell int, stretch binary, doc long, key long, start long, end long")
             .groupBy("cell").applyInArrow(_later_copies, "key long, start long, end long"))
     gone = stage(gone.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
     return docs.join(gone.hint("merge"), "key", "left").select("doc_id", "text", "spans").mapInArrow(

@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratepress.llm import suffix_dedup as suffix
@@ -55,6 +56,30 @@ def test_equals_brute_force(documents, monkeypatch, shard):
     assert sorted(map(tuple, got), key=str) == sorted(brute(rows), key=str)
 
 
+def test_a_common_line_is_spread_over_shards(documents, monkeypatch):
+    monkeypatch.setattr(suffix, "CROWD", 20)
+    monkeypatch.setattr(suffix, "SHARD_BYTES", 2000)
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choice("abcdefgh éß\n") for _ in range(n))
+    line = "All rights reserved by the owners of this page."
+    rows = sample() + [(1000 + i, prose(150) + line + prose(150)) for i in range(300)]
+    rows += [(2000 + i, rows[-1 - i][1][40:260]) for i in range(20)]
+    docs = documents(rows)
+    crowded = suffix.crowded_anchors(docs)
+    assert len(crowded)
+    got = suffix.repeated_passages(docs).drop("removed").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(brute(rows), key=str)
+
+    # The texts around crowded anchors stay out of the suffix arrays.
+    placed = []
+    for i, text in rows[-320:-20]:
+        raw = np.frombuffer(text.encode(), np.uint8)
+        spans = [(a, s, e - s + 100) for _, s, e, a in zip(*suffix.anchors(raw, np.array([0, len(raw)]))) if a in crowded]
+        placed.append({"doc": i, "key": i, "text": text, "spans": [np.array(spans, suffix.SPAN).tobytes()]})
+    out = pa.Table.from_batches(suffix._stretches(50, crowded)([pa.RecordBatch.from_pylist(placed)])).to_pylist()
+    assert {len(r["stretch"]) for r in out if r["stretch"]} == {16} and len({r["cell"] for r in out}) == 50
+
+
 def test_odd_rows(documents):
     assert suffix.repeated_passages(documents([])).count() == 0
     text = "A passage that is long enough to be removed if it stood twice in different documents of this table. "
