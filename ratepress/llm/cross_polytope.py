@@ -4,7 +4,8 @@ A fast pseudo-rotation (three rounds of random signs and a Hadamard transform)
 turns each unit vector, and the signed axis nearest to it is its bucket.  Each
 of several tables has a rotation of its own.  A query looks into the buckets of
 its nearest axes in every table, and the candidates found there are ranked by
-their exact distance.
+their exact distance.  A query that finds too few there, such as one far from
+all others, looks into all buckets of one table, which hold every vector.
 
 Equal vectors are searched once: each distinct vector carries the few smallest
 ids a result can need.  Large buckets are split into blocks, and a query visits
@@ -90,8 +91,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, tables: int =
     """For each query among vectors (vec_id, embedding): its k nearest found by Euclidean distance.
 
     `is_query` is a condition on vec_id.  Returns query_id, rank from 1, vec_id and
-    score, nearest first and ties to the smaller vec_id; fewer than k rows if fewer
-    are found.  Vectors of another length than the query's are no candidates.
+    score, nearest first and ties to the smaller vec_id; fewer than k rows only if
+    there are fewer candidates.  Vectors of another length than the query's are no candidates.
     Vectors that are null, zero or hold a null or non-finite component take no
     part, nor do rows without a vec_id.  A repeated vec_id counts once, with its
     smallest vector.
@@ -119,20 +120,34 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, tables: int =
     asked = groups.select("key", "vector").join(queries.select("key").distinct(), "key")
 
     hashed = "size int, table int, bucket int, key long, vector binary"
-    index = groups.select("key", "vector").mapInArrow(_hash(tables, 1), hashed)
     where = ["size", "table", "bucket"]
+    index = groups.select("key", "vector").mapInArrow(_hash(tables, 1), hashed)
     blocks = stage(index.groupBy(*where).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "buckets")
     columns = [*where, "block", "key", "vector"]
-    index = index.join(blocks.withColumnRenamed("blocks", "parts"), where).withColumn(
-        "block", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")).select(*columns)
-    probing = asked.mapInArrow(_hash(tables, probes), hashed).join(blocks, where).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(*columns)
-    where = [*where, "block"]
-    found = (probing.groupBy(*where).cogroup(index.groupBy(*where))
-             .applyInArrow(_search(k + 1), "query_key long, key long, score double")
-             .groupBy("query_key", "key").agg(F.min("score").alias("score")))
     near = Window.partitionBy("query_key").orderBy("score", "key")
-    found = stage(found.withColumn("_n", F.row_number().over(near)).filter(F.col("_n") <= k + 1).drop("_n"), "found")
+
+    def search(probing, index):
+        """The k + 1 nearest in the buckets that queries probe, given the blocks of each."""
+        index = index.join(blocks.withColumnRenamed("blocks", "parts"), where).withColumn(
+            "block", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")).select(*columns)
+        probing = probing.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(*columns)
+        found = (probing.groupBy(*where, "block").cogroup(index.groupBy(*where, "block"))
+                 .applyInArrow(_search(k + 1), "query_key long, key long, score double")
+                 .groupBy("query_key", "key").agg(F.min("score").alias("score")))
+        return stage(found.withColumn("_n", F.row_number().over(near)).filter(F.col("_n") <= k + 1).drop("_n"), "found")
+
+    found = search(asked.mapInArrow(_hash(tables, probes), hashed).join(blocks, where), index)
+    # A query finds itself too.  There are few sizes of vectors, and few buckets of each.
+    size = F.octet_length("vector").alias("size")
+    there = groups.groupBy(size).agg(F.sum(F.size("ids")).alias("there"))
+    met = found.join(groups.select("key", F.size("ids").alias("_n")), "key").groupBy("query_key").agg(F.sum("_n").alias("met"))
+    short = stage(asked.select("key", "vector", size).join(met.withColumnRenamed("query_key", "key"), "key", "left")
+                  .join(F.broadcast(there), "size")
+                  .filter(F.coalesce("met", F.lit(0)) < F.least("there", F.lit(k + 1))).select("size", "key", "vector"), "short")
+    if not short.isEmpty():
+        every = search(short.join(F.broadcast(blocks.filter("table = 0")), "size"),
+                       groups.select("key", "vector").mapInArrow(_hash(1, 1), hashed))
+        found = found.join(short.select(F.col("key").alias("query_key")), "query_key", "left_anti").unionByName(every)
     rank = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (queries.select(F.col("vec_id").alias("query_id"), F.col("key").alias("query_key")).join(found, "query_key")
             .join(groups.select("key", "ids"), "key").select("query_id", "score", F.explode("ids").alias("vec_id"))

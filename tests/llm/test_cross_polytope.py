@@ -50,5 +50,19 @@ def test_all_probes_give_the_exact_answer_on_odd_rows(spark):
     assert search(spark, rows, tables=2, probes=8) == {q: n for q, n in brute(rows).items() if n}
 
 
+def test_few_vectors_and_outliers_find_enough(spark):
+    rng = np.random.default_rng(6)
+    few = [(i * 100, v.tolist()) for i, v in enumerate(rng.normal(size=(12, 64)))]
+    assert {q: len(n) for q, n in search(spark, few).items()} == dict.fromkeys(range(0, 1200, 100), 10)
+    centre = rng.normal(size=64)
+    x = centre + 0.01 * rng.normal(size=(3000, 64))
+    x[::300] = rng.normal(size=(10, 64))
+    x[0] = -centre
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    want, got = brute(rows), search(spark, rows)
+    assert {q: len(n) for q, n in got.items()} == dict.fromkeys(want, 10)
+    assert [i for _, i in got[0]] == [i for _, i in want[0]]
+
+
 def test_empty_table(spark):
     assert search(spark, []) == {}
