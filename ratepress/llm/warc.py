@@ -36,6 +36,17 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def agrees(told: str, payload: bytes) -> bool:
+    """Whether a digest label is the payload's, in hexadecimal, base32 or base64; true if its algorithm is unknown."""
+    label, colon, value = told.rpartition(":")
+    name = label.lower().replace("-", "") if colon else "sha1"
+    if name not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return True
+    raw, value = hashlib.new(name, payload, usedforsecurity=False).digest(), value.strip().rstrip("=")
+    return (value.upper() == base64.b32encode(raw).decode().rstrip("=") or value.lower() == raw.hex()
+            or value == base64.b64encode(raw).decode().rstrip("="))
+
+
 def record(record_id: str, url: str, payload: bytes, refers_to: str | None) -> bytes:
     """One WARC record of an HTTP response; a revisit keeps the HTTP head only."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -110,10 +121,10 @@ def parse_record(data: bytes, at: int):
         http, _, payload = block.partition(b"\r\n\r\n")
         if found := re.search(rb"(?im)^content-length:\s*([0-9]+)", http):
             size = int(found[1])
-    kind, told = head.get("warc-type"), head.get("warc-payload-digest", "").removeprefix("sha1:")
+    kind, told = head.get("warc-type"), head.get("warc-payload-digest", "")
     if kind == "revisit":
-        payload = None
-    elif told and told != digest(payload):
+        payload, told = None, told.removeprefix("sha1:")
+    elif told and not agrees(told, payload):
         return None, "wrong payload digest"
     else:
         told, size = digest(payload), len(payload)
