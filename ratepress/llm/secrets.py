@@ -10,7 +10,7 @@ them only when they occur together.
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +25,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 WEAK_ID = re.compile(r"(?<![A-Za-z0-9])(?:[A-Z]{2,4}[0-9][A-Z0-9]{9,29}|[a-z][a-z0-9_.-]{2,30}(?=:[^\s/:@]{8,64}@))")
 WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]{0,39}[0-9])(?=[0-9a-z+/]{0,39}[A-Z])[A-Za-z0-9+/]{32,88}={0,2}"
                          r"(?![A-Za-z0-9+/=])")
+LOGIN = re.compile(r"""(?<=[A-Za-z0-9+.-])://([^\s/:@?#"'<>]*):([^\s/?#"'<>]+)@(?=[^\s/@])""")  # user and password of a URL
 ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]+")
 KINDS = ("assign", "access", "hex", "weak_id", "weak_secret", "endpoint")
 ORDER = {k: i for i, k in enumerate(KINDS)}
@@ -41,26 +42,36 @@ def strong_parts(text: str) -> list[tuple[str, int, int]]:
 def link_parts(text: str, strong: list[tuple[str, int, int]], scope: int = SCOPE) -> list[tuple[str, int, int]]:
     """Weak parts that complement another part within `scope`.
 
-    A secret needs an identifier, and an identifier or endpoint needs a secret.
-    Strong parts complete weak ones too.  Weak parts inside a strong one are it.
+    A secret needs an identifier or endpoint, and these need a secret.  The user
+    and password in a URL are an identifier and a secret of any length.  Strong
+    parts complete weak ones too.  Weak parts inside a strong one are it.
     """
-    secrets = [("weak_secret", *m.span()) for m in WEAK_SECRET.finditer(text)]
+    logins = list(LOGIN.finditer(text))
+
+    def weak(kind, pattern, group):
+        """Parts of a kind: those of URLs whole, and what the pattern finds elsewhere."""
+        known = [m.span(group) for m in logins if m[group]]
+        ends = [b for _, b in known]
+        apart = lambda a, b: (i := bisect_right(ends, a)) == len(known) or known[i][0] >= b
+        return [(kind, *p) for p in known] + [(kind, *m.span()) for m in pattern.finditer(text) if apart(*m.span())]
+
+    secrets = weak("weak_secret", WEAK_SECRET, 2)
     covered = sorted((a, b) for _, a, b in strong)
     free = lambda p: not any(a < p[2] and p[1] < b for a, b in covered[max(0, bisect_left(covered, (p[1],)) - 2):
                                                                        bisect_left(covered, (p[2],))])
     secrets = [p for p in secrets if free(p)]
     if not secrets and not strong:
         return []
-    ids = [p for p in (("weak_id", *m.span()) for m in WEAK_ID.finditer(text)) if free(p)]
+    ids = [p for p in weak("weak_id", WEAK_ID, 1) if free(p)]
     ends = [p for p in (("endpoint", *m.span()) for m in ENDPOINT.finditer(text)) if free(p)]
     at_secret = sorted([p[1] for p in secrets] + [a for k, a, _ in strong if k != "access"])
-    at_id = sorted([p[1] for p in ids] + [a for k, a, _ in strong if k == "access"])
+    at_other = sorted([p[1] for p in ids + ends] + [a for k, a, _ in strong if k == "access"])
 
     def near(part, starts):
         i = bisect_left(starts, part[1] - scope)
         return i < len(starts) and starts[i] <= part[1] + scope
 
-    return [p for p in secrets if near(p, at_id)] + [p for p in ids + ends if near(p, at_secret)]
+    return [p for p in secrets if near(p, at_other)] + [p for p in ids + ends if near(p, at_secret)]
 
 
 def _joined(parts) -> str:

@@ -33,6 +33,23 @@ def test_weak_parts_need_their_complement():
     assert kinds(f"{ACCOUNT} {'-' * 400} {KEY}") == []
 
 
+def test_passwords_in_urls():
+    def parts(text):
+        return sorted((k, text[a:b]) for k, a, b in secrets.link_parts(text, secrets.strong_parts(text)))
+
+    url = "postgres://admin:s3cretPass99@db.example/app"
+    assert parts(f"see {url} now") == [("endpoint", url), ("weak_id", "admin"), ("weak_secret", "s3cretPass99")]
+    assert parts("redis://:p@ss@cache.example") == [("endpoint", "redis://:p@ss@cache.example"), ("weak_secret", "p@ss")]
+    long = f"amqp://My.user:{KEY}@mq.example"
+    assert parts(long) == [("endpoint", long), ("weak_id", "My.user"), ("weak_secret", KEY)]
+    assert parts("https://api.example:8080/a?mail=me@mail.example") == []
+
+
+def test_endpoint_and_bare_key():
+    assert kinds(f"https://api.example/v1 {KEY}") == ["endpoint", "weak_secret"]
+    assert kinds(f"https://api.example/v1 {'-' * 400} {KEY}") == []
+
+
 def test_every_row_has_a_result(documents):
     rows = [None, "", "x" * 100_000, "password=abcdefghijkl", "password=abcdefghijkl", f"𝔘 {ACCOUNT} {KEY}"]
     got = {r["doc_id"]: r for r in secrets.scan_secrets(documents(rows)).collect()}
