@@ -13,13 +13,14 @@ from ratepress.session import materialize
 # A word is a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Rows of text handed to a Python task at once: long texts then cost tens of MB, not gigabytes.
-ROWS_PER_BATCH = 500
+# What a Python task is handed at once: long texts then cost tens of MB, not gigabytes.
+BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500", "spark.sql.execution.arrow.maxBytesPerBatch": "8388608"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` of a data folder."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    for key, value in BATCH.items():
+        spark.conf.set(key, value)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -28,6 +29,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, df.sparkSession, name)
 
 
+def whole_row(df: DataFrame):
+    """All columns of `df` as one struct, so that no name among them clashes with a job's own columns."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added while `df` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def cells_for(rows: int) -> int:
     """A power of two near the square root of `rows`: so many cells of so many rows each."""
     return 1 << max(0, math.ceil(math.log2(max(rows, 1)) / 2))

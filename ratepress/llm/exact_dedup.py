@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratepress.llm.common import read_table, stage, utf8_batches
+from ratepress.llm.common import read_table, stage, whole_row, utf8_batches
 
 WINDOW = 32
 MASK = 0xFFF  # a cut every 4,096 bytes on average
@@ -126,9 +126,10 @@ def find_exact_copies(spark, data_dir):
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text another one with a larger doc_id repeats."""
+    """The documents without those whose text another one with a larger doc_id repeats, in all their columns."""
     found = exact_duplicates(docs)
-    dropped = stage(found.filter("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-                    .distinct(), "dropped-copies")
-    gone = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("_sha"))
-    return docs.join(dropped, gone, "left_anti")
+    dropped = stage(found.filter("not kept").select("doc_id", "text_sha256").distinct(), "dropped-copies")
+    rows = docs.select(whole_row(docs).alias("row"), F.col("doc_id").alias("id"),
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
+    gone = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256"))
+    return rows.join(dropped, gone, "left_anti").select("row.*")

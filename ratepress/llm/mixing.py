@@ -17,7 +17,7 @@ from collections import defaultdict, deque
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratepress.llm.common import WORD, cells_for, hash_cell, read_table, stage
+from ratepress.llm.common import WORD, cells_for, free_name, hash_cell, read_table, stage, whole_row
 
 
 def share_targets(sizes: dict, weights: dict, total: float, most: float) -> dict:
@@ -86,11 +86,12 @@ def mix(rows: DataFrame, key: str, members: str, size: str, weigh, share: float
     share `share` times all words, at most `most` times their own.  Rows of a
     pattern are taken in the order of a seeded hash of `key` up to its words;
     the last is taken if that comes nearer.  Rows of size 0 are taken as often
-    as whole passes go.  Returns (rows, targets by source).
+    as whole passes go.  Returns (rows, targets by source).  If `rows` has a column
+    named `repeats`, it stays and the new one is `repeats_`.
     """
-    columns = rows.columns
+    added = free_name(rows, "repeats")
     label = F.transform(F.array_distinct(F.col(members)), lambda s: F.coalesce(F.concat(F.lit("="), s), F.lit("~")))
-    keyed = rows.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"),
+    keyed = rows.select(whole_row(rows).alias("_row"),
                         F.array_sort(label).alias("_pattern"), F.col(size).cast("long").alias("_size"),
                         F.xxhash64(F.lit(seed), F.col(key)).alias("_hash"))
     found = keyed.groupBy("_pattern").agg(F.sum("_size").alias("words"), F.count(F.lit(1)).alias("n")).collect()
@@ -117,8 +118,8 @@ def mix(rows: DataFrame, key: str, members: str, size: str, weigh, share: float
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     middle = F.col("_start") + F.sum("_size").over(within) - F.col("_size") / 2
     mixed = (keyed.join(starts, ["_pattern", "_cell"])
-             .withColumn("repeats", (F.col("_passes") + (middle < F.col("_rest")).cast("int")).cast("int"))
-             .select("_row.*", "repeats"))
+             .withColumn("_repeats", (F.col("_passes") + (middle < F.col("_rest")).cast("int")).cast("int"))
+             .select("_row.*", F.col("_repeats").alias(added)))
     return mixed, {None if s == "~" else s[1:]: (sizes[s], t) for s, t in targets.items()}
 
 
@@ -145,10 +146,10 @@ def mix_documents(spark, data_dir):
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: left out, once, or repeated as further rows."""
+    """The documents as the mix takes them, in all their columns: left out, once, or repeated as further rows."""
     mixed, _ = mix(word_counts(docs).withColumn("members", F.array("source")), "doc_id", "members", "size",
                    cycle_weights)
-    repeats = mixed.groupBy("doc_id").agg(F.max("repeats").alias("_repeats")).filter("_repeats > 0")
-    repeats = stage(repeats.withColumnRenamed("doc_id", "_id"), "mix-repeats")
-    return (docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(*docs.columns))
+    repeats = stage(mixed.groupBy("doc_id").agg(F.max("repeats").alias("repeats")).filter("repeats > 0"), "mix-repeats")
+    rows = docs.select(whole_row(docs).alias("row"), F.col("doc_id").alias("id"))
+    return (rows.join(repeats, F.col("id").eqNullSafe(F.col("doc_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*"))

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratepress.llm.common import read_table, stage, utf8_batches
+from ratepress.llm.common import read_table, stage, utf8_batches, whole_row
 from ratepress.llm.components import components
+from ratepress.llm.hashing import BLOCK as HASHED, mix, span_hashes
 
 SKETCH = 32
 LEAST_SHARED = 12  # P(Binomial(32, 0.8) < 12) < 10^-7
@@ -32,25 +33,6 @@ BLOCK = 8_000  # members of a list that one task sees from each side
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256, dtype=np.uint8) + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype(np.uint8)
 _CODES = np.random.default_rng(61).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
-_BASE = 0x9E3779B97F4A7C17  # odd, so that it has an inverse modulo 2^64
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _powers_to(n: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse, at least n of each."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(2 * n, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int):
@@ -58,20 +40,21 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int):
 
     A text with fewer words is one shingle; one without words has none.
     """
-    gap = np.concatenate([[True], _SPACE[data], [True]])
-    start = ~gap[1:-1] & gap[:-2]
-    edges = offsets[1:-1][offsets[1:-1] < len(data)]
-    start[edges] |= ~gap[1:-1][edges]
-    end = ~gap[1:-1] & gap[2:]
-    inner = edges[edges > 0] - 1
-    end[inner] |= ~gap[1:-1][inner]
-    first, after = np.flatnonzero(start), np.flatnonzero(end) + 1
-    powers, inverse = _powers_to(len(data) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[data] * powers[:len(data)], dtype=np.uint64)])
-    word = mix((sums[after] - sums[first]) * inverse[first] + (after - first).astype(np.uint64))
+    start, end = np.empty((2, len(data)), bool)
+    start[:1] = end[-1:] = True
+    gap = _SPACE[data]
+    start[1:], end[:-1] = gap[:-1], gap[1:]
+    edges = offsets[1:-1]
+    start[edges[edges < len(data)]] = end[edges[edges > 0] - 1] = True
+    first, after = np.flatnonzero(start & ~gap), np.flatnonzero(end & ~gap) + 1
+    del start, end, gap
+    word = mix(span_hashes(data, _CODES, first, after) + (after - first).astype(np.uint64))
+    del after
     run = np.zeros(max(0, len(word) - words + 1), np.uint64)
-    for i in range(words):
-        run = mix(run * np.uint64(3) + word[i:len(word) - words + 1 + i] if len(run) else run)
+    for low in range(0, len(run), HASHED):
+        part = run[low:low + HASHED]
+        for i in range(words):
+            part[:] = mix(part * np.uint64(3) + word[low + i:low + i + len(part)])
     bounds = np.searchsorted(first, offsets)
     for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
         if b - a >= words:
@@ -272,6 +255,6 @@ def find_near_copies(spark, data_dir):
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents without near copies of one with a smaller doc_id (five-word shingles, 80 %)."""
+    """The documents, in all their columns, without near copies of one with a smaller doc_id (five-word shingles, 80 %)."""
     dropped = stage(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.select(whole_row(docs).alias("row"), "doc_id").join(dropped, "doc_id", "left_anti").select("row.*")

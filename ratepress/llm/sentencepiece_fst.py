@@ -19,6 +19,7 @@ import math
 import os
 import re
 from collections import Counter
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from ratepress.llm.common import read_table
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # piece types of the model format
 UNIGRAM, BPE = 1, 2  # model types
-KEPT_PATHS, KEPT_PAIRS = 200_000, 1_000_000  # entries of the two caches in each Python worker
+KEPT_PATHS, KEPT_PAIRS = 100_000, 200_000  # entries of a task's two caches, about 20 MB each
 
 
 def part_rule(pieces) -> re.Pattern:
@@ -151,11 +152,12 @@ class Transducer:
                 if end in dead:
                     continue
                 if path and type(arc) is int and type(path[-1]) is int:
-                    known = pairs.get((path[-1], arc))
+                    pair = path[-1] << 32 | arc
+                    known = pairs.get(pair)
                     if known is None:
                         if len(pairs) >= KEPT_PAIRS:
                             pairs.clear()
-                        known = pairs[path[-1], arc] = self.stay_apart(self.pieces[path[-1]], self.pieces[arc])
+                        known = pairs[pair] = self.stay_apart(self.pieces[path[-1]], self.pieces[arc])
                     if not known:
                         continue
                 open_.append((at, near))
@@ -242,13 +244,19 @@ class Transducer:
 _compiled: dict = {}
 
 
-def transducer(model: bytes) -> Transducer:
-    """The compiled model, kept in each Python worker."""
+@contextmanager
+def transducer(model: bytes):
+    """The compiled model, kept in each Python worker; what it has cached goes when the task ends."""
     key = hashlib.sha256(model).digest()
     if key not in _compiled:
         _compiled.clear()
         _compiled[key] = Transducer(model)
-    return _compiled[key]
+    fst = _compiled[key]
+    try:
+        yield fst
+    finally:
+        fst.paths.clear()
+        fst.pairs.clear()
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
@@ -259,17 +267,19 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     gives no ids, as an empty one does, and repeated rows are encoded each.
     """
     def run(batches):
-        fst = transducer(model)
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for lo in range(0, max(len(texts), 1), 64):
-                coded = [np.frombuffer(fst.encode(t), "<i4") for t in texts[lo:lo + 64]]
-                ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *coded])))
-                same = [fst.decode(c.tolist()) == t for c, t in zip(coded, texts[lo:lo + 64])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, 64), ids, pa.array(np.diff(ends).astype(np.int64)),
-                     pa.array(same, pa.bool_())], ["doc_id", "ids", "n_tokens", "decodes"])
+        with transducer(model) as fst:
+            for batch in batches:
+                texts = [t or "" for t in batch.column(1).to_pylist()]
+                for lo in range(0, max(len(texts), 1), 64):
+                    yield coded(fst, batch.column(0).slice(lo, 64), texts[lo:lo + 64])
+
+    def coded(fst, doc_ids, texts):
+        found = [np.frombuffer(fst.encode(t), "<i4") for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
+        same = [fst.decode(c.tolist()) == t for c, t in zip(found, texts)]
+        return pa.RecordBatch.from_arrays([doc_ids, ids, pa.array(np.diff(ends).astype(np.int64)),
+                                           pa.array(same, pa.bool_())], ["doc_id", "ids", "n_tokens", "decodes"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, n_tokens long, decodes boolean")
 
@@ -277,11 +287,10 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 def decode_ids(coded: DataFrame, model: bytes) -> DataFrame:
     """Texts of encoded documents (doc_id, ids); null ids give an empty text."""
     def run(batches):
-        fst = transducer(model)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([fst.decode(x or []) for x in batch.column(1).to_pylist()], pa.string())],
-                ["doc_id", "text"])
+        with transducer(model) as fst:
+            for batch in batches:
+                texts = [fst.decode(x or []) for x in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return coded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
 

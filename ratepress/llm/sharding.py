@@ -14,7 +14,7 @@ cells before them.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratepress.llm.common import cells_for, hash_cell, read_table, stage
+from ratepress.llm.common import cells_for, free_name, hash_cell, read_table, stage, whole_row
 
 
 def _starts(df: DataFrame, group: list[str], cell: str) -> DataFrame:
@@ -31,12 +31,13 @@ def interleave(rows: DataFrame, stratum: str, order_key: str, shards: int, seed:
     `rows` should hold ids and sizes, not texts.  Null strata form a stratum of
     their own.  Rows equal in every column are interchangeable; rows that share
     only the key are ordered by their other columns.  An empty table stays empty.
+    A column of `rows` named `shard` or `slot` stays, and the new one is `shard_` or `slot_`.
     """
-    columns = rows.columns
+    shard, slot = free_name(rows, "shard"), free_name(rows, "slot")
     total = rows.count()
     cells = cells_for(total)
     keyed = rows.select(
-        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"),
+        whole_row(rows).alias("_row"),
         F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit("")).alias("_stratum"),
         F.xxhash64(F.lit(seed), F.col(order_key)).alias("_hash")).withColumn("_cell", hash_cell("_hash", cells))
     starts = stage(_starts(keyed, ["_stratum"], "_cell"), "shard-cells")
@@ -51,9 +52,9 @@ def interleave(rows: DataFrame, stratum: str, order_key: str, shards: int, seed:
     place = F.col("_before") + F.col("_n") - 1
     return (ranked.withColumn("_n", F.row_number().over(within)).join(starts, "_cell")
             .select("_row", place.alias("_place"), "_total")
-            .withColumn("shard", F.expr(f"(_place * {shards}) div _total").cast("int"))
-            .select("_row.*", "shard",
-                    (F.col("_place") - F.expr(f"(shard * _total + {shards - 1}) div {shards}")).alias("slot")))
+            .withColumn("_shard", F.expr(f"(_place * {shards}) div _total").cast("int"))
+            .select("_row.*", F.col("_shard").alias(shard),
+                    (F.col("_place") - F.expr(f"(_shard * _total + {shards - 1}) div {shards}")).alias(slot)))
 
 
 def shard_documents(spark, data_dir, shards: int = 8):

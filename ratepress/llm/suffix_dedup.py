@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratepress.llm.common import read_table, stage, utf8_batches
-from ratepress.llm.near_dedup import _powers_to, mix
+from ratepress.llm.hashing import mix, span_hashes
 
 LENGTH, ANCHOR = 100, 24
+PIECE = 1 << 20  # windows whose anchors are sought at once
 SHARD_BYTES = 1 << 20  # stretches of text that one suffix array takes, on average
 SPAN = np.dtype([("anchor", "<i8"), ("start", "<i4"), ("width", "<i4")])
 CROWD = 1 << 13  # about so many stretches of one anchor go to one suffix array
@@ -102,11 +103,9 @@ def suffix_array(text: np.ndarray, depth: int = LENGTH) -> np.ndarray:
         is_lms[lms] = True
         order = _induce(text, smaller, lms)
         order = order[is_lms[order]]
-        powers, inverse = _powers_to(n + 1)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[text] * powers[:n], dtype=np.uint64)])
         stop = np.append(lms[1:] + 1, n)
         content = np.empty(n, np.uint64)
-        content[lms] = (sums[stop] - sums[lms]) * inverse[lms] + (stop - lms).astype(np.uint64)
+        content[lms] = span_hashes(text, _CODES, lms, stop) + (stop - lms).astype(np.uint64)
         new = np.append(True, content[order[1:]] != content[order[:-1]])
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(new)
@@ -138,13 +137,24 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, length: int = LENGTH) -
 # ---------------------------------------------------------------- anchors
 
 def anchors(data: np.ndarray, offsets: np.ndarray):
-    """Maximal runs of windows with one anchor: (text, first window, last window, anchor hash)."""
+    """Runs of windows with one anchor: (text, first window, last window, anchor hash).
+
+    Long data are read in pieces; a run that goes on in the next piece is two runs.
+    """
+    found = []
+    for low in range(0, max(1, len(data) - LENGTH + 1), PIECE):
+        piece = data[low:low + PIECE + LENGTH - 1]
+        text, first, final, anchor = _piece_anchors(piece, np.clip(offsets - low, 0, len(piece)))
+        found.append((text, first + low, final + low, anchor))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _piece_anchors(data: np.ndarray, offsets: np.ndarray):
     last = len(data) - LENGTH
     if last < 0:
         return (np.empty(0, np.int64),) * 4
-    powers, inverse = _powers_to(len(data) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[data] * powers[:len(data)], dtype=np.uint64)])
-    grams = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:len(data) - ANCHOR + 1])
+    start = np.arange(len(data) - ANCHOR + 1)
+    grams = mix(span_hashes(data, _CODES, start, start + ANCHOR))
     least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     wide, across = 1, LENGTH - ANCHOR + 1
     while 2 * wide <= across:

@@ -193,11 +193,13 @@ def classify_documents(spark, data_dir):
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that the classifier keeps."""
+    """The documents that the classifier keeps, in all their columns."""
     weights = train(docs)
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # any name may come in, one with a dot too
+    text = f"c{docs.columns.index('text')}"
 
     def run(batches):
-        for batch, data, offsets in utf8_batches(batches):
+        for batch, data, offsets in utf8_batches(batches, text):
             yield batch.filter(pa.array(_scores(data, offsets, weights) >= REJECTED))
 
-    return docs.mapInArrow(run, docs.schema)
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)

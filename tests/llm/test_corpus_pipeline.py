@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -28,3 +30,18 @@ def test_empty_table(spark, documents):
     for _, step in corpus_pipeline.STAGES:
         docs = step(spark, docs, None)
     assert docs.count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark, documents):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(300)]
+    docs = documents([" ".join(rng.choice(words) for _ in range(80)) for _ in range(20)])
+    names = ["_id", "_sha", "_turn", "_row", "row", "id", "sha", "shard", "slot", "repeats", "key", "node", "a.b"]
+    docs = docs.select("*", *[F.concat(F.lit(f"{n} of "), "doc_id").alias(n) for n in names])
+    for _, step in corpus_pipeline.STAGES[:-1]:
+        docs = step(spark, docs, None)
+        assert docs.columns[-len(names):] == names
+        docs = docs.cache()
+        for row in docs.collect():
+            assert [row[n] for n in names] == [f"{n} of {row['doc_id']}" for n in names]
+    assert docs.count() > 10

@@ -28,3 +28,11 @@ def test_odd_rows(spark):
     got = sharding.interleave(spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], kind), "source", "doc_id", 8)
     assert sorted(r["slot"] for r in got.collect()) == [0, 0, 0]
     assert len({r["shard"] for r in got.collect()}) == 3
+
+
+def test_columns_named_like_the_new_ones_stay(spark):
+    rows = spark.createDataFrame([(i, "s", f"old {i}", -i, i * 2) for i in range(10)],
+                                 "doc_id long, source string, shard string, slot long, `a.b` long")
+    got = sharding.interleave(rows, "source", "doc_id", 2)
+    assert got.columns == [*rows.columns, "shard_", "slot_"]
+    assert sorted(tuple(r)[:5] for r in got.collect()) == sorted(tuple(r) for r in rows.collect())
