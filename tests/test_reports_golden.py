@@ -8,7 +8,7 @@ from datetime import date
 from ratepress.plans import reports
 from ratepress.functions.dates import SUMMARY_LABEL
 
-from conftest import payload, publisher
+from landed_rows import payload, publisher
 
 JULY_RUN = date(2025, 7, 1)
 

@@ -12,7 +12,7 @@ from ratepress.plans.rejects import run_rejects
 from ratepress.sinks.workbooks import write_period_workbooks
 from ratepress.sources.xlsx import read_first_sheet
 
-from conftest import payload, publisher
+from landed_rows import payload, publisher
 
 KEYED_USD_ONLY = ('<table><tr><td>USD</td><td class="text-right"><span class="currency_exchange">4.1</span>'
                   '</td></tr></table>')

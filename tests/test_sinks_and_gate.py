@@ -17,7 +17,7 @@ from ratepress.sinks import workbooks as sinks
 from ratepress.sources import landing
 from ratepress.sources.xlsx import read_all_sheets, read_first_sheet, write_workbook
 
-from conftest import payload, publisher
+from landed_rows import payload, publisher
 
 
 def test_xlsx_writer_and_reader_round_trip():

@@ -12,7 +12,7 @@ from ratepress.plans import quotes as quote_plans
 from ratepress.plans import reports
 from ratepress.streaming import incremental
 
-from conftest import payload, publisher
+from landed_rows import payload, publisher
 
 HEADER = "Дата,EUR,USD\r\n"
 PARTIAL = "02.06.2025,,385.00\r\n16.06.2025,440.00,\"383,50\"\r\n01.07.2025,451.00,384.20\r\n"

@@ -10,7 +10,7 @@ from ratepress.plans.quotes import payload_rejects
 from ratepress.sources import landing, workbooks
 from ratepress.sources.xlsx import write_workbook
 
-from conftest import payload, publisher
+from landed_rows import payload, publisher
 
 
 def _period_workbook(periods, blank_last_eur_average=False):
