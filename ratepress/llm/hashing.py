@@ -43,3 +43,27 @@ def span_hashes(data: np.ndarray, codes: np.ndarray, first: np.ndarray, after: n
             part[:begun] *= np.array([pow(_BASE, low - f, 1 << 64) for f in first[a:a + begun].tolist()], np.uint64)
         out[a:b] += part
     return out
+
+
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LETTERS = np.arange(256) + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0)
+_CODES = np.random.default_rng(61).integers(1, 1 << 63, 256, dtype=np.uint64)[_LETTERS]
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of texts in one buffer, letters A-Z in lower case, and where they start and end."""
+    start, end = np.empty((2, len(data)), bool)
+    start[:1] = end[-1:] = True
+    gap = _SPACE[data]
+    start[1:], end[:-1] = gap[:-1], gap[1:]
+    edges = offsets[1:-1]
+    start[edges[edges < len(data)]] = end[edges[edges > 0] - 1] = True
+    first, after = np.flatnonzero(start & ~gap), np.flatnonzero(end & ~gap) + 1
+    del start, end, gap
+    return mix(span_hashes(data, _CODES, first, after) + (after - first).astype(np.uint64)), first, after
+
+
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting is far quicker here than np.unique, which hashes."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ratepress.llm.common import read_table, stage, utf8_batches, whole_row
 from ratepress.llm.components import components
-from ratepress.llm.hashing import BLOCK as HASHED, mix, span_hashes
+from ratepress.llm.hashing import BLOCK as HASHED, distinct, mix, words as word_hashes
 
 SKETCH = 32
 LEAST_SHARED = 12  # P(Binomial(32, 0.8) < 12) < 10^-7
@@ -30,26 +30,13 @@ LOW_BITS = 0x7FFFFFFF
 CELL = 20_000  # postings handled at once
 BLOCK = 8_000  # members of a list that one task sees from each side
 
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_LOWER = np.arange(256, dtype=np.uint8) + np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), 32, 0).astype(np.uint8)
-_CODES = np.random.default_rng(61).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
-
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int):
     """Yield each text's sorted distinct hashes of runs of `words` words, letters A-Z in lower case.
 
     A text with fewer words is one shingle; one without words has none.
     """
-    start, end = np.empty((2, len(data)), bool)
-    start[:1] = end[-1:] = True
-    gap = _SPACE[data]
-    start[1:], end[:-1] = gap[:-1], gap[1:]
-    edges = offsets[1:-1]
-    start[edges[edges < len(data)]] = end[edges[edges > 0] - 1] = True
-    first, after = np.flatnonzero(start & ~gap), np.flatnonzero(end & ~gap) + 1
-    del start, end, gap
-    word = mix(span_hashes(data, _CODES, first, after) + (after - first).astype(np.uint64))
-    del after
+    word, first, _ = word_hashes(data, offsets)
     run = np.zeros(max(0, len(word) - words + 1), np.uint64)
     for low in range(0, len(run), HASHED):
         part = run[low:low + HASHED]
@@ -58,7 +45,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int):
     bounds = np.searchsorted(first, offsets)
     for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
         if b - a >= words:
-            yield np.unique(run[a:b - words + 1])
+            yield distinct(run[a:b - words + 1])
         elif b > a:
             whole = np.uint64(b - a)
             for w in word[a:b]:
