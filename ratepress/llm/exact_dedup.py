@@ -132,4 +132,4 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     rows = docs.select(whole_row(docs).alias("row"), F.col("doc_id").alias("id"),
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha"))
     gone = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256"))
-    return rows.join(dropped, gone, "left_anti").select("row.*")
+    return rows.join(dropped.hint("merge"), gone, "left_anti").select("row.*")

@@ -151,5 +151,5 @@ def take_mix(docs: DataFrame) -> DataFrame:
                    cycle_weights)
     repeats = stage(mixed.groupBy("doc_id").agg(F.max("repeats").alias("repeats")).filter("repeats > 0"), "mix-repeats")
     rows = docs.select(whole_row(docs).alias("row"), F.col("doc_id").alias("id"))
-    return (rows.join(repeats, F.col("id").eqNullSafe(F.col("doc_id")))
+    return (rows.join(repeats.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")))
             .select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*"))

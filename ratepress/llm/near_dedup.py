@@ -244,4 +244,5 @@ def find_near_copies(spark, data_dir):
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The documents, in all their columns, without near copies of one with a smaller doc_id (five-word shingles, 80 %)."""
     dropped = stage(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "near-copies")
-    return docs.select(whole_row(docs).alias("row"), "doc_id").join(dropped, "doc_id", "left_anti").select("row.*")
+    return docs.select(whole_row(docs).alias("row"), "doc_id").join(
+        dropped.hint("merge"), "doc_id", "left_anti").select("row.*")
