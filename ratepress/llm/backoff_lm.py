@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ratepress.llm.common import read_table, stage, utf8_batches
 from ratepress.llm.hashing import mix, words
 
-CHUNK = 16 << 20  # bytes of text in a chunk
+CHUNK = 8 << 20  # bytes of text in a chunk
 CELL = 2_000_000  # n-grams that a cell takes, about
 BEGIN, END = np.uint64(0x9D3F5B1C2E7A4861), np.uint64(0x5A17C3E98B204D6F)  # stand before and after each text
 
@@ -145,7 +145,7 @@ def _ask(order: int, cells: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(cell[p.start]) for p in parts], pa.int64()),
                  pa.array([chunk["chunk"]] * len(parts), pa.int64()),
-                 pa.array([grams.keys[p].tobytes() for p in parts], pa.binary()),
+                 pa.array([pack_keys(grams.keys[p]) for p in parts], pa.binary()),
                  pa.array([counts[p].tobytes() for p in parts], pa.binary())], ["cell", "chunk", "keys", "counts"])
     return run
 
@@ -157,6 +157,16 @@ def _rows(batches):
             yield batch.slice(i, 1).to_pylist()[0]
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, the highest bytes of all first: these are mostly zero and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T[::-1].tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)[::-1]
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _cell(keys: np.ndarray, cells: int) -> np.ndarray:
     """Which of `cells` (a power of two) equal ranges of hashes each key falls in."""
     bits = cells.bit_length() - 1
@@ -166,7 +176,7 @@ def _cell(keys: np.ndarray, cells: int) -> np.ndarray:
 def _add_up(order: int):
     """Totals of a cell's n-grams for each chunk that asked; one more row, without a chunk, sums the cell up."""
     def run(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+        asked = [unpack_keys(k) for k in table.column("keys").to_pylist()]
         keys = np.concatenate(asked)
         counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32)
         sort = np.argsort(keys)

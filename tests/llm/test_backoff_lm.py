@@ -71,3 +71,10 @@ def test_held_out_copies_gain_from_longer_histories(spark, documents):
     texts = [f"word{i % 7} follows word{i % 5} and then word{i % 7} again" for i in range(60)]
     got = backoff_lm.score_texts(documents(texts), F.col("doc_id") % 6 != 0).filter("not trains").collect()
     assert len(got) == 10 and all(r["score"] > r["base_score"] + 1 for r in got)
+
+
+def test_packed_keys_come_back():
+    import numpy as np
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 1000, dtype=np.uint64))
+    assert (backoff_lm.unpack_keys(backoff_lm.pack_keys(keys)) == keys).all()
+    assert len(backoff_lm.unpack_keys(b"")) == 0
