@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from ratepress.llm.common import read_table, stage, utf8_batches
 from ratepress.llm.hashing import mix, words
 
-CHUNK = 8 << 20  # bytes of text in a chunk
-CELL = 2_000_000  # n-grams that a cell takes, about
+CHUNK = 4 << 20  # bytes of text in a chunk
+CELL = 1_000_000  # n-grams that a cell takes, about
 BEGIN, END = np.uint64(0x9D3F5B1C2E7A4861), np.uint64(0x5A17C3E98B204D6F)  # stand before and after each text
 
 PACKED = pa.schema([("chunk", pa.int64()), ("row", pa.list_(pa.int64())), ("doc_id", pa.list_(pa.int64())),
