@@ -75,7 +75,7 @@ def latest_landings(spark, data_dir):
 def payload_rejects(spark, data_dir):
     """Last landings that yield no usable quote."""
     p, pub, _ = _inputs(spark, data_dir)
-    return quote_plans.payload_rejects(p, pub)
+    return reject_plans.payload_rejects(p, pub).drop("request_date")
 
 
 def landing_latency(spark, data_dir):
@@ -114,11 +114,12 @@ extract_wide_csv = _extract("wide_csv")
 extract_long_csv = _extract("long_csv")
 
 
-def workbook_cells(spark, data_dir):
-    """Non-empty cells of the first sheet of every usable workbook."""
+def workbook_cells(spark, data_dir, out=None):
+    """Non-empty cells of the first sheet of every usable workbook; unreadable workbooks are written as rejects."""
     p, pub, _ = _inputs(spark, data_dir)
-    cells, _ = workbooks.workbook_cells(p, pub)
-    return cells
+    rows = table_sinks.write_tagged(workbooks.workbook_cells_with_errors(p, pub), F.col("error").isNotNull(),
+                                    f"{out or run_dir(spark, 'workbook_cells')}/cells")
+    return rows.filter("not rejected").drop("error", "rejected")
 
 
 def flatten_header(spark, data_dir):
@@ -128,11 +129,12 @@ def flatten_header(spark, data_dir):
     return workbooks.flatten_header(cells)
 
 
-def normalised_quotes(spark, data_dir):
-    """Clean long quotes of the latest usable landing of every request."""
+def normalised_quotes(spark, data_dir, out=None):
+    """Clean long quotes of the latest usable landing of every request; the others are written as rejects."""
     p, pub, _ = _inputs(spark, data_dir)
-    q, _ = quote_plans.normalised_quotes(p, pub)
-    return q
+    rows = table_sinks.write_tagged(quote_plans.tagged_quotes(records.parse_payloads(p, pub)), F.col("reason").isNotNull(),
+                                    f"{out or run_dir(spark, 'normalised_quotes')}/quotes")
+    return rows.filter("not rejected").select(*quote_plans.NORMALISED_COLUMNS)
 
 
 def rate_revisions(spark, data_dir):
@@ -148,8 +150,7 @@ def rate_revisions(spark, data_dir):
 
 def _quotes(spark, data_dir):
     p, pub, _ = _inputs(spark, data_dir)
-    q, _ = quote_plans.normalised_quotes(p, pub)
-    return q, pub
+    return quote_plans.normalised_quotes(p, pub), pub
 
 
 def pivot_rates(spark, data_dir):
@@ -242,30 +243,31 @@ def align_currencies(spark, data_dir):
                         F.col("usd_raw_rate").alias("usd_raw"), F.col("eur_raw_rate").alias("eur_raw"))
 
 
-def align_by_position(spark, data_dir):
-    """USD and EUR quotes of per-currency pages paired by order."""
+def align_by_position(spark, data_dir, out=None):
+    """USD and EUR quotes of per-currency pages paired by order; months whose counts differ are written as rejects."""
     p, pub, _ = _inputs(spark, data_dir)
     parsed = quote_plans.chosen_payloads(records.parse_payloads(p, pub, ["class_cells", "class_rows"]))
     q = records.explode_quotes(parsed).withColumn(
         "date_from", F.when(F.col("layout") == "class_cells", F.lit("EUR")).otherwise(F.lit("USD")))
-    pairs, _ = align.align_by_position(q)
-    return pairs
+    pairs, mismatches = align.align_by_position(q)
+    rows = table_sinks.write_tagged(pairs.unionByName(mismatches, allowMissingColumns=True), F.col("usd_rows").isNotNull(),
+                                    f"{out or run_dir(spark, 'align_by_position')}/pairs")
+    return rows.filter("not rejected").select(*pairs.columns)
 
 
 # ------------------------------------------------------------------ reports
 
-def _written(spark, built, months, out):
-    """Write a report, replacing only `months`, and its rejects under `out`; return the months written."""
-    table_sinks.write_report(built.report, months, f"{out}/report")
-    table_sinks.write_rejects(built.rejects, f"{out}/rejects")
-    return (table_sinks.read_partitioned(spark, f"{out}/report", schemas.REPORT, "row_no")
-            .join(months, ["source", "month"], "left_semi").select(*schemas.REPORT_COLUMNS))
+def _written(built, months, out):
+    """Write a report and its rejects under `out`, replacing only `months`; return the report's rows."""
+    rows = table_sinks.write_report(built.report, months, f"{out}/report")
+    table_sinks.write_rejects(built.rejects, months, f"{out}/rejects")
+    return rows
 
 
 def _report(layout):
     def job(spark, data_dir, out=None):
         p, pub, w = _inputs(spark, data_dir)
-        return _written(spark, reports.report_layout(p, pub, w, layout), window_plans.asked_months(w, pub, [layout]),
+        return _written(reports.report_layout(p, pub, w, layout), window_plans.asked_months(w, pub, [layout]),
                         out or run_dir(spark, f"report_{layout}"))
     job.__name__ = f"report_{layout}"
     job.__doc__ = f"Monthly USD/EUR report of every {layout} source."
@@ -290,7 +292,7 @@ def report_long_csv_positional(spark, data_dir, out=None):
     built.report = materialize(built.report, spark, "positional")
     # Padding days stay under their own months, which nobody need have asked for.
     months = window_plans.asked_months(w, pub, ["long_csv"]).union(built.report.select("source", "month")).distinct()
-    return _written(spark, built, months, out or run_dir(spark, "report_long_csv_positional"))
+    return _written(built, months, out or run_dir(spark, "report_long_csv_positional"))
 
 
 def cross_rate_spread(spark, data_dir):
@@ -321,7 +323,7 @@ def currency_movements(spark, data_dir):
 def rejects_by_reason(spark, data_dir):
     """Rejects of the all-sources run counted per source and reason."""
     p, pub, w = _inputs(spark, data_dir)
-    return reports.rejects_by_reason(reports.report_daily_sources(p, pub, w).rejects)
+    return reject_plans.rejects_by_reason(reports.report_daily_sources(p, pub, w).rejects)
 
 
 def faithful_reports(spark, data_dir):
@@ -354,9 +356,9 @@ def report_all_sources(spark, data_dir, out=None):
     p, pub, w = _inputs(spark, data_dir)
     out = out or run_dir(spark, "all_sources")
     daily = reports.report_daily_sources(p, pub, w)
-    asked = reports.asked_landings(p, window_plans.asked_months(w, pub, ["period_workbook"]))
-    daily.rejects = daily.rejects.unionByName(reject_plans.workbook_rejects(asked, pub).drop("month"))
-    report = _written(spark, daily, window_plans.asked_months(w, pub, schemas.DAILY_LAYOUTS), out)
+    asked = window_plans.asked_landings(p, window_plans.asked_months(w, pub, ["period_workbook"]))
+    daily.rejects = daily.rejects.unionByName(reject_plans.workbook_rejects(asked, pub))
+    report = _written(daily, window_plans.asked_months(w, pub), out)
     periods = workbooks.period_rates(p, _period_sources(pub, w), last_n=12)
     periods.drop("row_no").write.mode("overwrite").parquet(f"{out}/period_rates")
     return report
@@ -368,7 +370,7 @@ def run_summary(spark, data_dir):
     months = window_plans.report_months(w).select("source", "month")
     rep = reports.report_daily_sources(p, pub, w).report
     detail = rep.groupBy("source", "month").agg(F.count(F.when(~F.col("is_summary"), 1)).alias("detail_rows"))
-    rej = (quote_plans.payload_rejects(p, pub).join(p.select("payload_id", "request_date"), "payload_id")
+    rej = (reject_plans.payload_rejects(p, pub)
            .select("source", F.trunc("request_date", "MM").alias("month"))
            .groupBy("source", "month").agg(F.count(F.lit(1)).alias("rejects")))
     return (months.join(detail, ["source", "month"], "left").join(rej, ["source", "month"], "left")
@@ -395,9 +397,10 @@ def write_period_workbook(spark, data_dir, out=None):
 
 # ------------------------------------------------------------------ incremental
 
-def _stream_paths(spark, name):
-    base = run_dir(spark, name)
-    return base, f"{base}/target", f"{base}/store", f"{base}/checkpoint"
+def _stream_paths(spark, name, out):
+    """Target, store and checkpoint; a folder `out` of the caller's lets a later call go on where this one ends."""
+    base = out or run_dir(spark, name)
+    return f"{base}/target", f"{base}/store", f"{base}/checkpoint"
 
 
 def _payload_files(data_dir):
@@ -405,54 +408,51 @@ def _payload_files(data_dir):
     return d if d.endswith(".parquet") else f"{d}/payloads*.parquet"
 
 
-def refresh_monthly_reports(spark, data_dir):
+def refresh_monthly_reports(spark, data_dir, out=None):
     """The all-sources report kept current by a stream of landed payloads."""
     _, pub, w = _inputs(spark, data_dir)
-    _, target, store, ck = _stream_paths(spark, "refresh_reports")
+    target, store, ck = _stream_paths(spark, "refresh_reports", out)
     q = incremental.refresh_monthly_reports(spark, incremental.payload_stream(spark, _payload_files(data_dir)),
                                             pub, w, target, store, ck)
     q.awaitTermination()
-    return table_sinks.read_partitioned(spark, target, schemas.REPORT, "row_no")
+    return spark.read.schema(schemas.REPORT).parquet(target).select(*schemas.REPORT_COLUMNS)
 
 
-def stream_monthly_means(spark, data_dir):
+def stream_monthly_means(spark, data_dir, out=None):
     """Monthly means kept current by a stream of landed payloads."""
     _, pub, _ = _inputs(spark, data_dir)
-    _, target, store, ck = _stream_paths(spark, "stream_means")
+    target, store, ck = _stream_paths(spark, "stream_means", out)
     q = incremental.stream_monthly_means(spark, incremental.payload_stream(spark, _payload_files(data_dir)),
                                          pub, target, store, ck)
     q.awaitTermination()
-    return spark.read.parquet(target).filter("source is not null").select(
-        "source", "currency", "month", "mean", "n_rows", "n_values")
+    return spark.read.parquet(target).select("source", "currency", "month", "mean", "n_rows", "n_values")
 
 
-def stream_quarantine(spark, data_dir):
+def stream_quarantine(spark, data_dir, out=None):
     """Quarantine of unusable landings built from a stream."""
     _, pub, _ = _inputs(spark, data_dir)
-    _, target, _, ck = _stream_paths(spark, "stream_quarantine")
+    target, _, ck = _stream_paths(spark, "stream_quarantine", out)
     q = incremental.stream_quarantine(spark, incremental.payload_stream(spark, _payload_files(data_dir)), pub,
                                       target, ck)
     q.awaitTermination()
     return spark.read.parquet(target).select("payload_id", "source", "status", "reason")
 
 
-def stream_latest_rates(spark, data_dir):
+def stream_latest_rates(spark, data_dir, out=None):
     """Newest official rate per JSON source and currency, from a stream."""
     _, pub, _ = _inputs(spark, data_dir)
-    _, target, _, ck = _stream_paths(spark, "stream_latest")
+    target, _, ck = _stream_paths(spark, "stream_latest", out)
     q = incremental.stream_latest_rates(spark, incremental.payload_stream(spark, _payload_files(data_dir)), pub,
                                         target, ck)
     q.awaitTermination()
     return spark.read.parquet(target).select("source", "currency", "rate_date", "rate", "fetched_at")
 
 
-def upsert_daily_rates(spark, data_dir):
-    """Daily USD/EUR table maintained by merging landings batch by batch (one batch per request month)."""
+def upsert_daily_rates(spark, data_dir, out=None, batches=4):
+    """Daily USD/EUR table maintained by merging landings in `batches` lots of request months."""
     p, pub, _ = _inputs(spark, data_dir)
-    _, table, store, _ = _stream_paths(spark, "upsert_daily")
-    months = [r["m"] for r in p.select(F.trunc("request_date", "MM").alias("m")).distinct().orderBy("m").collect()]
-    batches = max(1, min(4, len(months)))
+    table, store, _ = _stream_paths(spark, "upsert_daily", out)
+    lot = F.pmod(F.months_between(F.trunc("request_date", "MM"), F.lit("1970-01-01").cast("date")).cast("int"), F.lit(batches))
     for i in range(batches):
-        part = months[i::batches]
-        incremental.merge_daily_rates(spark, p.filter(F.trunc("request_date", "MM").isin(part)), pub, store, table)
-    return spark.read.parquet(table).filter("source is not null").select("source", "rate_date", "usd_rate", "eur_rate")
+        incremental.merge_daily_rates(spark, p.filter(lot == i), pub, store, table)
+    return spark.read.parquet(table).select("source", "rate_date", "usd_rate", "eur_rate")

@@ -22,13 +22,14 @@ def align_currencies(quotes: DataFrame, cols=("payload_id", "pos", "raw_rate"))
     return usd.join(eur, ["source", "rate_date"], "full")
 
 
-def align_by_position(quotes: DataFrame, date_side: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def align_by_position(quotes: DataFrame, keep=()) -> tuple[DataFrame, DataFrame]:
     """Pair USD and EUR rows of a (source, request_date) by their order (page, pos).
 
     Returns (pairs, mismatches).  `quotes` needs source, request_date, currency,
     page, pos, rate_date, raw_rate and `date_from` ('USD' or 'EUR'), the side
     whose date a pair takes.  A (source, request_date) whose two counts differ
-    gives no pairs and one mismatch row with both counts.
+    gives no pairs and one mismatch row with both counts.  `keep` names further
+    columns of the USD rows that a pair takes over.
     """
     key = ["source", "request_date"]
     numbered = quotes.withColumn(
@@ -36,12 +37,12 @@ def align_by_position(quotes: DataFrame, date_side: DataFrame | None = None) ->
     counts = (numbered.groupBy(*key).agg(F.count(F.when(F.col("currency") == "USD", 1)).alias("usd_rows"),
                                          F.count(F.when(F.col("currency") == "EUR", 1)).alias("eur_rows")))
     usd = numbered.filter(F.col("currency") == "USD").select(
-        *key, "n", "date_from", F.col("rate_date").alias("usd_date"), F.col("raw_rate").alias("usd_raw"))
+        *key, "n", "date_from", *keep, F.col("rate_date").alias("usd_date"), F.col("raw_rate").alias("usd_raw"))
     eur = numbered.filter(F.col("currency") == "EUR").select(
         *key, "n", F.col("rate_date").alias("eur_date"), F.col("raw_rate").alias("eur_raw"))
     equal = counts.filter(F.col("usd_rows") == F.col("eur_rows")).select(*key)
     pairs = (usd.join(eur, [*key, "n"]).join(equal, key, "left_semi")
              .select(*key, "n", F.when(F.col("date_from") == "USD", F.col("usd_date"))
-                     .otherwise(F.col("eur_date")).alias("rate_date"), "usd_raw", "eur_raw"))
+                     .otherwise(F.col("eur_date")).alias("rate_date"), "usd_raw", "eur_raw", *keep))
     mismatches = counts.filter(F.col("usd_rows") != F.col("eur_rows"))
     return pairs, mismatches

@@ -1,34 +1,21 @@
-"""Clean long quotes from the latest usable landing of every request, and rejects."""
+"""Clean long quotes from the latest usable landing of every request, and what they leave out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratepress.plans.rejects import BAD_DATE, MISSING_CURRENCY, lacks_currency
 from ratepress.schemas import QUOTE_COLUMNS
-from ratepress.sources.landing import REQUEST_KEY, has_body, last_landings
+from ratepress.sources.landing import newest_per_request
 from ratepress.sources.records import RECORD_LAYOUTS, explode_quotes, parse_payloads
 
 NORMALISED_COLUMNS = ["payload_id", "pos", "currency", "source", "page", "rate_date", "raw_rate", "rate"]
 
-# Reject reasons.
-UNPARSED_DATE = "unparsed_date"
-MISSING_CURRENCY = "missing_currency"
-NO_QUOTES = "no_quotes"
-BAD_STATUS = "bad_status"
-EMPTY_BODY = "empty_body"
-
 
 def extract_layout(payloads: DataFrame, publishers: DataFrame, layout: str) -> DataFrame:
     """Every quote record of every usable landing of one layout, repeated landings included."""
     return explode_quotes(parse_payloads(payloads, publishers, [layout])).select(*QUOTE_COLUMNS)
 
 
-def newest_per_request(parsed: DataFrame, order: tuple[str, ...] = ("fetched_at", "payload_id")) -> DataFrame:
-    """The landing of each request that comes last by the columns `order`."""
-    columns = parsed.columns
-    newest = F.max_by(F.struct(*columns), F.struct(*order))
-    return parsed.groupBy(*[F.col(c).alias(f"_{c}") for c in REQUEST_KEY]).agg(newest.alias("_row")).select("_row.*")
-
-
 def chosen_payloads(parsed: DataFrame) -> DataFrame:
     """Keep parsed landings that are the latest usable landing of their request.
 
@@ -38,56 +25,23 @@ def chosen_payloads(parsed: DataFrame) -> DataFrame:
     return newest_per_request(parsed.filter(F.col("usable")))
 
 
-def reject_rows(df: DataFrame, reason, raw, pos=None) -> DataFrame:
-    """Rows of the shared rejects schema: source, url, pos, reason, raw."""
-    return df.select("source", "url",
-                     (pos if pos is not None else F.lit(None)).cast("int").alias("pos"),
-                     reason.cast("string").alias("reason"), raw.cast("string").alias("raw"))
-
+def tagged_quotes(parsed: DataFrame) -> DataFrame:
+    """Quotes of the latest usable landing of each request; `reason` tells why one is no clean quote.
 
-def normalised_quotes(payloads: DataFrame, publishers: DataFrame,
-                      layouts: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(quotes, rejects) over every daily-rate layout.
-
-    Quotes come only from the latest usable landing of each request.  Records
-    without a parseable date go to rejects, as does a keyed_value page lacking
-    USD or EUR (both of its records are dropped).  Repeated dates and
-    unparseable rates stay.
+    That is a record without a readable date, or one of a keyed_value page that
+    lacks USD or EUR.  Repeated dates and unparseable rates are clean.
     """
-    parsed = chosen_payloads(parse_payloads(payloads, publishers, layouts or RECORD_LAYOUTS))
-    complete = F.when(F.col("layout") == "keyed_value", F.size("records") == 2).otherwise(F.lit(True))
-    parsed = parsed.withColumn("complete", complete)
-    rows = explode_quotes(parsed, keep=["complete"])
-    good = rows.filter(F.col("complete") & F.col("rate_date").isNotNull()).select(*NORMALISED_COLUMNS)
-    bad_dates = reject_rows(rows.filter(F.col("complete") & F.col("rate_date").isNull()), F.lit(UNPARSED_DATE),
-                            F.col("raw_date"), F.col("pos"))
-    incomplete = reject_rows(parsed.filter(~F.col("complete")), F.lit(MISSING_CURRENCY),
-                             F.col("request_date").cast("string"))
-    return good, bad_dates.unionByName(incomplete)
+    partial = (F.col("layout") == "keyed_value") & lacks_currency()
+    rows = explode_quotes(chosen_payloads(parsed).withColumn("partial", partial), keep=["partial"])
+    reason = F.when(F.col("partial"), F.lit(MISSING_CURRENCY)).when(F.col("rate_date").isNull(), F.lit(BAD_DATE))
+    return rows.select(*NORMALISED_COLUMNS, "url", "raw_date", reason.alias("reason"))
 
 
-def payload_rejects(payloads: DataFrame, publishers: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """The last landing of each request when it yields no usable quote.
+def clean(tagged: DataFrame) -> DataFrame:
+    """The quotes that have no reason against them."""
+    return tagged.filter("reason is null").select(*NORMALISED_COLUMNS)
 
-    Reasons: bad_status, empty_body, missing_currency (a keyed_value page
-    lacking USD or EUR) and no_quotes (no record with a rate text).  `parsed`
-    may pass in every landing already parsed (`all_landings`), so the bodies
-    are not read again.
-    """
-    info_cols = ["payload_id", "layout", F.size("records").alias("n_records"),
-                 F.size(F.filter("records", lambda r: r["raw_rate"].isNotNull())).alias("n_quotes")]
-    if parsed is not None:
-        last = newest_per_request(parsed)
-        joined = last.select(*info_cols, "source", "url", "status",
-                             (F.col("usable") | (F.col("status") != 200)).alias("has_body"))
-    else:
-        meta = payloads.select("payload_id", "source", "url", "status", has_body(F.col("body")).alias("has_body"))
-        last = meta.join(last_landings(payloads).select("payload_id"), "payload_id", "left_semi")
-        info = parse_payloads(payloads, publishers).select(*info_cols)
-        joined = last.join(info, "payload_id", "left")
-    reason = (F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit(BAD_STATUS))
-              .when(~F.col("has_body"), F.lit(EMPTY_BODY))
-              .when((F.col("layout") == "keyed_value") & (F.col("n_records") < 2), F.lit(MISSING_CURRENCY))
-              .when(F.col("n_quotes") == 0, F.lit(NO_QUOTES)))
-    return (joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select("payload_id", "source", "url", "reason"))
+
+def normalised_quotes(payloads: DataFrame, publishers: DataFrame, layouts: list[str] | None = None) -> DataFrame:
+    """Clean quotes over every daily-rate layout."""
+    return clean(tagged_quotes(parse_payloads(payloads, publishers, layouts or RECORD_LAYOUTS)))

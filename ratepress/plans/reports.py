@@ -3,18 +3,18 @@
 Every report has the same shape: per (source, month) the detail rows in date
 order numbered from 1, then one summary row whose date reads
 'Среднее за месяц' and whose rates are the month's exact means rounded half up
-to four decimals ('nan' when nothing parses).  Layouts differ only in how
-detail rows are built from the chosen landings:
-
-- fixed_cells, keyed_value: one page per day holding both currencies;
-- table_rows, scoped_rows: one row per table row of the month's pages;
-- class_cells, class_rows: per-currency pages joined on date;
-- json_rate: one row per calendar day, from per-day per-currency objects;
-- wide_csv: a padded file filled day by day as text, cut to the month;
-- long_csv: a padded long file pivoted, averaged, filled and cut.
-
-Detail rows are hash-partitioned by (source, month) once; numbering, the
-summary aggregate and the union reuse that partitioning.
+to four decimals ('nan' when nothing parses).  Layouts differ in what pairs a
+USD with a EUR quote:
+
+- fixed_cells, keyed_value: the page, one for each day;
+- table_rows, scoped_rows: the line of the page;
+- class_cells, class_rows: the date, every USD quote of it with every EUR quote;
+- json_rate: the date, on every calendar day of the month;
+- wide_csv, long_csv: the date, in a padded file filled day by day and cut to
+  the month, as text or as averaged values.
+
+All but the files are paired by one aggregation, whatever their layout, so a run
+over every source reads its quotes twice, not once for each layout.
 """
 
 from dataclasses import dataclass
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from ratepress.functions.dates import SUMMARY_LABEL, day_range, format_dmy, month_end, month_label, month_start
 from ratepress.functions.numbers import mean_text, plain_decimal_text, rounded_mean
-from ratepress.functions.text import rate_text_to_number
-from ratepress.operators.align import align_currencies
-from ratepress.plans.quotes import UNPARSED_DATE, chosen_payloads, payload_rejects, reject_rows
-from ratepress.plans.windows import asked_months
+from ratepress.functions.text import rate_text_to_number, strip_grouping
+from ratepress.operators.align import align_by_position
+from ratepress.plans.rejects import COUNT_MISMATCH, DROPPED, decide, page_rejects
+from ratepress.plans.windows import asked_landings, asked_months
 from ratepress.schemas import DAILY_LAYOUTS, REPORT_COLUMNS
 from ratepress.session import materialize
 from ratepress.sources.records import explode_quotes, parse_payloads
@@ -38,13 +38,14 @@ EXCHANGE_RATE_HEADER = ["date", "exchange_rate_USD", "exchange_rate_EUR"]
 RATE_HEADER = ["date", "usd_rate", "eur_rate"]
 EXCHANGE_RATE_LAYOUTS = ["fixed_cells", "table_rows", "class_cells"]
 
+PAGE_LAYOUTS = ["fixed_cells", "keyed_value"]
+LINE_LAYOUTS = ["table_rows", "scoped_rows"]
+CLASS_LAYOUTS = ["class_cells", "class_rows"]
+FILE_LAYOUTS = ["wide_csv", "long_csv"]
+
 # Layouts whose detail rows belong to the month of their own date rather than
 # to the month of the request.
-DATE_MONTH_LAYOUTS = ["table_rows", "scoped_rows", "class_cells", "class_rows"]
-
-MISSING_ROW = "missing_row"
-COUNT_MISMATCH = "count_mismatch"
-REPEATED_DATE = "repeated_date"
+DATE_MONTH_LAYOUTS = LINE_LAYOUTS + CLASS_LAYOUTS
 
 DETAIL_COLUMNS = ["source", "month", "rate_date", "o1", "o2", "o3", "o4", "date", "usd_rate", "eur_rate",
                   "usd_value", "eur_value"]
@@ -52,7 +53,7 @@ DETAIL_COLUMNS = ["source", "month", "rate_date", "o1", "o2", "o3", "o4", "date"
 
 @dataclass
 class Report:
-    """A report table and the rejects produced while building it."""
+    """A report table and the rejects (source, url, month, pos, reason, raw) found while building it."""
     report: DataFrame
     rejects: DataFrame
 
@@ -62,10 +63,6 @@ def header_for(layout: str) -> list[str]:
     return EXCHANGE_RATE_HEADER if layout in EXCHANGE_RATE_LAYOUTS else RATE_HEADER
 
 
-def _empty_rejects(df: DataFrame) -> DataFrame:
-    return reject_rows(df.limit(0), F.lit(None), F.lit(None))
-
-
 def _value(text: Column) -> Column:
     return rate_text_to_number(text, F.col("decimal_mark"), F.col("grouping_mark"))
 
@@ -111,282 +108,146 @@ def finish(detail: DataFrame, float_means: bool = False) -> DataFrame:
     return rows.unionByName(summary).withColumn("sheet", month_label(F.col("month"))).select(*REPORT_COLUMNS)
 
 
-def _detail(df: DataFrame, rate_date, o1, o2, o3, o4, date, usd_text, eur_text, usd_value, eur_value) -> DataFrame:
-    return df.select("source", "month", rate_date.alias("rate_date"), o1.alias("o1"), o2.alias("o2"),
-                     o3.alias("o3"), o4.alias("o4"), date.alias("date"), usd_text.alias("usd_rate"),
-                     eur_text.alias("eur_rate"), usd_value.alias("usd_value"), eur_value.alias("eur_value"))
-
-
-def _pick(currency: str) -> Column:
-    """The first (page, pos) record of a currency in a group, as (raw_rate, rate)."""
-    return F.min(F.when(F.col("currency") == currency, F.struct("page", "pos", "raw_rate", "rate")))
-
-
-# --------------------------------------------------------------------------- inputs
-
-def chosen_quotes(parsed: DataFrame, payloads: DataFrame, publishers: DataFrame, windows: DataFrame,
-                  layouts: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(quotes, months): long records of the latest usable landing of each request
-    whose request month is asked for, and the asked (source, month) pairs.
-
-    Every layout's grouping, numbering and summary keys start with
-    (source, month), so each layout shuffles its own quotes once.
+# --------------------------------------------------------------------------- detail rows
+
+def report_quotes(decided: DataFrame) -> DataFrame:
+    """Quotes of the decided landings that reports use, each with the month it is reported in."""
+    used = decided.filter(F.col("usable") & ~F.coalesce(F.col("reason").isin(DROPPED), F.lit(False)))
+    quotes = explode_quotes(used, empty_fields=True).filter("rate_date is not null")
+    dated = F.when(F.col("layout").isin(DATE_MONTH_LAYOUTS), F.col("rate_date")).otherwise(F.col("request_date"))
+    return quotes.withColumn("month", month_start(dated))
+
+
+def paired_rows(quotes: DataFrame, months: DataFrame, publishers: DataFrame) -> DataFrame:
+    """Detail rows of every layout that is no file: USD and EUR quotes paired by page, line or date."""
+    layout = F.col("layout")
+    said = quotes.select(
+        "source", "month", "layout", "rate_date",
+        F.when(layout.isin(PAGE_LAYOUTS + LINE_LAYOUTS), F.col("payload_id")).alias("paper"),
+        F.when(layout.isin(LINE_LAYOUTS), F.col("pos")).alias("line"), "raw_date",
+        "currency", F.struct("page", "pos", "raw_rate", "rate").alias("quote"))
+    calendar = months.join(publishers.filter("layout = 'json_rate'").select("source", "layout"), "source").select(
+        "source", "month", "layout", F.explode(day_range(F.col("month"), month_end(F.col("month")))).alias("rate_date"))
+
+    def side(currency):
+        found = F.array_sort(F.collect_list(F.when(F.col("currency") == currency, F.col("quote"))))
+        return F.when(layout.isin(CLASS_LAYOUTS), found).otherwise(F.slice(found, 1, 1))
+
+    pairs = (said.unionByName(calendar, allowMissingColumns=True).repartition("source", "month")
+             .groupBy("source", "month", "layout", "rate_date", "paper", "line")
+             .agg(F.first("raw_date", ignorenulls=True).alias("raw_date"), side("USD").alias("usd"), side("EUR").alias("eur"))
+             .withColumn("usd", F.explode_outer("usd")).withColumn("eur", F.explode_outer("eur")))
+    text = lambda c: F.when(layout == "scoped_rows", strip_grouping(F.col(f"{c}.raw_rate"))).otherwise(F.col(f"{c}.raw_rate"))
+    date = F.when(layout == "table_rows", F.col("raw_date")).otherwise(format_dmy(F.col("rate_date")))
+    return pairs.select(
+        "source", "month", "rate_date", F.coalesce("usd.page", "eur.page").alias("o1"),
+        F.coalesce("usd.pos", "eur.pos").alias("o2"), F.col("eur.page").alias("o3"), F.col("eur.pos").alias("o4"),
+        date.alias("date"), text("usd").alias("usd_rate"), text("eur").alias("eur_rate"),
+        F.col("usd.rate").alias("usd_value"), F.col("eur.rate").alias("eur_value"))
+
+
+def file_rows(quotes: DataFrame, positional: bool) -> DataFrame:
+    """Detail rows of the padded monthly files, one for every day of the file's series.
+
+    wide_csv carries the last non-empty text of each currency.  long_csv averages
+    repeated (date, currency) quotes to 8 decimals and carries the average,
+    written without trailing zeros.  A series runs from its file's first to its
+    last dated line, whatever that line's values, and is cut to the file's month.
+    In positional mode a long_csv series loses its first and last day instead,
+    and every other day stays under its own month.
     """
-    months = asked_months(windows, publishers, layouts)
-    wanted = (chosen_payloads(parsed).withColumn("month", month_start(F.col("request_date")))
-              .join(months, ["source", "month"], "left_semi").drop("month"))
-    quotes = explode_quotes(wanted, empty_fields=True)
-    row_month = F.when(F.col("layout").isin(DATE_MONTH_LAYOUTS), month_start(F.col("rate_date"))).otherwise(
-        month_start(F.col("request_date")))
-    return quotes.withColumn("month", row_month), months
-
-
-# --------------------------------------------------------------------------- layouts
-
-def _same_page_pairs(q: DataFrame, months: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """fixed_cells / keyed_value: a page per day whose USD and EUR records pair up."""
-    g = (q.groupBy("source", "month", "decimal_mark", "grouping_mark", "payload_id", "url", "request_date", "page")
-         .agg(_pick("USD").alias("usd"), _pick("EUR").alias("eur")))
-    both = g.filter(F.col("usd").isNotNull() & F.col("eur").isNotNull())
-    detail = _detail(both, F.col("request_date"), F.col("page"), F.least(F.col("usd.pos"), F.col("eur.pos")),
-                     F.lit(0), F.lit(0), format_dmy(F.col("request_date")), F.col("usd.raw_rate"),
-                     F.col("eur.raw_rate"), F.col("usd.rate"), F.col("eur.rate"))
-    missing = reject_rows(g.filter(F.col("usd").isNull() | F.col("eur").isNull()), F.lit(MISSING_ROW),
-                          F.col("request_date").cast("string"))
-    return detail, missing
-
-
-def _table_pairs(q: DataFrame, strip_commas: bool, reformat_date: bool) -> tuple[DataFrame, DataFrame]:
-    """table_rows / scoped_rows: each page row holds date, USD and EUR."""
-    dated = q.filter(F.col("rate_date").isNotNull())
-    g = (dated.groupBy("source", "month", "decimal_mark", "grouping_mark", "payload_id", "page", "pos", "raw_date",
-                       "rate_date")
-         .agg(_pick("USD").alias("usd"), _pick("EUR").alias("eur")))
-    usd_text, eur_text = F.col("usd.raw_rate"), F.col("eur.raw_rate")
-    if strip_commas:
-        usd_text, eur_text = F.replace(usd_text, F.lit(","), F.lit("")), F.replace(eur_text, F.lit(","), F.lit(""))
-    date = format_dmy(F.col("rate_date")) if reformat_date else F.col("raw_date")
-    detail = _detail(g, F.col("rate_date"), F.col("page"), F.col("pos"), F.lit(0), F.lit(0), date, usd_text,
-                     eur_text, F.col("usd.rate"), F.col("eur.rate"))
-    bad = q.filter(F.col("rate_date").isNull()).dropDuplicates(["payload_id", "pos"])
-    return detail, reject_rows(bad, F.lit(UNPARSED_DATE), F.col("raw_date"), F.col("pos"))
-
-
-def _class_pairs(q: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """class_cells / class_rows: per-currency pages joined on date."""
-    cols = ("page", "pos", "raw_rate", "rate", "decimal_mark")
-    pairs = align_currencies(q, cols)
-    detail_in = pairs.withColumn("month", month_start(F.col("rate_date")))
-    detail = _detail(detail_in, F.col("rate_date"), F.coalesce(F.col("usd_page"), F.col("eur_page")),
-                     F.coalesce(F.col("usd_pos"), F.col("eur_pos")), F.coalesce(F.col("eur_page"), F.lit(0)),
-                     F.coalesce(F.col("eur_pos"), F.lit(0)), format_dmy(F.col("rate_date")),
-                     F.col("usd_raw_rate"), F.col("eur_raw_rate"), F.col("usd_rate"), F.col("eur_rate"))
-    bad = q.filter(F.col("rate_date").isNull())
-    return detail, reject_rows(bad, F.lit(UNPARSED_DATE), F.col("raw_date"), F.col("pos"))
-
-
-def _class_positional(q: DataFrame, date_from: str) -> tuple[DataFrame, DataFrame]:
-    """Per-currency pages paired by order, not by date; a count mismatch drops the source-month."""
-    key = ["source", "request_date"]
-    numbered = q.withColumn("n", F.row_number().over(
-        Window.partitionBy(*key, "currency").orderBy("page", "pos")))
-    counts = numbered.groupBy(*key).agg(F.count(F.when(F.col("currency") == "USD", 1)).alias("usd_rows"),
-                                        F.count(F.when(F.col("currency") == "EUR", 1)).alias("eur_rows"))
-    side = ["source", "request_date", "n", "page", "pos", "raw_rate", "rate", "rate_date"]
-    usd = numbered.filter(F.col("currency") == "USD").select(*[F.col(c).alias("u_" + c) for c in side])
-    eur = numbered.filter(F.col("currency") == "EUR").select(*[F.col(c).alias("e_" + c) for c in side])
-    pairs = usd.join(eur, (F.col("u_source") == F.col("e_source")) & (F.col("u_request_date") == F.col("e_request_date"))
-                     & (F.col("u_n") == F.col("e_n")))
-    pairs = pairs.join(counts.filter(F.col("usd_rows") == F.col("eur_rows")).select(
-        F.col("source").alias("u_source"), F.col("request_date").alias("u_request_date")),
-        ["u_source", "u_request_date"], "left_semi")
-    rate_date = F.col("e_rate_date") if date_from == "EUR" else F.col("u_rate_date")
-    pairs = pairs.withColumn("source", F.col("u_source")).withColumn("rate_date", rate_date).withColumn(
-        "month", month_start(rate_date)).filter(F.col("rate_date").isNotNull())
-    detail = _detail(pairs, F.col("rate_date"), F.col("u_n"), F.lit(0), F.lit(0), F.lit(0),
-                     format_dmy(F.col("rate_date")), F.col("u_raw_rate"), F.col("e_raw_rate"), F.col("u_rate"),
-                     F.col("e_rate"))
-    mismatched = counts.filter(F.col("usd_rows") != F.col("eur_rows")).withColumn("url", F.lit(None).cast("string"))
-    return detail, reject_rows(mismatched, F.lit(COUNT_MISMATCH),
-                               F.concat_ws("/", F.col("usd_rows").cast("string"), F.col("eur_rows").cast("string")))
-
-
-def _json_days(q: DataFrame, months: DataFrame, publishers: DataFrame) -> DataFrame:
-    """json_rate: every calendar day of each asked month, rates as written or null."""
-    settings = publishers.filter(F.col("layout") == "json_rate").select("source", "decimal_mark", "grouping_mark")
-    calendar = (months.join(settings, "source")
-                .select("source", "month", "decimal_mark", "grouping_mark",
-                        F.explode(day_range(F.col("month"), month_end(F.col("month")))).alias("rate_date"),
-                        F.lit(None).cast("string").alias("currency"), F.lit(None).cast("int").alias("page"),
-                        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("raw_rate"),
-                        F.lit(None).cast("decimal(20,8)").alias("rate")))
-    records = q.select("source", "month", "decimal_mark", "grouping_mark", F.col("request_date").alias("rate_date"),
-                       "currency", "page", "pos", "raw_rate", "rate")
-    days = (calendar.unionByName(records).repartition("source", "month")
-            .groupBy("source", "month", "decimal_mark", "grouping_mark", "rate_date")
-            .agg(F.count("currency").alias("n"), _pick("USD").alias("usd"), _pick("EUR").alias("eur")))
-    in_month = days.filter(month_start(F.col("rate_date")) == F.col("month"))
-    return _detail(in_month, F.col("rate_date"), F.lit(1), F.lit(0), F.lit(0), F.lit(0),
-                   format_dmy(F.col("rate_date")), F.col("usd.raw_rate"), F.col("eur.raw_rate"),
-                   F.col("usd.rate"), F.col("eur.rate"))
-
-
-def _file_days(q: DataFrame, as_text: bool, trim_positional: bool = False) -> tuple[DataFrame, DataFrame]:
-    """wide_csv / long_csv: one padded file per month, filled day by day.
-
-    Text mode (wide_csv) carries the last non-empty text of each currency and
-    rejects a file repeating a date.  Value mode (long_csv) averages repeated
-    (date, currency) quotes to 8 decimals, carries values and renders them
-    without trailing zeros.  The series of a file runs from its first to its
-    last dated line, whatever that line's values, and is cut to the file's month, or, in
-    positional mode, loses its first and last day and keeps every other day
-    under that day's own month.
+    file = ["source", "month", "layout", "decimal_mark", "grouping_mark", "payload_id", "page"]
+    wide = F.col("layout") == "wide_csv"
+
+    def of_day(currency):
+        own = F.col("currency") == currency
+        value = F.when(own, F.col("rate"))
+        text = F.min(F.when(own, F.struct("pos", "raw_rate")))["raw_rate"]
+        return F.when(wide, text).otherwise(plain_decimal_text(rounded_mean(F.sum(value), F.count(value), 8)))
+
+    days = quotes.groupBy(*file, "rate_date").agg(of_day("USD").alias("usd"), of_day("EUR").alias("eur"))
+    order = Window.partitionBy("source", "month", "payload_id").orderBy("rate_date")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.coalesce(F.date_sub(F.lead("rate_date").over(order), 1), F.col("rate_date"))
+    last = F.max("rate_date").over(Window.partitionBy("source", "month", "payload_id"))
+    first = F.min("rate_date").over(Window.partitionBy("source", "month", "payload_id"))
+    filled = days.select(*file, *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in ("usd", "eur")],
+                         F.sequence("rate_date", end).alias("days"), first.alias("first"), last.alias("last"))
+    daily = filled.withColumn("day", F.explode("days"))
+    inside = month_start(F.col("day")) == F.col("month")
+    if positional:
+        inside = F.when(wide, inside).otherwise((F.col("day") > F.col("first")) & (F.col("day") < F.col("last")))
+    value = lambda c: F.when(wide, _value(F.col(c))).otherwise(F.col(c).try_cast("decimal(20,8)"))
+    none = F.lit(0)
+    return daily.filter(inside).select(
+        "source", month_start(F.col("day")).alias("month"), F.col("day").alias("rate_date"), F.col("page").alias("o1"),
+        none.alias("o2"), none.alias("o3"), none.alias("o4"), format_dmy(F.col("day")).alias("date"),
+        F.col("usd").alias("usd_rate"), F.col("eur").alias("eur_rate"), value("usd").alias("usd_value"),
+        value("eur").alias("eur_value"))
+
+
+# --------------------------------------------------------------------------- the original's way
+
+def _positional_rows(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(detail rows, rejects) of per-currency pages paired by order; a count mismatch drops the source-month."""
+    source_of_date = F.when(F.col("layout") == "class_cells", F.lit("EUR")).otherwise(F.lit("USD"))
+    pairs, mismatches = align_by_position(quotes.withColumn("date_from", source_of_date), ["decimal_mark", "grouping_mark"])
+    none = F.lit(0)
+    rows = pairs.filter("rate_date is not null").select(
+        "source", month_start(F.col("rate_date")).alias("month"), "rate_date", F.col("n").alias("o1"), none.alias("o2"),
+        none.alias("o3"), none.alias("o4"), format_dmy(F.col("rate_date")).alias("date"), F.col("usd_raw").alias("usd_rate"),
+        F.col("eur_raw").alias("eur_rate"), _value(F.col("usd_raw")).alias("usd_value"), _value(F.col("eur_raw")).alias("eur_value"))
+    return rows, _month_rejects(mismatches.withColumn("month", month_start(F.col("request_date"))),
+                                F.concat_ws("/", "usd_rows", "eur_rows"))
+
+
+def _month_rejects(months: DataFrame, raw: Column) -> DataFrame:
+    """Source-months left out because their USD and EUR figures don't match in number."""
+    return months.select("source", F.lit(None).cast("string").alias("url"), "month", F.lit(None).cast("int").alias("pos"),
+                         F.lit(COUNT_MISMATCH).alias("reason"), raw.cast("string").alias("raw"))
+
+
+def _faithful_rows(quotes: DataFrame, months: DataFrame, publishers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Paired rows as the original made them: by position, and no JSON month that misses a figure."""
+    classes = F.col("layout").isin(CLASS_LAYOUTS)
+    by_position, mismatches = _positional_rows(quotes.filter(classes))
+    rows = paired_rows(quotes.filter(~classes), months, publishers)
+    json_months = months.join(publishers.filter("layout = 'json_rate'").select("source"), "source", "left_semi")
+    gaps = (rows.join(json_months, ["source", "month"], "left_semi").groupBy("source", "month")
+            .agg(F.count_if(F.col("usd_rate").isNull() | F.col("eur_rate").isNull()).alias("gaps")).filter("gaps > 0"))
+    return (rows.join(gaps, ["source", "month"], "left_anti").unionByName(by_position),
+            mismatches.unionByName(_month_rejects(gaps, F.col("gaps"))))
+
+
+# --------------------------------------------------------------------------- reports
+
+def reports_of_records(parsed: DataFrame, publishers: DataFrame, months: DataFrame, positional: bool = False,
+                       faithful: bool = False) -> Report:
+    """Reports of the (source, month) pairs `months` from landings parsed with `all_landings`.
+
+    One landing decides each request; these are written once, and the report
+    and the rejects both read them.
     """
-    file_key = ["source", "month", "decimal_mark", "grouping_mark", "payload_id", "url", "page"]
-    dated = q.filter(F.col("rate_date").isNotNull())
-    bad_dates = reject_rows(q.filter(F.col("rate_date").isNull()), F.lit(UNPARSED_DATE), F.col("raw_date"),
-                            F.col("pos"))
-    if as_text:
-        per_day = dated.groupBy(*file_key, "rate_date").agg(
-            F.countDistinct("pos").alias("lines"),
-            F.min(F.when(F.col("currency") == "USD", F.struct("pos", "raw_rate")))["raw_rate"].alias("usd"),
-            F.min(F.when(F.col("currency") == "EUR", F.struct("pos", "raw_rate")))["raw_rate"].alias("eur"))
-        repeated = per_day.filter(F.col("lines") > 1).select("source", "month", "url", "payload_id").distinct()
-        per_day = per_day.join(repeated.select("payload_id"), "payload_id", "left_anti")
-        rejects = bad_dates.unionByName(reject_rows(repeated, F.lit(REPEATED_DATE), F.col("month").cast("string")))
-    else:
-        aggs = []
-        for code, name in (("USD", "usd"), ("EUR", "eur")):
-            value = F.when(F.col("currency") == code, F.col("rate"))
-            aggs += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_n")]
-        per_day = dated.groupBy(*file_key, "rate_date").agg(*aggs).select(
-            *file_key, "rate_date", rounded_mean(F.col("usd_sum"), F.col("usd_n"), 8).alias("usd"),
-            rounded_mean(F.col("eur_sum"), F.col("eur_n"), 8).alias("eur"))
-        rejects = bad_dates
-
-    w = Window.partitionBy("source", "month", "payload_id").orderBy("rate_date")
-    carried = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = per_day.select(*file_key, "rate_date",
-                            F.last("usd", ignorenulls=True).over(carried).alias("usd"),
-                            F.last("eur", ignorenulls=True).over(carried).alias("eur"),
-                            F.lead("rate_date").over(w).alias("next_date"))
-    day = F.explode(F.sequence(F.col("rate_date"),
-                               F.coalesce(F.date_sub(F.col("next_date"), 1), F.col("rate_date"))))
-    daily = filled.select(*file_key, "usd", "eur", day.alias("day"))
-    if trim_positional:
-        wd = Window.partitionBy("source", "month", "payload_id").orderBy("day")
-        wn = Window.partitionBy("source", "month", "payload_id")
-        daily = (daily.withColumn("_rn", F.row_number().over(wd)).withColumn("_cnt", F.count(F.lit(1)).over(wn))
-                 .filter((F.col("_rn") > 1) & (F.col("_rn") < F.col("_cnt")))
-                 .withColumn("month", month_start(F.col("day"))).drop("_rn", "_cnt"))
+    decided = materialize(decide(parsed), parsed.sparkSession, "decided_landings")
+    quotes, rejects = report_quotes(decided), page_rejects(decided)
+    files = F.col("layout").isin(FILE_LAYOUTS)
+    if faithful:
+        pairs, more = _faithful_rows(quotes.filter(~files), months, publishers)
+        rejects = rejects.unionByName(more)
     else:
-        daily = daily.filter(month_start(F.col("day")) == F.col("month"))
-    if as_text:
-        usd_text, eur_text = F.col("usd"), F.col("eur")
-        usd_value, eur_value = _value(F.col("usd")), _value(F.col("eur"))
-    else:
-        usd_text, eur_text = plain_decimal_text(F.col("usd")), plain_decimal_text(F.col("eur"))
-        usd_value, eur_value = F.col("usd"), F.col("eur")
-    detail = _detail(daily, F.col("day"), F.col("page"), F.lit(0), F.lit(0), F.lit(0), format_dmy(F.col("day")),
-                     usd_text, eur_text, usd_value, eur_value)
-    return detail, rejects
-
-
-def _json_pairs_complete(detail: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Faithful JSON months: a day missing either currency aborts its source-month."""
-    gaps = (detail.groupBy("source", "month")
-            .agg(F.count(F.when(F.col("usd_rate").isNull() | F.col("eur_rate").isNull(), 1)).alias("gaps"))
-            .filter(F.col("gaps") > 0))
-    kept = detail.join(gaps.select("source", "month"), ["source", "month"], "left_anti")
-    return kept, reject_rows(gaps.withColumn("url", F.lit(None).cast("string")), F.lit(COUNT_MISMATCH),
-                             F.col("gaps").cast("string"))
-
-
-def layout_detail(layout: str, q: DataFrame, months: DataFrame, publishers: DataFrame,
-                  positional: bool = False, faithful: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(detail rows, row-level rejects) of one layout from its chosen quotes.
-
-    In faithful mode per-currency pages pair by position, a JSON month with a
-    missing figure is dropped, and long_csv trims by position.
-    """
-    q = q.filter(F.col("layout") == layout)
-    if faithful and layout in ("class_cells", "class_rows"):
-        return _class_positional(q, "EUR" if layout == "class_cells" else "USD")
-    if faithful and layout == "json_rate":
-        return _json_pairs_complete(_json_days(q, months, publishers))
-    if faithful and layout == "long_csv":
-        positional = True
-    if layout == "fixed_cells":
-        return _same_page_pairs(q, months)
-    if layout == "keyed_value":
-        # A page without one of the codes is rejected as a whole, as missing_currency.
-        return _same_page_pairs(q, months)[0], _empty_rejects(q)
-    if layout == "table_rows":
-        return _table_pairs(q, strip_commas=False, reformat_date=False)
-    if layout == "scoped_rows":
-        return _table_pairs(q, strip_commas=True, reformat_date=True)
-    if layout in ("class_cells", "class_rows"):
-        return _class_pairs(q)
-    if layout == "json_rate":
-        return _json_days(q, months, publishers), _empty_rejects(q)
-    if layout == "wide_csv":
-        return _file_days(q, as_text=True)
-    if layout == "long_csv":
-        return _file_days(q, as_text=False, trim_positional=positional)
-    raise ValueError(f"no daily report for layout {layout!r}")
-
-
-def _payload_level_rejects(payloads: DataFrame, publishers: DataFrame, parsed: DataFrame, months: DataFrame,
-                           layouts: list[str]) -> DataFrame:
-    """Last landings of the asked months' requests that yield nothing usable."""
-    meta = payloads.select("payload_id", "request_date", "status")
-    sources = publishers.filter(F.col("layout").isin(layouts)).select("source")
-    rej = (payload_rejects(payloads, publishers, parsed).join(sources, "source", "left_semi")
-           .join(meta, "payload_id")
-           .withColumn("month", month_start(F.col("request_date")))
-           .join(months, ["source", "month"], "left_semi"))
-    return reject_rows(rej, F.col("reason"), F.col("status").cast("string"))
-
-
-def asked_landings(payloads: DataFrame, months: DataFrame) -> DataFrame:
-    """Landings of requests in the asked (source, month) pairs; the span of all months prunes the scan."""
-    first, last = months.agg(F.min("month"), F.max(F.last_day("month"))).first()
-    if first is None:
-        return payloads.limit(0)
-    asked = months.select(F.col("source").alias("_source"), F.col("month").alias("_month"))
-    return payloads.filter(F.col("request_date").between(first, last)).join(
-        asked, (F.col("source") == F.col("_source")) & (month_start(F.col("request_date")) == F.col("_month")),
-        "left_semi")
+        pairs = paired_rows(quotes.filter(~files), months, publishers)
+    # A line may be dated outside the months asked for.
+    detail = pairs.join(months, ["source", "month"], "left_semi").unionByName(
+        file_rows(quotes.filter(files), positional or faithful))
+    return Report(finish(detail, float_means=faithful), rejects)
 
 
 def build_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFrame, layouts: list[str],
                   positional: bool = False, faithful: bool = False) -> Report:
-    """Reports of the given daily layouts for the months their windows ask for.
-
-    Only landings of the asked months' requests are parsed, each once, into a
-    written table of records; the choice
-    of landings, the report, the rejects and every layout's branch read that
-    table, so the bodies are scanned a single time.
-    """
-    spark = payloads.sparkSession
-    payloads = asked_landings(payloads, asked_months(windows, publishers, layouts))
-    parsed = materialize(parse_payloads(payloads, publishers, layouts, all_landings=True), spark, "parsed_payloads")
-    q, months = chosen_quotes(parsed, payloads, publishers, windows, layouts)
-    q = materialize(q, spark, "chosen_quotes")
-    details, rejects = [], [_payload_level_rejects(payloads, publishers, parsed, months, layouts)]
-    for layout in layouts:
-        d, r = layout_detail(layout, q, months, publishers, positional=positional, faithful=faithful)
-        if layout in DATE_MONTH_LAYOUTS:
-            d = d.join(months, ["source", "month"], "left_semi")
-        details.append(d)
-        rejects.append(r)
-    detail = details[0]
-    for d in details[1:]:
-        detail = detail.unionByName(d)
-    rej = rejects[0]
-    for r in rejects[1:]:
-        rej = rej.unionByName(r)
-    return Report(finish(detail, float_means=faithful), rej)
+    """Reports of the given daily layouts for the months their windows ask for; only their landings are parsed."""
+    months = asked_months(windows, publishers, layouts)
+    parsed = parse_payloads(asked_landings(payloads, months), publishers, layouts, all_landings=True)
+    return reports_of_records(parsed, publishers, months, positional, faithful)
 
 
 def report_layout(payloads: DataFrame, publishers: DataFrame, windows: DataFrame, layout: str) -> Report:
@@ -415,11 +276,6 @@ def faithful_reports(payloads: DataFrame, publishers: DataFrame, windows: DataFr
     return build_reports(payloads, publishers, windows, DAILY_LAYOUTS, faithful=True)
 
 
-def rejects_by_reason(rejects: DataFrame) -> DataFrame:
-    """Reject counts per source and reason, so outages and layout drift show without reading rows."""
-    return rejects.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejects"))
-
-
 # DuckDB statement of the json_rate report: every day of each asked month, the rate text of the
 # latest usable landing of that day and currency, then the exact half-up mean row.
 REPORT_JSON_RATE_SQL = r"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratepress.functions.dates import day_range, month_end, pad_end, pad_start, report_month
+from ratepress.functions.dates import day_range, month_end, month_start, pad_end, pad_start, report_month
 
 DAILY = ["fixed_cells", "keyed_value"]
 DAILY_PER_CURRENCY = ["json_rate"]
@@ -32,6 +32,22 @@ def asked_months(windows: DataFrame, publishers: DataFrame, layouts: list[str] |
             .join(pubs.select("source"), "source", "left_semi"))
 
 
+def asked_landings(payloads: DataFrame, months: DataFrame) -> DataFrame:
+    """Landings of requests in the asked (source, month) pairs; the span of all months prunes the scan."""
+    first, last = months.agg(F.min("month"), F.max(F.last_day("month"))).first()
+    if first is None:
+        return payloads.limit(0)
+    return of_months(payloads.filter(F.col("request_date").between(first, last)), months)
+
+
+def of_months(landings: DataFrame, months: DataFrame) -> DataFrame:
+    """Landings whose request day lies in one of the (source, month) pairs."""
+    asked = months.select(F.col("source").alias("_source"), F.col("month").alias("_month"))
+    return landings.join(
+        asked, (F.col("source") == F.col("_source")) & (month_start(F.col("request_date")) == F.col("_month")),
+        "left_semi")
+
+
 def plan_requests(windows: DataFrame, publishers: DataFrame) -> DataFrame:
     """Expected payloads per asked source-month, by the source's layout.
 

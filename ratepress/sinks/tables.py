@@ -1,63 +1,80 @@
-"""Partitioned Parquet sinks that replace only the partitions a run computed."""
+"""Partitioned Parquet sinks that replace only the partitions a run computed.
+
+A result is written once to the shared folder before it goes into its table, so
+replacing partitions never evaluates it a second time.
+"""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratepress.functions.dates import month_start
+from ratepress.session import materialize
 
 
-def _exists(spark, path: str) -> bool:
+def table_exists(spark, path: str) -> bool:
+    """Whether a folder is there."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def with_emptied(df: DataFrame, touched: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Add a row without values for each touched partition of the table that `df` has no rows for.
-
-    Partition overwrite replaces only partitions that hold rows; this row
-    replaces what an emptied one held.  read_partitioned leaves it out.
-    """
-    if not _exists(df.sparkSession, path):
-        return df
-    held = df.sparkSession.read.schema(df.schema).parquet(path).select(*partition_by).distinct()
-    touched = touched.join(held, partition_by, "left_semi")
-    gone = touched.select(*partition_by).distinct().join(df.select(*partition_by).distinct(), partition_by, "left_anti")
-    return df.unionByName(gone, allowMissingColumns=True)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write `df` partitioned by `partition_by`, replacing only the partitions it holds.
+def replace_partitions(df: DataFrame, touched: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Make the rows of `df` the whole content of the `touched` partitions of a table; return them.
 
-    Into an existing table the writer uses dynamic partition overwrite, so
-    partitions a run did not compute stay as they were; a new table is written
-    directly, without the staging pass.  Rows are clustered by the partition
-    columns first so each partition gets one file.
+    Other partitions stay as they are.  A touched partition that `df` has no rows
+    for keeps an empty file, so every reader of the table finds just the rows of
+    the latest runs.  Partitions get one file each.
     """
-    clustered = df.repartition(*partition_by).write.partitionBy(*partition_by)
-    if _exists(df.sparkSession, path):
-        clustered.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    else:
-        clustered.mode("errorifexists").parquet(path)
+    spark = df.sparkSession
+    rows = materialize(df, spark, "partition-rows")
+    writer = rows.repartition(*partition_by).write.partitionBy(*partition_by)
+    if not table_exists(spark, path):
+        writer.mode("errorifexists").parquet(path)
+        return rows
+    held = spark.read.schema(rows.schema).parquet(path).select(*partition_by, F.col("_metadata.file_path").alias("file"))
+    emptied = (held.join(touched.select(*partition_by), partition_by, "left_semi")
+               .join(rows.select(*partition_by), partition_by, "left_anti")
+               .select(F.regexp_extract("file", "^(.*)/", 1).alias("folder")).distinct().collect())
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    # Partition overwrite leaves partitions without new rows alone.  Few are emptied at a time.
+    nothing = spark.createDataFrame([], rows.drop(*partition_by).schema).coalesce(1)
+    for r in emptied:
+        nothing.write.mode("overwrite").parquet(unquote(r["folder"]))
+    return rows
+
+
+def write_report(report: DataFrame, months: DataFrame, path: str) -> DataFrame:
+    """Monthly report rows partitioned by source and month, replacing only the given (source, month) pairs."""
+    return replace_partitions(report, months, path, ["source", "month"])
 
 
-def write_report(report: DataFrame, months: DataFrame, path: str) -> None:
-    """Monthly report rows partitioned by source and month, replacing only the given (source, month) pairs."""
-    key = ["source", "month"]
-    write_partitioned(with_emptied(report, months, path, key), path, key)
+def write_rejects(rejects: DataFrame, months: DataFrame, path: str) -> None:
+    """Rejects partitioned by request month; those of the given (source, month) pairs are replaced."""
+    spark = rejects.sparkSession
+    if table_exists(spark, path):
+        held = spark.read.schema(rejects.schema).parquet(path)
+        others = held.join(months.select("month").distinct(), "month", "left_semi").join(
+            months, ["source", "month"], "left_anti")
+        rejects = rejects.unionByName(others)
+    replace_partitions(rejects, months.select("month").distinct(), path, ["month"])
 
 
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Rejects appended per run; each run's rows are kept whole."""
-    rejects.write.mode("append").parquet(path)
+def write_tagged(rows: DataFrame, rejected, path: str) -> DataFrame:
+    """Write good and rejected rows in one pass, in folders of their own; return all, with `rejected`."""
+    rows.withColumn("rejected", rejected).write.partitionBy("rejected").parquet(path)
+    if table_exists(rows.sparkSession, f"{path}/rejected=true") or table_exists(rows.sparkSession, f"{path}/rejected=false"):
+        return rows.sparkSession.read.parquet(path)
+    return rows.limit(0).withColumn("rejected", F.lit(False))
 
 
 def write_landed(payloads: DataFrame, path: str) -> None:
-    """Usable landings partitioned by source and request month, for pruned reads later."""
-    write_partitioned(payloads.withColumn("request_month", month_start(F.col("request_date"))), path,
-                      ["source", "request_month"])
+    """Usable landings partitioned by source and request month, for pruned reads later.
 
-
-def read_partitioned(spark, path: str, schema: str, filled: str) -> DataFrame:
-    """Read a partitioned table back in its declared schema, without rows whose column `filled` is null."""
-    return spark.read.schema(schema).parquet(path).filter(F.col(filled).isNotNull())
+    A source-month with many bodies is split over tasks and files.
+    """
+    keys = ["source", "request_month"]
+    landed = payloads.withColumn("request_month", month_start(F.col("request_date")))
+    writer = landed.hint("rebalance", *keys).write.partitionBy(*keys)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -82,6 +82,15 @@ def status_gate(payloads: DataFrame, publishers: DataFrame, strict: bool = False
     return out.select("payload_id", "source", "status", "accepted", "strict_failure")
 
 
+def newest_per_request(landings: DataFrame, order=("fetched_at", "payload_id")) -> DataFrame:
+    """The whole row of each request's landing that comes last by the columns `order`.
+
+    Each task sends one row per request.  Use it on rows without bodies.
+    """
+    newest = F.max_by(F.struct(*landings.columns), F.struct(*order))
+    return landings.groupBy(*[F.col(c).alias(f"_{c}") for c in REQUEST_KEY]).agg(newest.alias("_row")).select("_row.*")
+
+
 def latest_landings(payloads: DataFrame) -> DataFrame:
     """Per request with a usable landing: the usable landing fetched last.
 
@@ -100,14 +109,6 @@ def latest_landings(payloads: DataFrame) -> DataFrame:
                     (F.col("landings") - 1).alias("superseded")))
 
 
-def last_landings(payloads: DataFrame) -> DataFrame:
-    """Per request, the landing fetched last whatever its status (ties: greater payload_id)."""
-    meta = payloads.select(*REQUEST_KEY, "payload_id", "fetched_at")
-    return (meta.groupBy(*REQUEST_KEY)
-            .agg(F.max(F.struct("fetched_at", "payload_id")).alias("last"))
-            .select(*REQUEST_KEY, F.col("last.payload_id").alias("payload_id")))
-
-
 # DuckDB statement of status_gate over views `payloads` and `publishers`.
 STATUS_GATE_SQL = """
 SELECT x.payload_id, x.source, x.status, coalesce(x.status = 200, false) AS accepted,

@@ -76,7 +76,8 @@ def records_by_layout(layouts: list[str]) -> Column:
     return expr
 
 
-def with_settings(payloads: DataFrame, publishers: DataFrame, layouts: list[str], all_landings: bool) -> DataFrame:
+def with_settings(payloads: DataFrame, publishers: DataFrame, layouts: list[str], all_landings: bool,
+                  other_sources: bool = False) -> DataFrame:
     """Landings of sources of the given layouts joined to each source's settings.
 
     Only status-200 non-empty landings unless `all_landings`; the planner
@@ -85,21 +86,22 @@ def with_settings(payloads: DataFrame, publishers: DataFrame, layouts: list[str]
     settings = publishers.filter(F.col("layout").isin(layouts)).select("source", *SETTINGS)
     ok = (F.col("status") == 200) & has_body(F.col("body"))
     rows = spread_scan(payloads if all_landings else payloads.filter(ok))
-    return rows.join(settings, "source").withColumn("usable", F.coalesce(ok, F.lit(False)))
+    return rows.join(settings, "source", "left" if other_sources else "inner").withColumn("usable", F.coalesce(ok, F.lit(False)))
 
 
 def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str] | None = None,
-                   all_landings: bool = False) -> DataFrame:
+                   all_landings: bool = False, other_sources: bool = False) -> DataFrame:
     """One row per landing: request metadata, `usable`, source settings and `records`.
 
     `records` is an array of (pos, currency, raw_date, raw_rate), built for
     usable landings only.  The body is decoded by the source's charset and
     read once; it is not carried further.  By default only usable landings
     are returned; `all_landings` keeps failed ones too (records null), so a
-    single scan also serves the rejects.
+    single scan also serves the rejects.  `other_sources` keeps landings of other
+    sources as well, without settings or records.
     """
     layouts = [x for x in (layouts or RECORD_LAYOUTS) if x in RECORD_LAYOUTS]
-    rows = with_settings(payloads, publishers, layouts, all_landings)
+    rows = with_settings(payloads, publishers, layouts, all_landings, other_sources)
     text = F.when(F.col("usable"), body_text(F.col("body"), F.col("charset")))
     decoded = rows.select(*META, "usable", *SETTINGS, text.alias("text"))
     if set(layouts) & set(PAGES):

@@ -3,15 +3,14 @@
 Each stream reads newly landed payload files with `readStream` and handles
 every micro-batch in `foreachBatch`:
 
-1. the batch's payloads whose payload_id is not yet stored are appended to a
-   landed store partitioned by a hash bucket of the source, so replaying a
-   batch after a failure or restart adds nothing;
+1. the batch's bodies are parsed, and their records added to a store if their
+   payload_id is new to it, so replaying a batch after a failure or restart adds
+   nothing and no body is ever parsed again;
 2. the keys the batch touches (source-months, or source buckets) are rebuilt
-   from every stored payload of their buckets, which lets a later landing of
-   a request replace the earlier one's quotes; a replayed batch rebuilds the
-   same keys to the same rows;
-3. the rebuilt partitions overwrite the target table (dynamic partition
-   overwrite), leaving untouched partitions as they were.
+   from the stored records, where a later landing of a request takes the place
+   of the earlier one and so withdraws its quotes;
+3. the rebuilt partitions replace those of the target table, leaving untouched
+   partitions as they were.
 
 Progress is checkpointed by Structured Streaming; the rebuild is a pure
 function of the store, so a restart gives the same final tables.
@@ -26,11 +25,12 @@ from ratepress.functions.dates import month_start
 from ratepress.operators import series, stats
 from ratepress.plans import quotes as quote_plans
 from ratepress.plans import reports
-from ratepress.sinks.tables import with_emptied, write_partitioned
+from ratepress.plans.windows import asked_months, of_months
+from ratepress.sinks.tables import replace_partitions, table_exists
 from ratepress.sources import landing, records
 
 
-# Number of hash buckets that stored payloads and rebuilt tables are split into.
+# Number of hash buckets that stored records and rebuilt tables are split into.
 # A batch rebuilds only the buckets its sources fall in.
 DEFAULT_BUCKETS = 64
 
@@ -49,44 +49,31 @@ def _bucket_rows(spark: SparkSession, buckets: list[int]) -> DataFrame:
     return spark.createDataFrame([(b,) for b in buckets], "bucket int")
 
 
-class LandingStore:
-    """Append-only store of landed payloads keyed by payload_id, partitioned by source bucket."""
+class BucketStore:
+    """Append-only table of rows keyed by payload_id, partitioned by source bucket."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark, self.path, self.buckets = spark, path, buckets
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(conf)
-        return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-    def read(self, bucket_ids: list[int] | None = None) -> DataFrame:
-        """Stored payloads in the declared schema, only of the given buckets when named."""
-        if not self._exists():
-            return self.spark.createDataFrame([], schemas.PAYLOADS)
-        stored = self.spark.read.parquet(self.path)
-        if bucket_ids is not None:
-            stored = stored.filter(F.col("bucket").isin(bucket_ids))
-        return stored.select(*[f.name for f in schemas.PAYLOADS.fields])
-
-    def add(self, batch: DataFrame, bucket_ids: list[int]) -> None:
-        """Append the batch's payloads whose payload_id is not stored yet.
-
-        Only the batch's own buckets are read to find known ids, so the check
-        does not grow with the rest of the store.
-        """
-        batch = batch.dropDuplicates(["payload_id"])
-        if self._exists():
-            known = self.read(bucket_ids).select("payload_id")
-            batch = batch.join(known, "payload_id", "left_anti")
-        (batch.withColumn("bucket", source_bucket(F.col("source"), self.buckets))
-         .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.path))
-
-    def for_sources(self, sources: DataFrame, bucket_ids: list[int]) -> DataFrame:
-        """Stored payloads of the given sources, reading only their buckets."""
-        return self.read(bucket_ids).join(sources, "source", "left_semi")
+    def read(self, bucket_ids: list[int]) -> DataFrame:
+        """Stored rows of the given buckets; other buckets' files are not opened."""
+        return self.spark.read.parquet(self.path).filter(F.col("bucket").isin(bucket_ids)).drop("bucket")
+
+    def add(self, rows: DataFrame, bucket_ids: list[int]) -> None:
+        """Append the rows whose payload_id is not stored yet; only the ids of their own buckets are read."""
+        rows = rows.dropDuplicates(["payload_id"])
+        if table_exists(self.spark, self.path):
+            rows = rows.join(self.read(bucket_ids).select("payload_id"), "payload_id", "left_anti")
+        (rows.withColumn("bucket", source_bucket(F.col("source"), self.buckets))
+         .hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.path))
+
+
+def store_landings(batch: DataFrame, publishers: DataFrame, store: BucketStore) -> list[int]:
+    """Parse a batch's landings into the store; return the buckets it touches."""
+    buckets = touched_buckets(batch, store.buckets)
+    if buckets:
+        store.add(records.parse_payloads(batch, publishers, all_landings=True), buckets)
+    return buckets
 
 
 def payload_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -113,46 +100,43 @@ def refresh_monthly_reports(spark: SparkSession, stream: DataFrame, publishers:
     """Keep the all-sources report at `target` current as payloads land.
 
     Each batch rebuilds every asked source-month whose padded request range a
-    new landing touches, from all payloads landed so far, and overwrites only
+    new landing touches, from all landings parsed so far, and replaces only
     those (source, month) partitions.
     """
-    landed = LandingStore(spark, store)
+    landed = BucketStore(spark, store)
+    asked = asked_months(windows, publishers, schemas.DAILY_LAYOUTS)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        buckets = touched_buckets(batch, landed.buckets)
-        if not buckets:
-            return
-        landed.add(batch, buckets)
-        touched = _affected_months(batch, publishers)
-        sources = touched.select("source").distinct()
-        asked = windows.withColumn("month", F.add_months(F.trunc("as_of", "MM"), -1)).join(
-            touched, ["source", "month"], "left_semi").drop("month")
-        rebuilt = reports.report_daily_sources(landed.for_sources(sources, buckets), publishers, asked)
-        keys = ["source", "month"]
-        write_partitioned(with_emptied(rebuilt.report, touched, target, keys), target, keys)
+        buckets = store_landings(batch, publishers, landed)
+        if buckets:
+            months = asked.join(_affected_months(batch, publishers), ["source", "month"], "left_semi")
+            rebuilt = reports.reports_of_records(of_months(landed.read(buckets), months), publishers, months)
+            replace_partitions(rebuilt.report, months, target, ["source", "month"])
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def _rebuild_buckets(landed: BucketStore, buckets: list[int], target: str, build) -> None:
+    """Replace the target's partitions of some buckets by what `build` makes of their sources' quotes."""
+    quotes = quote_plans.clean(quote_plans.tagged_quotes(landed.read(buckets)))
+    rows = build(quotes).withColumn("bucket", source_bucket(F.col("source"), landed.buckets))
+    replace_partitions(rows, _bucket_rows(landed.spark, buckets), target, ["bucket"])
+
+
 def stream_monthly_means(spark: SparkSession, stream: DataFrame, publishers: DataFrame, target: str, store: str,
                          checkpoint: str) -> StreamingQuery:
     """Keep per-series monthly means current; replacements retract earlier quotes.
 
     A batch rebuilds the means of every source in the source buckets it
-    touches, from all landed payloads of those buckets, and overwrites those
-    bucket partitions of the target.
+    touches, from their parsed records.
     """
-    landed = LandingStore(spark, store)
+    landed = BucketStore(spark, store)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        buckets = touched_buckets(batch, landed.buckets)
-        if not buckets:
-            return
-        landed.add(batch, buckets)
-        q, _ = quote_plans.normalised_quotes(landed.read(buckets), publishers)
-        means = stats.monthly_mean(q).withColumn("bucket", source_bucket(F.col("source"), landed.buckets))
-        write_partitioned(with_emptied(means, _bucket_rows(spark, buckets), target, ["bucket"]), target, ["bucket"])
+        buckets = store_landings(batch, publishers, landed)
+        if buckets:
+            _rebuild_buckets(landed, buckets, target, stats.monthly_mean)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -165,14 +149,10 @@ def stream_quarantine(spark: SparkSession, stream: DataFrame, publishers: DataFr
     Rows already quarantined (by payload_id) are skipped, so a replayed batch
     appends nothing.
     """
-    quarantine = LandingStore(spark, target)
+    quarantine = BucketStore(spark, target)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        _, bad = landing.land_payloads(batch, publishers)
-        bad = bad.dropDuplicates(["payload_id"])
-        if quarantine._exists():
-            bad = bad.join(spark.read.parquet(target).select("payload_id"), "payload_id", "left_anti")
-        bad.write.mode("append").parquet(target)
+        quarantine.add(landing.land_payloads(batch, publishers)[1], touched_buckets(batch, quarantine.buckets))
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -208,18 +188,14 @@ def merge_daily_rates(spark: SparkSession, batch: DataFrame, publishers: DataFra
     """Merge one batch of landings into the daily USD/EUR table keyed by (source, rate_date).
 
     The sources in the batch's buckets are recomputed from every landing
-    stored so far and their rows replace the table's rows of those buckets:
+    parsed so far and their rows replace the table's rows of those buckets:
     new keys appear, changed values update, keys no longer produced
     disappear.  Merging the same batch twice changes nothing.
     """
-    landed = LandingStore(spark, store)
-    buckets = touched_buckets(batch, landed.buckets)
-    if not buckets:
-        return
-    landed.add(batch, buckets)
-    q, _ = quote_plans.normalised_quotes(landed.read(buckets), publishers)
-    rates = series.pivot_rates(q).withColumn("bucket", source_bucket(F.col("source"), landed.buckets))
-    write_partitioned(with_emptied(rates, _bucket_rows(spark, buckets), table, ["bucket"]), table, ["bucket"])
+    landed = BucketStore(spark, store)
+    buckets = store_landings(batch, publishers, landed)
+    if buckets:
+        _rebuild_buckets(landed, buckets, table, series.pivot_rates)
 
 
 # DuckDB statement of the final latest-rate table over every landed payload.

@@ -5,7 +5,7 @@ All bank names, hosts, dates and rates below are made up for the tests.
 
 from datetime import date
 
-from ratepress.plans import reports
+from ratepress.plans import rejects, reports
 from ratepress.functions.dates import SUMMARY_LABEL
 
 from landed_rows import payload, publisher
@@ -59,7 +59,7 @@ def test_wide_csv_repeated_date_rejects_the_month(spark, tables):
                        [publisher("s3", "wide_csv", pad_days=4, charset="cp1251")], [("s3", JULY_RUN)])
     result = reports.report_layout(p, pub, w, "wide_csv")
     assert result.report.count() == 0
-    assert [r["reason"] for r in result.rejects.collect()] == [reports.REPEATED_DATE]
+    assert [r["reason"] for r in result.rejects.collect()] == [rejects.REPEATED_DATE]
 
 
 LONG = ("31.05.2025,Доллар,USD,1,16.1\r\n31.05.2025,Евро,EUR,1,18.2\r\n10.06.2025,Доллар,USD,1,16.1\r\n"
@@ -127,7 +127,7 @@ def test_latest_usable_landing_wins(spark, tables):
     p, pub, w = tables([early, late, failed], [publisher("s8", "fixed_cells")], [("s8", JULY_RUN)])
     result = reports.report_layout(p, pub, w, "fixed_cells")
     assert _rows(result.report)[0] == (1, False, "02.06.2025", "1.5", "2.5")
-    assert [r["reason"] for r in result.rejects.collect()] == ["bad_status"]
+    assert result.rejects.count() == 0  # the request is served, so its failed repeat rejects nothing
 
 
 def test_keyed_value_day_without_eur_is_dropped_and_rejected(spark, tables):
@@ -199,4 +199,4 @@ def test_faithful_mode_pairs_by_position_and_keeps_float_means(spark, tables):
     rows = _rows(result.report)
     assert rows == [(1, False, "03.06.2025", "1.0312", "2.0"), (2, False, "04.06.2025", "1.0313", "2.1"),
                     (3, True, SUMMARY_LABEL, "1.0312", "2.0500")]
-    assert [r["reason"] for r in result.rejects.collect()] == [reports.COUNT_MISMATCH]
+    assert [r["reason"] for r in result.rejects.collect()] == [rejects.COUNT_MISMATCH]

@@ -9,6 +9,7 @@ from decimal import Decimal
 from ratepress import jobs
 from ratepress.operators.stats import currency_movements
 from ratepress.plans.rejects import run_rejects
+from ratepress.sinks.tables import replace_partitions
 from ratepress.sinks.workbooks import write_period_workbooks
 from ratepress.sources.xlsx import read_first_sheet
 
@@ -87,3 +88,31 @@ def test_each_source_has_its_own_workbook(spark, tmp_path):
     files = sorted((tmp_path / "books").iterdir())
     assert [f.name for f in files] == ["a%2Fb.xlsx", "a_b.xlsx"]
     assert all(read_first_sheet(f.read_bytes())[0] == "Курс за год" for f in files)
+
+
+def test_each_bad_line_is_one_reject_and_reruns_add_none(spark, tables, tmp_path):
+    june = date(2025, 6, 1)
+    csv = "date,EUR,USD\n02.06.2025,1,2\nsoon,3,4\n"
+    p, pub, w = tables([payload("c", june, csv), payload("d", june, csv)],
+                       [publisher("c", "wide_csv"), publisher("d", "wide_csv")], [("c", date(2025, 7, 1)), ("d", date(2025, 7, 1))])
+    for name, df in (("payloads", p), ("publishers", pub), ("windows", w)):
+        df.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    for _ in range(2):
+        jobs.report_all_sources(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        rows = spark.read.parquet(f"{tmp_path}/out/rejects").collect()
+        assert sorted((r["source"], r["pos"], r["reason"], r["raw"]) for r in rows) == [
+            ("c", 2, "bad_date", "soon"), ("d", 2, "bad_date", "soon")]
+
+
+def test_emptied_partitions_hold_no_rows_for_any_reader(spark, tmp_path):
+    def rows(*found):
+        return spark.createDataFrame([(s, date(2025, m, 1), x) for s, m, x in found], "source string, month date, x int")
+
+    keys, path = ["source", "month"], f"{tmp_path}/table"
+    replace_partitions(rows(("a/b=ü %1", 1, 1), ("b", 1, 2), ("b", 2, 3)), rows(), path, keys)
+    replace_partitions(rows(("b", 1, 5)), rows(("a/b=ü %1", 1, 0), ("b", 1, 0)), path, keys)
+    assert sorted((r["source"], r["x"]) for r in spark.read.parquet(path).collect()) == [("b", 3), ("b", 5)]
+    import duckdb
+    assert duckdb.sql(f"SELECT count(*) FROM read_parquet('{path}/*/*/*.parquet')").fetchall() == [(2,)]
+    replace_partitions(rows(), rows(("b", 1, 0), ("b", 2, 0)), path, keys)
+    assert spark.read.parquet(path).count() == 0

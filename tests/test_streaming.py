@@ -6,7 +6,7 @@ All rates, hosts and dates are made up for the tests.
 import tempfile
 from datetime import date, datetime, timezone
 
-from ratepress import schemas
+from ratepress import jobs, schemas
 from ratepress.operators import stats
 from ratepress.plans import quotes as quote_plans
 from ratepress.plans import reports
@@ -80,7 +80,7 @@ def test_monthly_means_quarantine_and_merge_are_idempotent(spark, tables):
                                          f"{base}/means", f"{base}/store", f"{base}/ck1")
     q.awaitTermination()
     streamed = spark.read.parquet(f"{base}/means").select("source", "currency", "month", "mean", "n_rows", "n_values")
-    batch_quotes, _ = quote_plans.normalised_quotes(p_all, pub)
+    batch_quotes = quote_plans.normalised_quotes(p_all, pub)
     assert _sorted(streamed) == _sorted(stats.monthly_mean(batch_quotes))
 
     for _ in range(2):
@@ -110,3 +110,22 @@ def test_latest_rate_stream(spark, tables):
     rows = spark.read.parquet(f"{base}/latest").collect()
     assert [(r["source"], r["currency"], r["rate_date"], str(r["rate"])) for r in rows] == [
         ("j1", "USD", date(2025, 6, 3), "2.75000000")]
+
+
+def test_a_second_call_goes_on_where_the_first_ended(spark, tables, tmp_path, monkeypatch):
+    pubs = [publisher("w1", "wide_csv", decimal_mark=",", pad_days=4, charset="cp1251"),
+            publisher("j1", "json_rate", usd_code="431", eur_code="451")]
+    first, second = _fixture_rows()
+    p_all, pub, w = tables(first + second, pubs, [("w1", date(2025, 7, 1)), ("j1", date(2025, 7, 1))])
+    pub.write.parquet(f"{tmp_path}/publishers.parquet")
+    w.write.parquet(f"{tmp_path}/windows.parquet")
+    parsed = []
+    parse = incremental.records.parse_payloads
+    monkeypatch.setattr(incremental.records, "parse_payloads", lambda batch, *a, **k: (
+        parsed.append(sorted(r["payload_id"] for r in batch.select("payload_id").collect())), parse(batch, *a, **k))[1])
+    for name, rows in (("payloads", first), ("payloads_more", second)):
+        spark.createDataFrame(rows, schemas.PAYLOADS).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+        got = _sorted(jobs.refresh_monthly_reports(spark, str(tmp_path), f"{tmp_path}/report"))
+        _sorted(jobs.stream_monthly_means(spark, str(tmp_path), f"{tmp_path}/means"))
+    assert parsed == [[101, 103, 104]] * 2 + [[102, 105]] * 2  # each landing once for each stream
+    assert got == _sorted(reports.report_daily_sources(p_all, pub, w).report)

@@ -6,7 +6,7 @@ Workbooks, pages, hosts and rates below are made up for the tests.
 from datetime import date
 from decimal import Decimal
 
-from ratepress.plans.quotes import payload_rejects
+from ratepress.plans.rejects import payload_rejects
 from ratepress.sources import landing, workbooks
 from ratepress.sources.xlsx import write_workbook
 
@@ -65,7 +65,7 @@ def test_payload_reject_reasons(spark, tables):
     p, pub, _ = tables(rows, [publisher("r1", "fixed_cells"), publisher("r2", "keyed_value"),
                               publisher("r3", "table_rows"), publisher("r4", "json_rate")])
     got = {r["payload_id"]: r["reason"] for r in payload_rejects(p, pub).collect()}
-    assert got == {1: "no_quotes", 2: "missing_currency", 3: "bad_status", 4: "no_quotes", 5: "empty_body"}
+    assert got == {1: "no_rates", 2: "missing_currency", 3: "bad_status", 4: "no_rates", 5: "empty_body"}
 
 
 def test_land_payloads_quarantine_reasons(spark, tables):
