@@ -14,7 +14,7 @@ from ratepress import schemas
 from ratepress.operators import align, series, stats
 from ratepress.plans import quotes as quote_plans
 from ratepress.plans import rejects as reject_plans
-from ratepress.plans import reports, windows as window_plans
+from ratepress.plans import reports, restatements, windows as window_plans
 from ratepress.session import apply_job_conf, materialize, run_dir
 from ratepress.sinks import tables as table_sinks
 from ratepress.sinks import workbooks as workbook_sinks
@@ -379,6 +379,12 @@ def run_summary(spark, data_dir):
                     F.coalesce(F.col("rejects"), F.lit(0)).cast("long").alias("rejects")))
 
 
+def report_restatements(spark, data_dir):
+    """Past runs' monthly means, as they could be delivered, against today's."""
+    p, pub, w = _inputs(spark, data_dir)
+    return restatements.report_restatements(p, pub, w)
+
+
 def write_monthly_report_workbooks(spark, data_dir, out=None):
     """One workbook per source of the all-sources report."""
     p, pub, w = _inputs(spark, data_dir)

@@ -33,18 +33,6 @@ def any_element_with_class(token: str) -> str:
     return r"(?is)<([a-z][a-z0-9]*)\b[^>]*?" + _class_attr(token) + r"[^>]*>(.*?)</\1>"
 
 
-def nested_element_with_class(token: str, depth: int = 12) -> str:
-    """Inner markup (group 2) of an element of any tag with class `token`.
-
-    Elements of its own tag may be nested in it, `depth` levels deep.
-    """
-    other = r"[^<]++|<(?!/?\1\b)"
-    inner = f"(?:{other})*+"
-    for _ in range(depth):
-        inner = rf"(?:{other}|<\1\b[^>]*>{inner}</\1>)*+"
-    return r"(?is)<([a-z][a-z0-9]*)\b[^>]*?" + _class_attr(token) + rf"[^>]*>({inner})</\1>"
-
-
 def _all(text: Column, pattern: str, group: int = 1) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
@@ -122,9 +110,42 @@ def class_cells(text: Column, currency: Column) -> Column:
     return let(lists, pair)
 
 
+def elements_with_class(text: Column, token: str) -> Column:
+    """Inner markup of every element, of any tag, whose class list holds `token`, in the order of their openings.
+
+    Elements without one of their own tag inside end at the next closing tag.  On a
+    page that has others, tags are counted up and down to find where each one ends.
+    """
+    opening = r"(?is)<([a-z][a-z0-9]*)\b[^>]*?" + _class_attr(token) + r"[^>]*>"
+    plain = _all(text, opening + r"((?:[^<]++|<(?!/?\1\b))*+)</\1>", 2)
+
+    def counted(parts):
+        tags = F.transform(parts, lambda p: F.lower(F.regexp_extract(p, r"^<(/?[a-zA-Z][a-zA-Z0-9]*)", 1)))
+
+        def inner(i):
+            own = F.get(tags, i)
+
+            def step(s, tag):
+                depth = s["depth"] + (tag == own).cast("int") - (tag == F.concat(F.lit("/"), own)).cast("int")
+                return F.when(s["depth"] == 0, s).otherwise(F.struct(depth.alias("depth"), (s["n"] + 1).alias("n")))
+
+            after = F.slice(parts, i + 2, F.size(parts))
+            start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("n"))
+            length = F.aggregate(F.slice(tags, i + 2, F.size(tags)), start, step)["n"]
+            text_before = F.regexp_replace(F.get(parts, i), F.lit("^<[^>]*>"), F.lit(""))
+            return F.concat(text_before, F.array_join(F.slice(after, 1, length), ""))
+
+        places = F.filter(F.transform(parts, lambda p, i: F.when(F.regexp_like(p, F.lit("^" + opening)), i)),
+                          lambda i: i.isNotNull())
+        return F.transform(places, inner)
+
+    flat = F.size(plain) == F.regexp_count(text, F.lit(opening))
+    return F.when(flat, plain).otherwise(let(F.split(text, r"(?=<[a-zA-Z/])", -1), counted))
+
+
 def class_rows(text: Column, currency: Column) -> Column:
     """Each element of class table_row: its first .valuta is the date and its first .kod the rate."""
-    rows = _all(text, nested_element_with_class("table_row"), 2)
+    rows = elements_with_class(text, "table_row")
     return F.transform(rows, lambda row, i: _long(
         i, currency,
         numbered_cell_text(_first(row, any_element_with_class("valuta"), 2)),
