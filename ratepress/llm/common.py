@@ -67,3 +67,14 @@ def utf8_batches(batches, column: str = "text", most: int = 4 << 20):
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
             yield batch.slice(start, stop - start), data[ends[start]:ends[stop]], ends[start:stop + 1] - ends[start]
             start = stop
+
+
+def merge_spans(spans) -> list[tuple[int, int]]:
+    """Maximal runs of overlapping or touching spans."""
+    out: list = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return [tuple(x) for x in out]

@@ -15,7 +15,7 @@ from bisect import bisect_left, bisect_right
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratepress.llm.common import read_table
+from ratepress.llm.common import merge_spans, read_table
 
 # Patterns of parts that count alone, in order of their kinds.
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -23,7 +23,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # Weak parts.
 WEAK_ID = re.compile(r"(?<![A-Za-z0-9])(?:[A-Z]{2,4}[0-9][A-Z0-9]{9,29}|[a-z][a-z0-9_.-]{2,30}(?=:[^\s/:@]{8,64}@))")
-WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]{0,39}[0-9])(?=[0-9a-z+/]{0,39}[A-Z])[A-Za-z0-9+/]{32,88}={0,2}"
+WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*+[0-9])(?=[0-9a-z+/]*+[A-Z])[A-Za-z0-9+/]{32,}+={0,2}"
                          r"(?![A-Za-z0-9+/=])")
 LOGIN = re.compile(r"""(?<=[A-Za-z0-9+.-])://([^\s/:@?#"'<>]*):([^\s/?#"'<>]+)@(?=[^\s/@])""")  # user and password of a URL
 ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]+")
@@ -56,9 +56,9 @@ def link_parts(text: str, strong: list[tuple[str, int, int]], scope: int = SCOPE
         return [(kind, *p) for p in known] + [(kind, *m.span()) for m in pattern.finditer(text) if apart(*m.span())]
 
     secrets = weak("weak_secret", WEAK_SECRET, 2)
-    covered = sorted((a, b) for _, a, b in strong)
-    free = lambda p: not any(a < p[2] and p[1] < b for a, b in covered[max(0, bisect_left(covered, (p[1],)) - 2):
-                                                                       bisect_left(covered, (p[2],))])
+    covered = merge_spans((a, b) for _, a, b in strong)
+    starts = [a for a, _ in covered]
+    free = lambda p: (i := bisect_left(starts, p[2])) == 0 or covered[i - 1][1] <= p[1]
     secrets = [p for p in secrets if free(p)]
     if not secrets and not strong:
         return []

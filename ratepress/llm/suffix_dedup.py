@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratepress.llm.common import read_table, stage, utf8_batches
+from ratepress.llm.common import merge_spans, read_table, stage, utf8_batches
 from ratepress.llm.hashing import mix, span_hashes
 
 LENGTH, ANCHOR = 100, 24
@@ -332,17 +332,6 @@ def _later_copies(table: pa.Table) -> pa.Table:
 
 # ---------------------------------------------------------------- documents
 
-def merge_spans(spans) -> list[tuple[int, int]]:
-    """Maximal runs of overlapping or touching spans."""
-    out: list = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], end)
-        else:
-            out.append([start, end])
-    return [tuple(x) for x in out]
-
-
 def _cut(batches):
     for batch in batches:
         rows = []

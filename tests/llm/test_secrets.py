@@ -57,3 +57,17 @@ def test_every_row_has_a_result(documents):
     assert got[3]["spans"] == "assign:0:21" and got[3]["n_assign"] == 1
     assert got[5]["spans"] == f"weak_id:2:{2 + len(ACCOUNT)},weak_secret:{3 + len(ACCOUNT)}:{3 + len(ACCOUNT) + len(KEY)}"
     assert secrets.scan_secrets(documents([])).count() == 0
+
+
+def test_secrets_of_any_length():
+    for n in (32, 88, 89, 5000):
+        secret = ("aB3" * n)[:n]
+        assert kinds(f"{ACCOUNT} {secret}") == ["weak_id", "weak_secret"]
+        assert kinds(f"{ACCOUNT} {'z' * 60 + secret}") == ["weak_id", "weak_secret"]
+
+
+def test_parts_inside_a_long_strong_part_are_not_reported_again():
+    inner = "AKIA" + "A" * 16
+    text = f"secret={inner}.{inner}.{inner}.{KEY} {ACCOUNT}"
+    got = secrets.link_parts(text, secrets.strong_parts(text))
+    assert [k for k, _, _ in got] == ["weak_id"]
