@@ -14,13 +14,13 @@ from ratepress import schemas
 from ratepress.operators import align, series, stats
 from ratepress.plans import quotes as quote_plans
 from ratepress.plans import rejects as reject_plans
-from ratepress.plans import reports, restatements, windows as window_plans
+from ratepress.plans import bulletins, currencies, history, reports, restatements, windows as window_plans
 from ratepress.session import apply_job_conf, materialize, run_dir
 from ratepress.sinks import tables as table_sinks
 from ratepress.sinks import workbooks as workbook_sinks
 from ratepress.sources import landing, records, workbooks
 from ratepress.streaming import incremental
-from ratepress.sources.tables import read_payloads, read_publishers, read_windows
+from ratepress.sources.tables import read_bulletins, read_payloads, read_publishers, read_windows
 from ratepress.functions.text import body_text
 
 
@@ -119,7 +119,7 @@ def workbook_cells(spark, data_dir, out=None):
     p, pub, _ = _inputs(spark, data_dir)
     rows = table_sinks.write_tagged(workbooks.workbook_cells_with_errors(p, pub), F.col("error").isNotNull(),
                                     f"{out or run_dir(spark, 'workbook_cells')}/cells")
-    return rows.filter("not rejected").drop("error", "rejected")
+    return rows.filter("not rejected").drop("stored", "error", "rejected")
 
 
 def flatten_header(spark, data_dir):
@@ -177,6 +177,18 @@ def forward_fill(spark, data_dir):
     return series.forward_fill(series.pivot_rates(q))
 
 
+def rates_as_known(spark, data_dir):
+    """Every version of each daily rate, with the time span in which it was the known figure."""
+    p, pub, _ = _inputs(spark, data_dir)
+    return history.rates_as_known(p, pub)
+
+
+def all_currency_averages(spark, data_dir):
+    """Monthly average per single unit of every currency that sources list."""
+    p, pub, _ = _inputs(spark, data_dir)
+    return currencies.all_currency_averages(p, pub)
+
+
 def _daily(spark, data_dir):
     q, _ = _quotes(spark, data_dir)
     return series.daily_asof(series.pivot_rates(q))
@@ -351,6 +363,12 @@ def period_rates_history(spark, data_dir):
     return workbooks.period_rates(p, pub).drop("row_no")
 
 
+def period_vs_daily_check(spark, data_dir):
+    """Workbook periods against the figures that the same bank's daily bulletins give."""
+    daily = materialize(bulletins.bulletin_rates(read_bulletins(spark, data_dir)), spark, "bulletin_rates")
+    return bulletins.period_vs_daily(period_rates_history(spark, data_dir), daily)
+
+
 def report_all_sources(spark, data_dir, out=None):
     """All daily reports in one run, written with the period table and one rejects table."""
     p, pub, w = _inputs(spark, data_dir)
@@ -444,6 +462,15 @@ def stream_quarantine(spark, data_dir, out=None):
     return spark.read.parquet(target).select("payload_id", "source", "status", "reason")
 
 
+def stream_outages(spark, data_dir, out=None):
+    """Log of every source's outages, kept current by a stream of landed payloads."""
+    apply_job_conf(spark)
+    target, store, ck = _stream_paths(spark, "stream_outages", out)
+    q = incremental.stream_outages(spark, incremental.payload_stream(spark, _payload_files(data_dir)), target, store, ck)
+    q.awaitTermination()
+    return spark.read.parquet(target).drop("bucket")
+
+
 def stream_latest_rates(spark, data_dir, out=None):
     """Newest official rate per JSON source and currency, from a stream."""
     _, pub, _ = _inputs(spark, data_dir)

@@ -26,15 +26,20 @@ def chosen_payloads(parsed: DataFrame) -> DataFrame:
 
 
 def tagged_quotes(parsed: DataFrame) -> DataFrame:
-    """Quotes of the latest usable landing of each request; `reason` tells why one is no clean quote.
+    """Quotes of the latest usable landing of each request; `reason` tells why one is no clean quote."""
+    return tag_quotes(chosen_payloads(parsed))
+
+
+def tag_quotes(landings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Quotes of parsed landings; `reason` tells why one is no clean quote.
 
     That is a record without a readable date, or one of a keyed_value page that
     lacks USD or EUR.  Repeated dates and unparseable rates are clean.
     """
     partial = (F.col("layout") == "keyed_value") & lacks_currency()
-    rows = explode_quotes(chosen_payloads(parsed).withColumn("partial", partial), keep=["partial"])
+    rows = explode_quotes(landings.withColumn("partial", partial), keep=["partial", *keep])
     reason = F.when(F.col("partial"), F.lit(MISSING_CURRENCY)).when(F.col("rate_date").isNull(), F.lit(BAD_DATE))
-    return rows.select(*NORMALISED_COLUMNS, "url", "raw_date", reason.alias("reason"))
+    return rows.select(*NORMALISED_COLUMNS, "url", "raw_date", "fetched_at", reason.alias("reason"), *keep)
 
 
 def clean(tagged: DataFrame) -> DataFrame:

@@ -43,6 +43,15 @@ PAYLOADS = T.StructType([
     T.StructField("body", T.BinaryType()),
 ])
 
+BULLETINS = T.StructType([
+    T.StructField("bulletin_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("usd_rate", T.StringType()),
+    T.StructField("eur_rate", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
 # Columns of one extracted quote, shared by every layout's extractor.
 QUOTE_COLUMNS = ["payload_id", "source", "page", "pos", "currency", "raw_date", "rate_date", "raw_rate", "rate"]
 

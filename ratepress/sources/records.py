@@ -90,7 +90,7 @@ def with_settings(payloads: DataFrame, publishers: DataFrame, layouts: list[str]
 
 
 def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str] | None = None,
-                   all_landings: bool = False, other_sources: bool = False) -> DataFrame:
+                   all_landings: bool = False, other_sources: bool = False, build=records_by_layout) -> DataFrame:
     """One row per landing: request metadata, `usable`, source settings and `records`.
 
     `records` is an array of (pos, currency, raw_date, raw_rate), built for
@@ -98,7 +98,8 @@ def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str
     read once; it is not carried further.  By default only usable landings
     are returned; `all_landings` keeps failed ones too (records null), so a
     single scan also serves the rejects.  `other_sources` keeps landings of other
-    sources as well, without settings or records.
+    sources as well, without settings or records.  `build` makes the records column from
+    the layouts, for jobs that read other things than USD and EUR quotes.
     """
     layouts = [x for x in (layouts or RECORD_LAYOUTS) if x in RECORD_LAYOUTS]
     rows = with_settings(payloads, publishers, layouts, all_landings, other_sources)
@@ -107,7 +108,7 @@ def parse_payloads(payloads: DataFrame, publishers: DataFrame, layouts: list[str
     if set(layouts) & set(PAGES):
         decoded = decoded.withColumn("text", F.when(F.col("layout").isin(PAGES), number_references(F.col("text")))
                                      .otherwise(F.col("text")))
-    records = F.when(F.col("usable"), records_by_layout(layouts))
+    records = F.when(F.col("usable"), build(layouts))
     return decoded.select(*META, "usable", *SETTINGS, records.alias("records"))
 
 

@@ -1,4 +1,4 @@
-"""Readers for the three input tables, always with declared schemas."""
+"""Readers for the input tables, always with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,11 @@ def read_payloads(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schemas.PAYLOADS).parquet(_path(location, "payloads"))
 
 
+def read_bulletins(spark: SparkSession, location: str) -> DataFrame:
+    """One row per daily bulletin of a bank that publishes workbooks."""
+    return spark.read.schema(schemas.BULLETINS).parquet(_path(location, "bulletins"))
+
+
 def read_all(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(payloads, publishers, windows) from a folder holding the three tables."""
     return read_payloads(spark, location), read_publishers(spark, location), read_windows(spark, location)

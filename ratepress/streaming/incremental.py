@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratepress import schemas
 from ratepress.functions.dates import month_start
 from ratepress.operators import series, stats
+from ratepress.operators.outages import outages
 from ratepress.plans import quotes as quote_plans
 from ratepress.plans import reports
 from ratepress.plans.windows import asked_months, of_months
@@ -158,6 +159,27 @@ def stream_quarantine(spark: SparkSession, stream: DataFrame, publishers: DataFr
             .trigger(availableNow=True).start())
 
 
+def stream_outages(spark: SparkSession, stream: DataFrame, target: str, store: str, checkpoint: str) -> StreamingQuery:
+    """Keep a log of every source's outages current, whatever the order in which landings arrive.
+
+    The store holds each landing once, without its body.  A batch rebuilds the log of
+    the source buckets it touches, so a late landing can lengthen, split or end an
+    outage logged before.
+    """
+    landed = BucketStore(spark, store)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        buckets = touched_buckets(batch, landed.buckets)
+        if buckets:
+            ok = F.coalesce(landing.usable(F.col("status"), F.col("body")), F.lit(False))
+            landed.add(batch.select("payload_id", *landing.REQUEST_KEY, "fetched_at", "status", ok.alias("ok")), buckets)
+            log = outages(landed.read(buckets)).withColumn("bucket", source_bucket(F.col("source"), landed.buckets))
+            replace_partitions(log, _bucket_rows(spark, buckets), target, ["bucket"])
+
+    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def latest_rate_state(stream: DataFrame, publishers: DataFrame) -> DataFrame:
     """Streaming aggregate of the newest official rate per json_rate source and currency.
 
