@@ -31,7 +31,7 @@ from ratepress.llm.common import read_table
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # piece types of the model format
 UNIGRAM, BPE = 1, 2  # model types
-KEPT_PATHS, KEPT_PAIRS = 100_000, 200_000  # entries of a task's two caches, about 20 MB each
+KEPT_PATHS, KEPT_PAIRS = 250_000, 200_000  # entries of a task's two caches, about 50 and 20 MB
 
 
 def part_rule(pieces) -> re.Pattern:
@@ -221,19 +221,24 @@ class Transducer:
                 ids.append(self.unknown)
         return np.array(ids, "<i4").tobytes()
 
+    def _part_ids(self, part: str) -> bytes:
+        ids = self._ids(part)
+        if len(part) <= 64:
+            if len(self.paths) >= KEPT_PATHS:
+                self.paths.clear()
+            self.paths[part] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
-        out, paths = bytearray(), self.paths
-        for part in self.part.findall(self.normalise(text)):
-            ids = paths.get(part)
-            if ids is None:
-                ids = self._ids(part)
-                if len(part) <= 64:
-                    if len(paths) >= KEPT_PATHS:
-                        paths.clear()
-                    paths[part] = ids
-            if not self.fallback and out[-4:] == self.unknown.to_bytes(4, "little") == ids[:4]:
-                ids = ids[4:]
-            out += ids
+        parts = self.part.findall(self.normalise(text))
+        found = list(map(self.paths.get, parts))
+        if None in found:
+            found = [ids or self.paths.get(part) or self._part_ids(part) for part, ids in zip(parts, found)]
+        if self.fallback:
+            return b"".join(found)
+        out, unknown = bytearray(), self.unknown.to_bytes(4, "little")
+        for ids in found:
+            out += ids[4:] if out[-4:] == unknown == ids[:4] else ids
         return bytes(out)
 
     def decode(self, ids) -> str:
