@@ -9,7 +9,7 @@ from decimal import Decimal
 from ratepress import jobs
 from ratepress.operators.stats import currency_movements
 from ratepress.plans.rejects import run_rejects
-from ratepress.sinks.tables import replace_partitions
+from ratepress.sinks.tables import SOURCE_BUCKETS, replace_partitions, write_report
 from ratepress.sinks.workbooks import write_period_workbooks
 from ratepress.sources.xlsx import read_first_sheet
 
@@ -116,3 +116,18 @@ def test_emptied_partitions_hold_no_rows_for_any_reader(spark, tmp_path):
     assert duckdb.sql(f"SELECT count(*) FROM read_parquet('{path}/*/*/*.parquet')").fetchall() == [(2,)]
     replace_partitions(rows(), rows(("b", 1, 0), ("b", 2, 0)), path, keys)
     assert spark.read.parquet(path).count() == 0
+
+
+def test_folders_do_not_grow_with_the_number_of_sources(spark, tmp_path):
+    columns = "source string, month date, row_no int"
+    june, july = date(2025, 6, 1), date(2025, 7, 1)
+    rows = spark.createDataFrame([(f"s{i}", m, 1) for i in range(200) for m in (june, july)], columns)
+    write_report(rows, rows.select("source", "month"), f"{tmp_path}/report")
+    again = spark.createDataFrame([("s7", june, 2)], columns)
+    gone = spark.createDataFrame([("s8", june)], "source string, month date")
+    assert write_report(again, again.select("source", "month").union(gone), f"{tmp_path}/report").count() == 1
+    held = {(r["source"], r["month"]): r["row_no"] for r in spark.read.parquet(f"{tmp_path}/report").collect()}
+    expected = {(f"s{i}", m): 1 for i in range(200) for m in (june, july)} | {("s7", june): 2}
+    del expected["s8", june]
+    assert held == expected
+    assert len(list((tmp_path / "report").glob("*/*/"))) <= 2 * SOURCE_BUCKETS
