@@ -27,7 +27,8 @@ from ratepress.operators.outages import outages
 from ratepress.plans import quotes as quote_plans
 from ratepress.plans import reports
 from ratepress.plans.windows import asked_months, of_months
-from ratepress.sinks.tables import replace_partitions, table_exists
+from ratepress.session import materialize
+from ratepress.sinks.tables import replace_partitions, source_bucket, table_exists, write_report
 from ratepress.sources import landing, records
 
 
@@ -36,11 +37,6 @@ from ratepress.sources import landing, records
 DEFAULT_BUCKETS = 64
 
 
-def source_bucket(source, buckets: int = DEFAULT_BUCKETS):
-    """Stable hash bucket of a source: pmod(xxhash64(source), buckets)."""
-    return F.pmod(F.xxhash64(source), F.lit(buckets)).cast("int")
-
-
 def touched_buckets(batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Bucket numbers a batch's sources fall in; at most `buckets` small integers reach the driver."""
     return sorted(r[0] for r in batch.select(source_bucket(F.col("source"), buckets).alias("b")).distinct().collect())
@@ -102,7 +98,7 @@ def refresh_monthly_reports(spark: SparkSession, stream: DataFrame, publishers:
 
     Each batch rebuilds every asked source-month whose padded request range a
     new landing touches, from all landings parsed so far, and replaces only
-    those (source, month) partitions.
+    the rows of those (source, month) pairs.
     """
     landed = BucketStore(spark, store)
     asked = asked_months(windows, publishers, schemas.DAILY_LAYOUTS)
@@ -110,9 +106,10 @@ def refresh_monthly_reports(spark: SparkSession, stream: DataFrame, publishers:
     def handle(batch: DataFrame, epoch_id: int) -> None:
         buckets = store_landings(batch, publishers, landed)
         if buckets:
-            months = asked.join(_affected_months(batch, publishers), ["source", "month"], "left_semi")
+            months = materialize(asked.join(_affected_months(batch, publishers), ["source", "month"], "left_semi"), spark,
+                                 "affected_months")
             rebuilt = reports.reports_of_records(of_months(landed.read(buckets), months), publishers, months)
-            replace_partitions(rebuilt.report, months, target, ["source", "month"])
+            write_report(rebuilt.report, months, target)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
