@@ -9,7 +9,7 @@ from decimal import Decimal
 from ratepress import jobs
 from ratepress.operators.stats import currency_movements
 from ratepress.plans.rejects import run_rejects
-from ratepress.sinks.tables import SOURCE_BUCKETS, replace_partitions, write_report
+from ratepress.sinks.tables import SOURCE_BUCKETS, replace_partitions, write_landed, write_report
 from ratepress.sinks.workbooks import write_period_workbooks
 from ratepress.sources.xlsx import read_first_sheet
 
@@ -130,4 +130,7 @@ def test_folders_do_not_grow_with_the_number_of_sources(spark, tmp_path):
     expected = {(f"s{i}", m): 1 for i in range(200) for m in (june, july)} | {("s7", june): 2}
     del expected["s8", june]
     assert held == expected
-    assert len(list((tmp_path / "report").glob("*/*/"))) <= 2 * SOURCE_BUCKETS
+    write_landed(rows.withColumnRenamed("month", "request_date"), f"{tmp_path}/landed")
+    assert spark.read.parquet(f"{tmp_path}/landed").count() == 400
+    for table in ("report", "landed"):
+        assert len(list((tmp_path / table).glob("*/*/"))) <= 2 * SOURCE_BUCKETS
