@@ -1,10 +1,12 @@
-"""Long pages cost no more than their length."""
+"""Long pages and many workbooks cost no more than their size."""
 
 import time
 
+import pandas as pd
 from pyspark.sql import functions as F
 
-from ratepress.sources import markup
+from ratepress.sources import markup, workbooks
+from ratepress.sources.xlsx import write_workbook
 
 
 def test_a_long_page_of_nested_rows_is_read_in_time(spark):
@@ -19,3 +21,10 @@ def test_a_long_page_of_nested_rows_is_read_in_time(spark):
     assert time.monotonic() - began < 60
     inner = lambda day, rate: row.format(day, rate)[len('<div class="table_row">'):-len("</div>")]
     assert found == {1: [inner(i % 9 + 1, i) for i in range(600)], 2: [inner(1, 1), deep, inner(2, 2)]}
+
+
+def test_cells_of_many_workbooks_are_handed_on_in_parts():
+    book = write_workbook([("Rates", [[f"{i}-{j}" for j in range(10)] for i in range(100)])])
+    batch = pd.DataFrame({"payload_id": range(60), "source": "s", "body": [book] * 60})
+    parts = [len(part) for part in workbooks._cells_of_batches([batch])]
+    assert sum(parts) == 60 * 1000 and max(parts) < workbooks.CELLS_AT_ONCE + 1000
