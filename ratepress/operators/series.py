@@ -24,10 +24,11 @@ def pivot_rates(quotes: DataFrame, keys=("source",)) -> DataFrame:
     for code, name in CURRENCIES.items():
         value = F.when(F.col("currency") == code, F.col("rate"))
         aggs += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_n")]
-    grouped = quotes.groupBy(*keys, "rate_date").agg(*aggs)
-    out = grouped.select(*keys, "rate_date", *[
+    # Filtering on counts, not on the means themselves, has each mean worked out once.
+    grouped = quotes.groupBy(*keys, "rate_date").agg(*aggs).filter(
+        " or ".join(f"{n}_n > 0" for n in CURRENCIES.values()))
+    return grouped.select(*keys, "rate_date", *[
         rounded_mean(F.col(f"{n}_sum"), F.col(f"{n}_n"), 8).alias(n) for n in CURRENCIES.values()])
-    return out.filter(F.col("usd_rate").isNotNull() | F.col("eur_rate").isNotNull())
 
 
 def date_bounds(pivoted: DataFrame, keys=("source",)) -> DataFrame:
