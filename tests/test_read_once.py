@@ -1,8 +1,12 @@
 """Pages, cells and months are read once, however many figures come from them."""
 
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from ratepress.functions.text import number_references
+from ratepress.plans import reports
 from ratepress.sources import markup
 
 
@@ -15,3 +19,15 @@ def test_names_are_numbered_everywhere_and_once(spark):
     text = "&copy;&copy; &amp;copy; &nosuchname; &nbsp;&lt;b&gt;&amp;amp; &copy"
     row = spark.createDataFrame([(text,)], "t string").select(number_references(F.col("t"))).first()
     assert row[0] == "&#169;&#169; &#38;copy; &nosuchname; &#160;&#60;b&#62;&#38;amp; &copy"
+
+
+def test_binary_means_start_no_frame_for_each_month(spark):
+    month = date(2024, 5, 1)
+    rows = [("s", month, date(2024, 5, d), 0, 0, 0, 0, f"0{d}.05.2024", str(v), None, v and Decimal(v), None)
+            for d, v in ((3, None), (1, "1.00005"), (2, "1.00015"))]
+    detail = spark.createDataFrame(rows, "source string, month date, rate_date date, o1 int, o2 int, o3 int, o4 int, date string, "
+                                         "usd_rate string, eur_rate string, usd_value decimal(20,8), eur_value decimal(20,8)")
+    report = reports.finish(detail, float_means=True)
+    assert "FlatMapGroupsInPandas" not in report._jdf.queryExecution().toString()
+    mean = report.filter("is_summary").first()
+    assert (mean["row_no"], mean["usd_rate"], mean["eur_rate"]) == (4, f"{(1.00005 + 1.00015) / 2:.4f}", "nan")
