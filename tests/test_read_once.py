@@ -5,9 +5,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ratepress import jobs
 from ratepress.functions.text import number_references
-from ratepress.plans import reports
-from ratepress.sources import markup
+from ratepress.plans import rejects, reports
+from ratepress.sources import markup, records
+from tests.landed_rows import payload, publisher
 
 
 def test_every_row_of_a_keyed_page_is_read_once(spark):
@@ -31,3 +33,18 @@ def test_binary_means_start_no_frame_for_each_month(spark):
     assert "FlatMapGroupsInPandas" not in report._jdf.queryExecution().toString()
     mean = report.filter("is_summary").first()
     assert (mean["row_no"], mean["usd_rate"], mean["eur_rate"]) == (4, f"{(1.00005 + 1.00015) / 2:.4f}", "nan")
+
+
+def test_the_run_summary_parses_landings_once(spark, tables, tmp_path, monkeypatch):
+    cells = "".join(f"<td>{x}</td>" for x in (1, "USD", "x", 1, "2.5"))
+    page = f"<table><tr></tr><tr>{cells}</tr><tr>{cells}</tr></table>"
+    rows = tables([payload("a", date(2024, 5, 2), page), payload("a", date(2024, 5, 3), "nothing"), payload("a", date(2024, 4, 3), "")],
+                  [publisher("a", "fixed_cells")], [("a", date(2024, 6, 10))])
+    for name, table in zip(("payloads", "publishers", "windows"), rows):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    parse, parsed = records.parse_payloads, []
+    for module in (records, reports, rejects):
+        monkeypatch.setattr(module, "parse_payloads", lambda *args, **options: parsed.append(1) or parse(*args, **options))
+    found = [tuple(r) for r in jobs.run_summary(spark, str(tmp_path)).collect()]
+    assert found == [("a", date(2024, 5, 1), True, 1, 1)]
+    assert len(parsed) == 1
