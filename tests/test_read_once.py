@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ratepress import jobs
-from ratepress.functions.text import number_references
+from ratepress.functions.text import number_references, trim_unicode
 from ratepress.plans import rejects, reports
 from ratepress.sources import markup, records
 from tests.landed_rows import payload, publisher
@@ -23,6 +23,24 @@ def test_names_are_numbered_everywhere_and_once(spark):
     assert row[0] == "&#169;&#169; &#38;copy; &nosuchname; &#160;&#60;b&#62;&#38;amp; &copy"
 
 
+def test_references_are_looked_up_in_the_cells_found_and_not_in_whole_pages(spark, tables):
+    column = records.records_by_layout(records.RECORD_LAYOUTS)
+    assert 0 < column._jc.toString().count("str_to_map") <= 3
+    rate = "&nbsp;<b>2&period;5</b>&#48; \u2003"
+    row = "<tr>" + f"<td>{rate}</td>" * 5 + "</tr>"
+    split = "<tr>" + "<td>&am<i></i>p;1&amp;lt;</td>" * 5 + "</tr>"
+    payloads, publishers, _ = tables([payload("a", date(2024, 5, 2), f"<tr></tr>{row}{split}&copy;")], [publisher("a", "fixed_cells")])
+    parsed = records.parse_payloads(payloads, publishers)
+    assert [r["raw_rate"] for r in parsed.first()["records"]] == ["2.50", "&amp;1&lt;"]
+
+
+def test_visible_ends_are_not_looked_up_in_the_list_of_spaces(spark):
+    assert trim_unicode(F.col("t"))._jc.toString().startswith("CASE WHEN")
+    texts = ["1.5", " 1.5", "1.5\u00a0", "\u2003a b\t", "курс", "курс\u3000", "x", " ", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1).select(trim_unicode(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [t and t.strip() for t in texts]
+
+
 def test_binary_means_start_no_frame_for_each_month(spark):
     month = date(2024, 5, 1)
     rows = [("s", month, date(2024, 5, d), 0, 0, 0, 0, f"0{d}.05.2024", str(v), None, v and Decimal(v), None)
